@@ -42,7 +42,8 @@ def _spark_value_columns(df: DataFrame):
             c = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
         elif isinstance(f.dataType, T.DateType):
             c = F.unix_date(c)
-        elif isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
+        elif isinstance(f.dataType, (T.StructType, T.MapType)) or (
+                isinstance(f.dataType, T.ArrayType) and not isinstance(f.dataType.elementType, T.AtomicType)):
             c = F.to_json(F.struct(c.alias("v")), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
         out.append(c.alias(f.name))
     return df.select(*out)

@@ -12,12 +12,12 @@ from tidemark.functions.time import (
     timestamp_to_utc_wallclock, utc_wallclock_to_timestamp, to_timestamp_utc,
     date_key,
 )
-from tidemark.functions.json import parse_json_fields, json_object
+from tidemark.functions.json import with_json_fields, json_object
 
 __all__ = [
     "decode_utf8", "parse_double", "parse_integer", "parse_by_type",
     "epoch_millis_text_to_timestamp", "epoch_millis_to_timestamp",
     "ntz_to_epoch_micros", "ntz_to_epoch_millis", "timestamp_to_utc_date",
     "timestamp_to_utc_wallclock", "utc_wallclock_to_timestamp",
-    "to_timestamp_utc", "date_key", "parse_json_fields", "json_object",
+    "to_timestamp_utc", "date_key", "with_json_fields", "json_object",
 ]

@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT_FIELD = "_corrupt_record"
 
 
-def parse_json_fields(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON object text into a struct of ``schema``'s fields.
+def with_json_fields(df: DataFrame, text: Column, schema: T.StructType,
+                     keep: Sequence[str | Column] = ("*",), prefix: str = "") -> DataFrame:
+    """Add one text column per field of the JSON object in ``text``.
 
     Members are matched by exact name; other members are ignored and
     missing ones are NULL.  A string member gives its decoded text and any
     other value its JSON text.  NULL, empty, malformed and non-object text
-    give a struct whose fields are all NULL, and the extra field
-    ``_corrupt_record`` holds the text when it is not a JSON object.
+    give NULL in every field, and ``_corrupt_record`` holds the text when it
+    is present but not a JSON object.
+
+    The text is parsed once, in its own projection, and the fields are
+    taken from that result in the next one.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE",
-                                              "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    bad = parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull()
-    fields = [F.when(~bad, parsed[f.name]).alias(f.name) for f in schema.fields]
-    corrupt = F.when(text.isNotNull() & (F.trim(text) != "") & bad, text)
-    return F.struct(*fields, corrupt.alias(CORRUPT_FIELD))
+    parsed = df.select(*keep, text.alias("_json_text"),
+                       F.from_json(text, with_corrupt,
+                                   {"mode": "PERMISSIVE",
+                                    "columnNameOfCorruptRecord": CORRUPT_FIELD}).alias("_json"))
+    bad = F.col("_json").isNull() | F.col(f"_json.{CORRUPT_FIELD}").isNotNull()
+    text_col = F.col("_json_text")
+    corrupt = F.when(text_col.isNotNull() & (F.trim(text_col) != "") & bad, text_col)
+    out = parsed.select("*", *[F.when(~bad, F.col(f"_json.{f.name}")).alias(prefix + f.name)
+                               for f in schema.fields],
+                        corrupt.alias(prefix + CORRUPT_FIELD))
+    return out.drop("_json", "_json_text")
 
 
 def json_object(*columns: Column | str) -> Column:

@@ -34,7 +34,7 @@ def epoch_millis_to_timestamp(millis: Column) -> Column:
     """Instant ``millis`` milliseconds after the epoch (bigint input)."""
     micros = millis.cast("decimal(38,0)") * 1000
     ok = micros.between(MIN_MICROS, MAX_MICROS)
-    return F.when(ok, F.timestamp_micros(micros.cast("bigint")))
+    return F.when(ok, F.timestamp_micros(micros.try_cast("bigint")))
 
 
 def epoch_millis_text_to_timestamp(text: Column) -> Column:
@@ -47,7 +47,7 @@ def epoch_millis_text_to_timestamp(text: Column) -> Column:
     sign = F.regexp_extract(text, MILLIS_TEXT, 1)
     whole = F.regexp_replace(F.regexp_extract(text, MILLIS_TEXT, 2), r"^0+(?=\d)", "")
     frac = F.rpad(F.substring(F.regexp_extract(text, MILLIS_TEXT, 4), 1, 3), 3, "0")
-    magnitude = whole.cast("bigint") * 1000 + frac.cast("bigint")
+    magnitude = whole.try_cast("bigint") * 1000 + frac.try_cast("bigint")
     micros = F.when(sign == "-", -magnitude).otherwise(magnitude)
     ok = text.rlike(MILLIS_TEXT) & (F.length(whole) <= 15)
     return F.when(ok & micros.between(MIN_MICROS, MAX_MICROS),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json import CORRUPT_FIELD, parse_json_fields
+from tidemark.functions.json import CORRUPT_FIELD, with_json_fields
 from tidemark.functions.text import decode_utf8, parse_by_type, parse_integer
 from tidemark.functions.time import timestamp_to_utc_date, to_timestamp_utc
 from tidemark.schemas import LAKE_ROW, WIRE_TEXT
@@ -32,8 +32,8 @@ def parse_json_payload(df: DataFrame, column: str = "json_str",
     Returns ``keep`` plus one text column per schema field.  NULL, empty,
     malformed and non-object text give NULL in every field.
     """
-    data = parse_json_fields(F.col(column), schema)
-    return df.select(*keep, *[data[f.name].alias(f.name) for f in schema.fields])
+    parsed = with_json_fields(df, F.col(column), schema, keep=list(keep))
+    return parsed.select(*keep, *[f.name for f in schema.fields])
 
 
 def flatten_struct(df: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -68,6 +68,14 @@ def timestamp_to_date(df: DataFrame, column: str = "created_at",
     return df.withColumn(alias, timestamp_to_utc_date(F.col(column)))
 
 
+def _text_schema(schema: T.StructType, extra: Sequence[str] = ()) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
+                        + [T.StructField(n, T.StringType()) for n in extra])
+
+
+METADATA_FIELDS = ("__op", "__ts_ms", "__deleted")
+
+
 def type_messages(records: DataFrame, schema: T.StructType = LAKE_ROW,
                   metadata: bool = False) -> DataFrame:
     """Decode, parse and type each record's value: one row per record.
@@ -77,19 +85,18 @@ def type_messages(records: DataFrame, schema: T.StructType = LAKE_ROW,
     as ``__op``, ``__ts_ms``, ``__deleted``, ``kafka_partition`` and
     ``kafka_offset``.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    if metadata:
-        text_schema = T.StructType(text_schema.fields + [
-            T.StructField(n, T.StringType()) for n in ("__op", "__ts_ms", "__deleted")])
-    data = parse_json_fields(decode_utf8(F.col("value")), text_schema)
-    typed = [parse_by_type(data[f.name], f.dataType).alias(f.name) for f in schema.fields]
+    extra = METADATA_FIELDS if metadata else ()
+    keep = ["partition", "offset"] if metadata else []
+    text = with_json_fields(records, decode_utf8(F.col("value")), _text_schema(schema, extra),
+                            keep=keep, prefix="_t_")
+    typed = [parse_by_type(F.col(f"_t_{f.name}"), f.dataType).alias(f.name) for f in schema.fields]
     if not metadata:
-        return records.select(*typed)
-    return records.select(
+        return text.select(*typed)
+    return text.select(
         *typed,
-        data["__op"].alias("__op"),
-        parse_integer(data["__ts_ms"], "bigint").alias("__ts_ms"),
-        data["__deleted"].alias("__deleted"),
+        F.col("_t___op").alias("__op"),
+        parse_integer(F.col("_t___ts_ms"), "bigint").alias("__ts_ms"),
+        F.col("_t___deleted").alias("__deleted"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
     )
@@ -105,26 +112,26 @@ def classify_messages(records: DataFrame, schema: T.StructType = LAKE_ROW,
     non-null field turns NULL when typed).  Returns the record columns, the
     typed fields under ``row`` and ``route`` and ``reason``.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    text = decode_utf8(F.col("value"))
-    data = parse_json_fields(text, text_schema)
-    typed = {f.name: parse_by_type(data[f.name], f.dataType) for f in schema.fields}
-    no_key_field = typed[key_field].isNull()
+    text = with_json_fields(records.select("*", decode_utf8(F.col("value")).alias("_value_text")),
+                            F.col("_value_text"), _text_schema(schema), prefix="_t_")
+    typed = text.select("*", *[parse_by_type(F.col(f"_t_{f.name}"), f.dataType).alias(f"_v_{f.name}")
+                               for f in schema.fields])
     bad_cast = F.lit(False)
     for f in schema.fields:
         if f.name != key_field:
-            bad_cast = bad_cast | (data[f.name].isNotNull() & typed[f.name].isNull())
+            bad_cast = bad_cast | (F.col(f"_t_{f.name}").isNotNull() & F.col(f"_v_{f.name}").isNull())
     reason = (F.when(F.col("key").isNull(), "no_key")
-              .when(text.rlike(r"^\s*$"), "empty")
-              .when(data[CORRUPT_FIELD].isNotNull(), "malformed")
-              .when(no_key_field, "no_order_id" if key_field == "order_id" else f"no_{key_field}")
+              .when(F.col("_value_text").rlike(r"^\s*$"), "empty")
+              .when(F.col(f"_t_{CORRUPT_FIELD}").isNotNull(), "malformed")
+              .when(F.col(f"_v_{key_field}").isNull(), f"no_{key_field}")
               .when(bad_cast, "bad_cast"))
-    return records.select(
-        "*",
-        F.struct(*[typed[f.name].alias(f.name) for f in schema.fields]).alias("row"),
-        F.when(reason.isNull(), "good").otherwise("dead").alias("route"),
-        reason.alias("reason"),
-    )
+    out = typed.select(
+        *records.columns,
+        F.struct(*[F.col(f"_v_{f.name}").alias(f.name) for f in schema.fields]).alias("row"),
+        reason.alias("reason"))
+    return out.select(*records.columns, "row",
+                      F.when(F.col("reason").isNull(), "good").otherwise("dead").alias("route"),
+                      "reason")
 
 
 def split_dead_letters(records: DataFrame, schema: T.StructType = LAKE_ROW,

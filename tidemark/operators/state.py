@@ -68,7 +68,8 @@ def history_versions(events: DataFrame, key: str = "order_id",
     next event of the same key (a delete included) or NULL, and
     ``is_current`` marks the open version.  Exact repeats count once.
     """
-    distinct = events.dropDuplicates(["op", "before", "after", "source", "ts_ms"])
+    distinct = (events.where(F.col(f"_{key}").isNotNull())
+                .dropDuplicates(["op", "before", "after", "source", "ts_ms"]))
     w = Window.partitionBy(f"_{key}").orderBy("_order")
     versions = distinct.select(
         F.col(f"_{key}").alias(key), "op", "after",
@@ -125,3 +126,85 @@ def compare_tables(actual: DataFrame, expected: DataFrame, key: str = "order_id"
         issue.alias("issue"),
         F.when(issue == "different", diffs).otherwise(F.array().cast("array<string>")).alias("columns"),
     ).where(F.col("issue").isNotNull())
+
+
+def reconcile_fact(fact: DataFrame, live: DataFrame, dim_status: DataFrame,
+                   key: str = "order_id") -> DataFrame:
+    """Compare an append-only fact table with the live source state per key.
+
+    One row per non-NULL key in either: ``fact_rows`` (0 if none),
+    ``is_live``, ``current_status_key`` (the dimension key of the live
+    status, NULL when not live or unmatched) and ``has_current`` (some fact
+    row carries that key).  Fact rows are counted with a partial aggregate
+    and matched by a join, so no key's rows are ever collected together.
+    """
+    from tidemark.session import small_side
+
+    dim = small_side(dim_status.select(F.col("status_name").alias("_name"),
+                                       F.col("status_key").alias("current_status_key")))
+    current = (live.join(dim, live["status"] == dim["_name"], "left")
+               .select(key, "current_status_key", F.lit(True).alias("is_live")))
+    keyed = fact.where(F.col(key).isNotNull())
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("fact_rows"))
+    loaded = (keyed.select(key, "status_key").distinct()
+              .join(current.where(F.col("current_status_key").isNotNull()), key)
+              .where(F.col("status_key") == F.col("current_status_key"))
+              .select(key, F.lit(True).alias("has_current")))
+    return (counts.join(current, key, "full").join(loaded, key, "left")
+            .select(key,
+                    F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
+                    F.coalesce("is_live", F.lit(False)).alias("is_live"),
+                    F.col("current_status_key").cast("int").alias("current_status_key"),
+                    F.coalesce("has_current", F.lit(False)).alias("has_current")))
+
+
+def status_transitions(events: DataFrame) -> DataFrame:
+    """Count (before status, after status) pairs of distinct update events."""
+    updates = events.where(F.col("op") == "u").dropDuplicates(["op", "before", "after", "source", "ts_ms"])
+    return updates.groupBy(F.col("before.status").alias("from_status"),
+                           F.col("after.status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions"))
+
+
+def stale_pending(state: DataFrame, as_of: str, min_days: int, status: str = "pending") -> DataFrame:
+    """Rows still in ``status`` at least ``min_days`` after their last update.
+
+    ``as_of`` is a zone-less wall-clock time, compared as stored.
+    """
+    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    days = F.timestamp_diff("DAY", F.col("updated_at"), as_of_col).cast("int")
+    return (state.where((F.col("status") == status)
+                        & (F.col("updated_at") <= F.timestamp_add("DAY", F.lit(-min_days), as_of_col)))
+            .select("order_id", "user_id", "created_at", "updated_at", days.alias("days_pending")))
+
+
+def first_reaching(events: DataFrame, status: str, key: str = "order_id") -> DataFrame:
+    """Per key, the first r, c or u event whose after status is ``status``.
+
+    Returns the creation time, the time it reached the status (the after
+    row's updated_at) and the hours in between.
+    """
+    hits = events.where(F.col("op").isin("r", "c", "u") & (F.col("after.status") == status)
+                        & F.col(f"_{key}").isNotNull())
+    first = hits.groupBy(F.col(f"_{key}").alias(key)).agg(
+        F.min_by(F.col("after"), F.col("_order")).alias("_first"))
+    created, reached = F.col("_first.created_at"), F.col("_first.updated_at")
+    return first.select(key, created.alias("created_at"), reached.alias("delivered_at"),
+                        (F.timestamp_diff("MICROSECOND", created, reached) / 3_600_000_000.0)
+                        .alias("hours_to_deliver"))
+
+
+def capture_lag_percentiles(events: DataFrame, ops: Sequence[str],
+                            accuracy: int = 10_000) -> DataFrame:
+    """Per operation: event count and approximate p50, p90 and p99 lag (ms).
+
+    Lag is the capture time minus the source time.  The quantiles come
+    from mergeable sketches, so each operation's events are summarised in
+    every task before one small merge; relative rank error is
+    ``1 / accuracy``.
+    """
+    lag = (F.col("ts_ms") - F.col("source.ts_ms")).alias("lag_ms")
+    rows = events.where(F.col("op").isin(list(ops))).select("op", lag)
+    q = F.percentile_approx("lag_ms", [0.5, 0.9, 0.99], accuracy)
+    return rows.groupBy("op").agg(F.count(F.lit(1)).alias("events"), q.alias("_q")).select(
+        "op", "events", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
