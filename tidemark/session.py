@@ -85,3 +85,26 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     shuffled join instead.
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob ``pattern`` on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    statuses = path.getFileSystem(conf).globStatus(path)
+    return [] if statuses is None else [st.getPath().toString() for st in statuses]
+
+
+def committed_partitions(spark: SparkSession, root: str, column: str) -> list[str]:
+    """Values of ``column=<value>`` folders under ``root`` that hold a commit marker.
+
+    Spark writes ``_SUCCESS`` into a folder only when the whole job that
+    wrote it has committed, so half-written folders are left out.  Only the
+    folder names are listed, never the data.
+    """
+    values = []
+    for path in glob_paths(spark, f"{root.rstrip('/')}/{column}=*/_SUCCESS"):
+        folder = path.rstrip("/").rsplit("/", 2)[-2]
+        values.append(folder.split("=", 1)[1])
+    return sorted(values)

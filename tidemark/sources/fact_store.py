@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import FACT_COLUMNS, FACT_SCHEMA
+from tidemark.session import committed_partitions
 
 LOAD_COLUMN = "load_id"
 _WITH_LOAD = T.StructType(FACT_SCHEMA.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
@@ -34,26 +35,31 @@ class ParquetFactTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _read_all(self) -> DataFrame:
-        return (self.spark.read.schema(_WITH_LOAD)
-                .option("basePath", self.root).parquet(self.root))
+    def committed_loads(self) -> list[str]:
+        """Ids of the loads whose write committed in full."""
+        return committed_partitions(self.spark, self.root, LOAD_COLUMN)
+
+    def _read_all(self) -> DataFrame | None:
+        loads = self.committed_loads()
+        if not loads:
+            return None
+        paths = [f"{self.root}/{LOAD_COLUMN}={i}" for i in loads]
+        return self.spark.read.schema(_WITH_LOAD).option("basePath", self.root).parquet(*paths)
 
     def exists(self) -> bool:
-        """True when the table folder holds at least one committed load."""
-        try:
-            self.spark.read.option("basePath", self.root).parquet(self.root).schema
-            return True
-        except Exception as err:  # a missing or empty folder
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return False
-            raise
+        """True when the table holds at least one committed load."""
+        return bool(self.committed_loads())
 
     def read(self, with_load_id: bool = False) -> DataFrame:
-        """All fact rows; an absent table reads as empty."""
-        if not self.exists():
+        """All committed fact rows; an absent table reads as empty.
+
+        A load that failed part-way left no commit marker and is not read,
+        so a retry loads its rows again.
+        """
+        df = self._read_all()
+        if df is None:
             empty = self.spark.createDataFrame([], FACT_SCHEMA)
             return empty.withColumn(LOAD_COLUMN, F.lit(None).cast("string")) if with_load_id else empty
-        df = self._read_all()
         return df if with_load_id else df.select(*FACT_COLUMNS)
 
     def read_load(self, load_id: str) -> DataFrame:
@@ -68,6 +74,7 @@ class ParquetFactTable:
 
     def mark_micros(self) -> int | None:
         """Largest non-NULL created_at as epoch microseconds."""
-        if not self.exists():
+        df = self._read_all()
+        if df is None:
             return None
-        return self._read_all().agg(F.max(F.unix_micros("created_at"))).first()[0]
+        return df.agg(F.max(F.unix_micros("created_at"))).first()[0]
