@@ -139,13 +139,7 @@ def add_change_metadata(events: DataFrame, fields: Sequence[str] = ("op", "ts_ms
                        ).select("_row.*", *[prefix + f for f in fields])
 
 
-def encode_wire_types(df: DataFrame) -> DataFrame:
-    """Convert columns to the types messages carry, driven by the schema.
-
-    Decimals become the nearest double; zone-less times become epoch
-    milliseconds reading the wall-clock time as UTC (rounded down), and
-    instants their epoch milliseconds.  Other columns pass unchanged.
-    """
+def _wire_columns(df: DataFrame) -> list[Column]:
     out = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
@@ -156,7 +150,17 @@ def encode_wire_types(df: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, T.TimestampType):
             c = F.unix_millis(c)
         out.append(c.alias(f.name))
-    return df.select(*out)
+    return out
+
+
+def encode_wire_types(df: DataFrame) -> DataFrame:
+    """Convert columns to the types messages carry, driven by the schema.
+
+    Decimals become the nearest double; zone-less times become epoch
+    milliseconds reading the wall-clock time as UTC (rounded down), and
+    instants their epoch milliseconds.  Other columns pass unchanged.
+    """
+    return df.select(*_wire_columns(df))
 
 
 def serialize_json_record(rows: DataFrame, keys: Sequence[str],
@@ -172,22 +176,25 @@ def serialize_json_record(rows: DataFrame, keys: Sequence[str],
 
 def capture_to_topic(events: DataFrame, prefix: str, db_patterns: Sequence[str],
                      table_patterns: Sequence[str], keys: Sequence[str] = ("order_id",),
-                     columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+                     columns: Sequence[str] = SOURCE_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
     """Turn captured envelopes into flat keyed JSON messages per topic.
 
     Keeps the captured tables, unwraps each row event (deletes as their
     before row), adds ``__op``, ``__ts_ms`` and ``__deleted``, encodes
     decimals and times as messages carry them and serializes key and value.
-    Truncates are dropped and no NULL-valued record is produced.
+    Truncates are dropped and no NULL-valued record is produced.  Columns
+    in ``keep`` are carried beside the message unchanged.
     """
     kept = route_to_topic(filter_captured_tables(events, db_patterns, table_patterns), prefix)
     rows = kept.where(F.col("op").isin(ROW_OPS)).select(
-        "topic", change_row().alias("_row"),
+        *keep, "topic", change_row().alias("_row"),
         F.col("op").alias("__op"), F.col("ts_ms").alias("__ts_ms"),
         F.when(F.col("op") == "d", "true").otherwise("false").alias("__deleted"))
-    flat = rows.select("topic", *[F.col(f"_row.{c}").alias(c) for c in columns],
+    flat = rows.select(*keep, "topic", *[F.col(f"_row.{c}").alias(c) for c in columns],
                        "__op", "__ts_ms", "__deleted")
-    return serialize_json_record(encode_wire_types(flat), keys, keep=["topic"])
+    body = flat.drop(*keep, "topic")
+    encoded = flat.select(*keep, "topic", *_wire_columns(body))
+    return serialize_json_record(encoded, keys, keep=[*keep, "topic"])
 
 
 def snapshot_messages(table: DataFrame, topic: str, ts_ms: int,

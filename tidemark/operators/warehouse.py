@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import timestamp_to_utc_date
@@ -96,9 +96,10 @@ def join_payment_dim(df: DataFrame, dim_payment: DataFrame) -> DataFrame:
     return _lookup(df, dim_payment, "payment_method", "method_name", "payment_method_key")
 
 
-def project_fact(df: DataFrame) -> DataFrame:
+def project_fact(df: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Rename and cast looked-up lake rows to the ten fact columns."""
     return df.select(
+        *keep,
         F.col("order_id").cast("bigint"),
         F.col("user_id").cast("int").alias("user_key"),
         F.col("product_id").cast("int").alias("product_key"),
@@ -112,11 +113,11 @@ def project_fact(df: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(lake: DataFrame, dims: Dimensions) -> DataFrame:
+def fact_rows(lake: DataFrame, dims: Dimensions, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Fact rows of lake rows: the three lookups, then the projection."""
     looked_up = join_payment_dim(join_status_dim(join_date_dim(lake, dims.date), dims.status),
                                  dims.payment)
-    return project_fact(looked_up)
+    return project_fact(looked_up, keep)
 
 
 def unique_name_dims(dims: Dimensions) -> Dimensions:
@@ -176,3 +177,75 @@ def merge_fact_rows(lake: DataFrame, fact: DataFrame, dims: Dimensions) -> DataF
     lake_keys = lake.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     kept = fact.select(*FACT_COLUMNS).join(lake_keys, "order_id", "left_anti").distinct()
     return merged.unionByName(kept)
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def replay_hourly_loads(lake: DataFrame, mark0: int | None, dims: Dimensions,
+                        first_hour: int, last_hour: int) -> DataFrame:
+    """Rows each hourly load would have appended as the lake filled.
+
+    Loads run at every hour boundary from ``first_hour`` to ``last_hour``
+    (epoch microseconds, inclusive); the load at H sees lake rows that
+    arrived before H (``__ts_ms``, else ``updated_at``; rows with neither
+    are always visible).  Because the mark only grows, the mark a load
+    reads is the largest of ``mark0`` and every creation time that arrived
+    before the previous boundary, so each row is appended at most once, by
+    the first load that sees it, and only if it was created after that
+    load's mark.  While the mark is still NULL every load appends every
+    visible row.  The per-hour summary has one row per boundary, a size set
+    by the parameters, not by the data.
+    """
+    spark = lake.sparkSession
+    arrival = F.coalesce(F.col("__ts_ms") * 1000, F.unix_micros("updated_at"))
+    first_run = F.greatest(F.lit(first_hour),
+                           (F.floor(arrival / HOUR_MICROS) + 1) * HOUR_MICROS).cast("bigint")
+    rows = (lake.withColumn("_run", F.coalesce(first_run, F.lit(first_hour)))
+            .where(F.col("_run") <= last_hour)
+            .withColumn("_created", F.unix_micros("created_at")))
+    hours = spark.range(0, (last_hour - first_hour) // HOUR_MICROS + 1).select(
+        (F.lit(first_hour) + F.col("id") * HOUR_MICROS).alias("_run"))
+    latest = rows.groupBy("_run").agg(F.max("_created").alias("_latest"))
+    seen = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (hours.join(latest, "_run", "left")
+             .select("_run", F.max("_latest").over(seen).alias("_seen")))
+    mark = F.greatest(F.lit(mark0).cast("bigint"), F.col("_seen")) if mark0 is not None else F.col("_seen")
+    marks = F.broadcast(marks.select("_run", mark.alias("_mark")))
+    with_mark = rows.join(marks, "_run")
+    appended = with_mark.where(F.col("_mark").isNotNull() & (F.col("_created") > F.col("_mark")))
+    unmarked_runs = marks.where(F.col("_mark").isNull()).select(F.col("_run").alias("_load"))
+    reloads = rows.join(F.broadcast(unmarked_runs), F.col("_run") <= F.col("_load"))
+    loaded = (appended.withColumn("_load", F.col("_run")).drop("_mark")
+              .unionByName(reloads))
+    return fact_rows(loaded, dims, keep=[F.timestamp_micros("_load").alias("load_hour")])
+
+
+def extend_dimensions(lake: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Dimensions extended with the values the lake needs; keys kept.
+
+    Dates: every day from the earliest to the latest UTC creation date that
+    the date dimension lacks, keyed ``yyyymmdd``.  Status and payment: each
+    distinct lake text with no row of exactly that name, keyed from the
+    current largest key on, in ascending binary order of the text.
+    """
+    from tidemark.functions.time import date_key
+    from tidemark.operators.rules import assign_sequence_keys
+
+    days = lake.select(timestamp_to_utc_date(F.col("created_at")).alias("d")).agg(
+        F.min("d").alias("lo"), F.max("d").alias("hi"))
+    calendar = days.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("full_date"))
+    new_days = calendar.join(dims.date.select("full_date"), "full_date", "left_anti")
+    date = dims.date.select("date_key", "full_date").unionByName(
+        new_days.select(date_key(F.col("full_date")).alias("date_key"), "full_date"))
+
+    def extend(dim: DataFrame, value: str, name: str, key: str) -> DataFrame:
+        texts = lake.select(F.col(value).alias(name)).where(F.col(name).isNotNull()).distinct()
+        new = texts.join(dim.select(name), name, "left_anti")
+        start = dim.select(F.coalesce(F.max(key), F.lit(0)) + 1).scalar()
+        keyed = assign_sequence_keys(new, [name], start, id_column=key)
+        return dim.select(key, name).unionByName(keyed.select(F.col(key).cast("int").alias(key), name))
+
+    return (date, extend(dims.status, "status", "status_name", "status_key"),
+            extend(dims.payment, "payment_method", "method_name", "payment_method_key"))
