@@ -103,17 +103,22 @@ def type_messages(records: DataFrame, schema: T.StructType = LAKE_ROW,
 
 
 def classify_messages(records: DataFrame, schema: T.StructType = LAKE_ROW,
-                      key_field: str = "order_id") -> DataFrame:
+                      key_field: str = "order_id", metadata: bool = False) -> DataFrame:
     """Route each record to ``good`` or ``dead`` with the first failing reason.
 
     Reasons, in order: ``no_key`` (NULL message key), ``empty`` (value empty
     or white space), ``malformed`` (not a JSON object), ``no_order_id`` (the
     key field is missing, null or unreadable) and ``bad_cast`` (a present,
     non-null field turns NULL when typed).  Returns the record columns, the
-    typed fields under ``row`` and ``route`` and ``reason``.
+    typed fields under ``row`` (with the change metadata members when
+    ``metadata``), the value text, ``route`` and ``reason``.
+
+    Filter on ``route`` only after materializing the result (a write or a
+    cache): a filter pushed below the parse would repeat it per condition.
     """
+    extra = METADATA_FIELDS if metadata else ()
     text = with_json_fields(records.select("*", decode_utf8(F.col("value")).alias("_value_text")),
-                            F.col("_value_text"), _text_schema(schema), prefix="_t_")
+                            F.col("_value_text"), _text_schema(schema, extra), prefix="_t_")
     typed = text.select("*", *[parse_by_type(F.col(f"_t_{f.name}"), f.dataType).alias(f"_v_{f.name}")
                                for f in schema.fields])
     bad_cast = F.lit(False)
@@ -125,11 +130,17 @@ def classify_messages(records: DataFrame, schema: T.StructType = LAKE_ROW,
               .when(F.col(f"_t_{CORRUPT_FIELD}").isNotNull(), "malformed")
               .when(F.col(f"_v_{key_field}").isNull(), f"no_{key_field}")
               .when(bad_cast, "bad_cast"))
+    meta = []
+    if metadata:
+        meta = [F.col("_t___op").alias("__op"),
+                parse_integer(F.col("_t___ts_ms"), "bigint").alias("__ts_ms"),
+                F.col("_t___deleted").alias("__deleted")]
     out = typed.select(
         *records.columns,
-        F.struct(*[F.col(f"_v_{f.name}").alias(f.name) for f in schema.fields]).alias("row"),
+        F.struct(*[F.col(f"_v_{f.name}").alias(f.name) for f in schema.fields], *meta).alias("row"),
+        F.col("_value_text").alias("value_text"),
         reason.alias("reason"))
-    return out.select(*records.columns, "row",
+    return out.select(*records.columns, "row", "value_text",
                       F.when(F.col("reason").isNull(), "good").otherwise("dead").alias("route"),
                       "reason")
 
@@ -139,11 +150,12 @@ def split_dead_letters(records: DataFrame, schema: T.StructType = LAKE_ROW,
     """Split records into typed good rows and dead letters with a reason.
 
     Good plus dead rows equal the input.  Dead letters keep topic,
-    partition, offset, reason and the value as text.
+    partition, offset, reason and the value as text.  The classification is
+    checkpointed once (in the session's checkpoint folder), so both parts
+    read it instead of parsing every record again.
     """
-    routed = classify_messages(records, schema, key_field)
+    routed = classify_messages(records, schema, key_field).checkpoint()
     good = routed.where(F.col("route") == "good").select("row.*")
     dead = routed.where(F.col("route") == "dead").select(
-        "topic", "partition", "offset", "reason",
-        decode_utf8(F.col("value")).alias("value"))
+        "topic", "partition", "offset", "reason", F.col("value_text").alias("value"))
     return good, dead

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.text import decode_utf8
 from tidemark.operators import decode as dec
-from tidemark.schemas import LAKE_ROW, SOURCE_COLUMNS
+from tidemark.schemas import LAKE_ROW, LAKE_SCHEMA, SOURCE_COLUMNS
 from tidemark.session import new_work_dir, read_table
-from tidemark.sources.lake import read_version, write_version
+from tidemark.sources.lake import write_version
 
 ORDERS_TOPIC = "retail.storefront.orders"
 
@@ -56,32 +55,34 @@ def epoch_millis_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame
     return dec.cast_to_schema(text, times)
 
 
-def route_to_sinks(records: DataFrame, lake_root: str, dead_root: str) -> tuple[str, str]:
+def route_to_sinks(records: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Write good records as typed lake rows and bad ones as dead letters.
 
-    Lake rows keep their change metadata and message position; dead letters
-    keep topic, partition, offset, reason and the value as text.  Returns
-    the two committed folders.
+    Each record is parsed and classified once, in a single write
+    partitioned by route: ``route=good`` holds the typed lake rows with
+    their change metadata and message position, ``route=dead`` the dead
+    letters with topic, partition, offset, reason and the value as text.
+    Returns the two committed parts.
     """
-    routed = dec.classify_messages(records, LAKE_ROW)
-    good = routed.where(F.col("route") == "good")
-    lake_rows = dec.type_messages(good, LAKE_ROW, metadata=True)
-    dead = routed.where(F.col("route") == "dead").select(
-        "topic", "partition", "offset", "reason", decode_utf8(F.col("value")).alias("value"))
-    return write_version(lake_rows, lake_root), write_version(dead, dead_root)
+    routed = dec.classify_messages(records, LAKE_ROW, metadata=True)
+    flat = routed.select("row.*", F.col("partition").alias("kafka_partition"),
+                         F.col("offset").alias("kafka_offset"), "topic", "partition", "offset",
+                         "reason", F.col("value_text").alias("value"), "route")
+    path = write_version(flat, root, partition_by=["route"])
+    spark = records.sparkSession
+    lake = spark.read.parquet(f"{path}/route=good").select(*[f.name for f in LAKE_SCHEMA.fields])
+    dead = spark.read.parquet(f"{path}/route=dead").select("topic", "partition", "offset", "reason", "value")
+    return lake, dead
 
 
 def split_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route of every non-tombstone orders-topic record, with the reason."""
     records = topic_records(spark, tables_dir).where(F.col("value").isNotNull())
-    work = new_work_dir(spark, "dead-letters")
-    lake_path, dead_path = route_to_sinks(records, f"{work}/lake", f"{work}/dead")
-    good = read_version(spark, lake_path).select(
+    lake, dead = route_to_sinks(records, new_work_dir(spark, "dead-letters"))
+    good = lake.select(
         F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"),
         F.lit("good").alias("route"), F.lit(None).cast("string").alias("reason"))
-    dead = read_version(spark, dead_path).select(
-        "partition", "offset", F.lit("dead").alias("route"), "reason")
-    return good.unionByName(dead)
+    return good.unionByName(dead.select("partition", "offset", F.lit("dead").alias("route"), "reason"))
 
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.text import decode_utf8
 from tidemark.operators.decode import classify_messages, type_messages
 from tidemark.schemas import LAKE_ROW
 from tidemark.session import glob_paths
@@ -70,14 +69,15 @@ def start_dead_letter_ingest(records: DataFrame, lake_path: str, dead_path: str,
     overwrites its own earlier attempt instead of adding to it.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        routed = classify_messages(batch, schema).persist()
+        routed = classify_messages(batch, schema, metadata=True).persist()
         try:
-            good = routed.where(F.col("route") == "good")
-            type_messages(good.drop("row", "route", "reason"), schema, metadata=True).write.mode(
-                "overwrite").parquet(f"{lake_path}/batch_id={batch_id}")
+            routed.where(F.col("route") == "good").select(
+                "row.*", F.col("partition").alias("kafka_partition"),
+                F.col("offset").alias("kafka_offset")).write.mode("overwrite").parquet(
+                f"{lake_path}/batch_id={batch_id}")
             routed.where(F.col("route") == "dead").select(
                 "topic", "partition", "offset", "reason",
-                decode_utf8(F.col("value")).alias("value")).write.mode("overwrite").parquet(
+                F.col("value_text").alias("value")).write.mode("overwrite").parquet(
                 f"{dead_path}/batch_id={batch_id}")
         finally:
             routed.unpersist()
@@ -85,3 +85,19 @@ def start_dead_letter_ingest(records: DataFrame, lake_path: str, dead_path: str,
     return (records.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def resume_lake_ingest(records: DataFrame, lake_path: str, checkpoint: str,
+                       schema: T.StructType = LAKE_ROW, metadata: bool = False) -> StreamingQuery:
+    """Restart a stopped lake ingest from its checkpoint and run it to the end.
+
+    The checkpoint holds the offsets of every committed micro-batch, so the
+    restarted query continues right after them: no message is lost and
+    none is landed twice.  A fresh checkpoint on a used lake folder is
+    refused by :func:`check_fresh_start`.
+    """
+    query = start_lake_ingest(records, lake_path, checkpoint, schema, metadata)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
