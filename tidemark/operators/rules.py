@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import timestamp_to_utc_wallclock
+from tidemark.operators.sequence import previous_in_key, range_chunks, running_last
 from tidemark.schemas import (
     DEFAULT_QUANTITY, DEFAULT_STATUS, PAYMENT_METHOD_MAX_CHARS, SOURCE_COLUMNS, STATUS_VALUES,
 )
@@ -160,7 +161,9 @@ def replay_updates(table: DataFrame, updates: DataFrame, key: str = "order_id",
 
     For each updatable column the value after an update is the value of the
     latest update up to it that names the column, else the table's value;
-    the value before it is the same over the earlier updates.  Adds
+    the value before it is the value after the previous update.  Both are
+    found with the chunked scans of :mod:`tidemark.operators.sequence`, so
+    a key with very many updates is spread over several tasks.  Adds
     ``_new_<col>``, ``_old_<col>``, ``_new_total``, ``_old_total``,
     ``_changed`` and ``_now`` (receive time as UTC wall clock).
     """
@@ -168,22 +171,23 @@ def replay_updates(table: DataFrame, updates: DataFrame, key: str = "order_id",
                         F.col("total_amount").alias("_base_total"))
     ups = updates.join(base, key, "inner").withColumn(
         "price", F.col("price").try_cast("decimal(10,2)"))
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order_by])
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    cols = {}
-    for c in UPDATABLE:
-        named = F.when(given(c), F.struct(F.col(c).alias("v")))
-        cols[f"_new_{c}"] = F.coalesce(F.last(named, ignorenulls=True).over(upto),
-                                       F.struct(F.col(f"_base_{c}").alias("v")))["v"]
-        cols[f"_old_{c}"] = F.coalesce(F.last(named, ignorenulls=True).over(earlier),
-                                       F.struct(F.col(f"_base_{c}").alias("v")))["v"]
-    state = ups.withColumns(cols)
-    first = F.row_number().over(w) == 1
+    order = list(order_by)
+    chunks = range_chunks(ups, [key], order)
+    named = {f"_named_{c}": F.when(given(c), F.struct(F.col(c).alias("v"))) for c in UPDATABLE}
+    state = running_last(chunks, [key], order, named)
+    state = state.withColumns({
+        f"_new_{c}": F.coalesce(F.col(f"_named_{c}"), F.struct(F.col(f"_base_{c}").alias("v")))["v"]
+        for c in UPDATABLE})
+    state = previous_in_key(state, [key], order,
+                            {f"_prev_{c}": F.col(f"_new_{c}") for c in UPDATABLE}, exists="_has_prev")
+    state = state.withColumns({
+        f"_old_{c}": F.when(F.col("_has_prev"), F.col(f"_prev_{c}")).otherwise(F.col(f"_base_{c}"))
+        for c in UPDATABLE})
     state = state.withColumns({
         "_new_total": generated_total(F.col("_new_quantity"), F.col("_new_price")),
-        "_old_total": F.when(first, F.col("_base_total")).otherwise(
-            generated_total(F.col("_old_quantity"), F.col("_old_price"))),
+        "_old_total": F.when(F.col("_has_prev"),
+                             generated_total(F.col("_old_quantity"), F.col("_old_price")))
+                       .otherwise(F.col("_base_total")),
     })
     changed = F.lit(False)
     for c in UPDATABLE + ["total"]:

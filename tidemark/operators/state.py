@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import ROW_OPS, change_row, diff_to_changes, rows_differ
@@ -66,15 +66,18 @@ def history_versions(events: DataFrame, key: str = "order_id",
 
     ``valid_from`` is the source time of the event, ``valid_to`` that of the
     next event of the same key (a delete included) or NULL, and
-    ``is_current`` marks the open version.  Exact repeats count once.
+    ``is_current`` marks the open version.  Exact repeats count once.  The
+    next event is found with :func:`sequence.next_in_key`, which splits a
+    key with very many events over several tasks.
     """
+    from tidemark.operators.sequence import next_in_key, range_chunks
+
     distinct = (events.where(F.col(f"_{key}").isNotNull())
-                .dropDuplicates(["op", "before", "after", "source", "ts_ms"]))
-    w = Window.partitionBy(f"_{key}").orderBy("_order")
-    versions = distinct.select(
-        F.col(f"_{key}").alias(key), "op", "after",
-        F.timestamp_millis(F.col("source.ts_ms")).alias("valid_from"),
-        F.lead(F.timestamp_millis(F.col("source.ts_ms"))).over(w).alias("valid_to"))
+                .dropDuplicates(["op", "before", "after", "source", "ts_ms"])
+                .select(F.col(f"_{key}").alias(key), "op", "after", "_order",
+                        F.timestamp_millis(F.col("source.ts_ms")).alias("valid_from")))
+    chunks = range_chunks(distinct, [key], ["_order"])
+    versions = next_in_key(chunks, [key], ["_order"], {"valid_to": F.col("valid_from")})
     return versions.where(F.col("op") != "d").select(
         key, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
         *[F.col(f"after.{c}").alias(c) for c in columns if c != key])
