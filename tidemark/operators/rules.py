@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import timestamp_to_utc_wallclock
-from tidemark.operators.sequence import previous_in_key, range_chunks, running_last
+from tidemark.operators.sequence import range_chunks, running_last
 from tidemark.schemas import (
     DEFAULT_QUANTITY, DEFAULT_STATUS, PAYMENT_METHOD_MAX_CHARS, SOURCE_COLUMNS, STATUS_VALUES,
 )
@@ -134,13 +134,23 @@ def touch_on_update(table: DataFrame, updates: DataFrame, key: str = "order_id",
     wall clock) only when some value really changed, NULL counting as a
     value.  Updates of keys missing from ``table`` are ignored.
     """
-    state = replay_updates(table, updates, key, order_by)
-    changed_at = (state.where("_changed").groupBy(key)
-                  .agg(F.max_by("_now", F.struct(*[F.col(c) for c in order_by])).alias("_touched")))
-    final = (state.groupBy(key).agg(F.max_by(F.struct(*[F.col(f"_new_{c}").alias(c) for c in UPDATABLE],
-                                                      F.col("_new_total").alias("total_amount")),
-                                             F.struct(*[F.col(c) for c in order_by])).alias("_final")))
-    merged = table.join(final, key, "left").join(changed_at, key, "left")
+    return apply_replayed(table, replay_updates(table, updates, key, order_by), key, order_by, columns)
+
+
+def apply_replayed(table: DataFrame, state: DataFrame, key: str = "order_id",
+                   order_by: Sequence[str] = ("received_at", "update_id"),
+                   columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """The table after the updates replayed in ``state`` (see :func:`replay_updates`).
+
+    The final values and the last change time of each key are ``max_by``
+    aggregates, combined partially before the shuffle.
+    """
+    order = F.struct(*[F.col(c) for c in order_by])
+    last = state.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(f"_new_{c}").alias(c) for c in UPDATABLE],
+                          F.col("_new_total").alias("total_amount")), order).alias("_final"),
+        F.max_by("_now", F.when(F.col("_changed"), order)).alias("_touched"))
+    merged = table.join(last, key, "left")
     out = []
     for c in columns:
         if c in UPDATABLE:
@@ -173,16 +183,17 @@ def replay_updates(table: DataFrame, updates: DataFrame, key: str = "order_id",
         "price", F.col("price").try_cast("decimal(10,2)"))
     order = list(order_by)
     chunks = range_chunks(ups, [key], order)
-    named = {f"_named_{c}": F.when(given(c), F.struct(F.col(c).alias("v"))) for c in UPDATABLE}
-    state = running_last(chunks, [key], order, named)
-    state = state.withColumns({
-        f"_new_{c}": F.coalesce(F.col(f"_named_{c}"), F.struct(F.col(f"_base_{c}").alias("v")))["v"]
-        for c in UPDATABLE})
-    state = previous_in_key(state, [key], order,
-                            {f"_prev_{c}": F.col(f"_new_{c}") for c in UPDATABLE}, exists="_has_prev")
+    named = {c: F.when(given(c), F.struct(F.col(c).alias("v"))) for c in UPDATABLE}
+    state = running_last(chunks, [key], order, {f"_named_{c}": v for c, v in named.items()},
+                         before={**{f"_prior_{c}": v for c, v in named.items()},
+                                 "_has_prev": F.lit(True)})
     state = state.withColumns({
-        f"_old_{c}": F.when(F.col("_has_prev"), F.col(f"_prev_{c}")).otherwise(F.col(f"_base_{c}"))
-        for c in UPDATABLE})
+        **{f"_new_{c}": F.coalesce(F.col(f"_named_{c}"), F.struct(F.col(f"_base_{c}").alias("v")))["v"]
+           for c in UPDATABLE},
+        **{f"_old_{c}": F.coalesce(F.col(f"_prior_{c}"), F.struct(F.col(f"_base_{c}").alias("v")))["v"]
+           for c in UPDATABLE},
+        "_has_prev": F.coalesce(F.col("_has_prev"), F.lit(False)),
+    })
     state = state.withColumns({
         "_new_total": generated_total(F.col("_new_quantity"), F.col("_new_price")),
         "_old_total": F.when(F.col("_has_prev"),
@@ -275,8 +286,12 @@ def apply_writes(table: DataFrame, inserts: DataFrame, updates: DataFrame,
     replayed = replay_updates(after_inserts, local_ok, key)
     overflow = replayed.where(F.col("_new_quantity").isNotNull() & F.col("_new_price").isNotNull()
                               & F.col("_new_total").isNull()).select("update_id")
-    good_updates = local_ok.join(overflow, "update_id", "left_anti")
-    final = touch_on_update(after_inserts, good_updates, key)
+    if overflow.isEmpty():
+        # The common case: no update overflows, so the replay already holds the result.
+        final = apply_replayed(after_inserts, replayed, key)
+    else:
+        good_updates = local_ok.join(overflow, "update_id", "left_anti")
+        final = touch_on_update(after_inserts, good_updates, key)
     rejected_updates = (checked_updates.where(F.size("reasons") > 0).select("update_id", key, "reasons")
                         .unionByName(local_ok.join(overflow, "update_id")
                                      .select("update_id", key, F.array(F.lit("total_overflow")).alias("reasons")))

@@ -79,20 +79,29 @@ def previous_in_key(chunks: DataFrame, key: Sequence[str], order: Sequence[str],
 
 
 def running_last(chunks: DataFrame, key: Sequence[str], order: Sequence[str],
-                 values: Mapping[str, Column]) -> DataFrame:
+                 values: Mapping[str, Column], before: Mapping[str, Column] | None = None) -> DataFrame:
     """Add the last non-NULL value of each column over the key's rows so far.
 
-    The current row is included.  Values may be structs, so a wrapped NULL
-    counts as a value while a NULL struct means "nothing here".
+    ``values`` include the current row; ``before`` (optional) only the rows
+    before it, so ``{"seen": F.lit(True)}`` there tells whether a row has a
+    predecessor.  Values may be structs, so a wrapped NULL counts as a value
+    while a NULL struct means "nothing here".  Both kinds share one chunk
+    summary and one join.
     """
-    w = _chunk_window(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunks.select("*", *[F.last(v, ignorenulls=True).over(w).alias(f"_run_{n}")
-                                 for n, v in values.items()])
+    before = dict(before or {})
+    w = _chunk_window(key, order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prior = w.rowsBetween(Window.unboundedPreceding, -1)
+    local = chunks.select("*", *[F.last(v, ignorenulls=True).over(upto).alias(f"_run_{n}")
+                                 for n, v in values.items()],
+                          *[F.last(v, ignorenulls=True).over(prior).alias(f"_run_{n}")
+                            for n, v in before.items()])
+    every = {**values, **before}
     ends = chunks.groupBy(PART, *key).agg(*[
-        F.max_by(v, F.when(v.isNotNull(), _sort_key(order))).alias(f"_end_{n}") for n, v in values.items()])
-    before = Window.partitionBy(*key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = ends.select(PART, *key, *[F.last(f"_end_{n}", ignorenulls=True).over(before).alias(f"_carry_{n}")
-                                      for n in values])
+        F.max_by(v, F.when(v.isNotNull(), _sort_key(order))).alias(f"_end_{n}") for n, v in every.items()])
+    earlier = Window.partitionBy(*key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(PART, *key, *[F.last(f"_end_{n}", ignorenulls=True).over(earlier).alias(f"_carry_{n}")
+                                      for n in every])
     joined = local.join(carry, [PART, *key], "left")
-    out = {n: F.coalesce(F.col(f"_run_{n}"), F.col(f"_carry_{n}")) for n in values}
-    return joined.withColumns(out).drop(*[f"_run_{n}" for n in values], *[f"_carry_{n}" for n in values])
+    out = {n: F.coalesce(F.col(f"_run_{n}"), F.col(f"_carry_{n}")) for n in every}
+    return joined.withColumns(out).drop(*[f"_run_{n}" for n in every], *[f"_carry_{n}" for n in every])
