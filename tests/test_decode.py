@@ -105,3 +105,16 @@ def test_epoch_millis_edges(spark):
     got = spark_rows(df.select(epoch_millis_text_to_timestamp(F.col("t")).alias("ts"), "t"))
     want = sorted([(R.parse_epoch_ms(t), t) for t in texts], key=lambda r: (r[0] is None, r[0] or 0, r[1] or ""))
     assert sorted(got, key=lambda r: (r[0] is None, r[0] or 0, r[1] or "")) == want
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_results_do_not_depend_on_strict_casts(spark, odd, ansi):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        typed = spark_rows(decode.cast_to_schema(spark, odd))
+        times = spark_rows(decode.epoch_millis_to_timestamp(spark, odd))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert typed == spark_rows(decode.cast_to_schema(spark, odd))
+    assert times == spark_rows(decode.epoch_millis_to_timestamp(spark, odd))
