@@ -71,3 +71,38 @@ def test_latest_offsets_skip_existing_records(spark, odd):
     q.awaitTermination()
     from tidemark.schemas import TOPIC_RECORD
     assert spark.read.schema(TOPIC_RECORD).parquet(f"{work}/out").count() == 0
+
+
+def test_restart_with_and_without_new_input(spark, odd):
+    from tidemark.schemas import TOPIC_RECORD
+    from tidemark.session import new_work_dir
+    from tidemark.sources.topics import ParquetTopics, change_stream_source
+    from tidemark.streaming.ingest import UsedSinkError, resume_lake_ingest
+
+    work = new_work_dir(spark, "restart-test")
+    records = spark.read.schema(TOPIC_RECORD).parquet(f"{odd}/change_records.parquet")
+    cut = records.select(F.percentile_approx(F.unix_millis("timestamp"), 0.5)).first()[0]
+    early = records.where(F.unix_millis("timestamp") <= cut)
+    late = records.where(F.unix_millis("timestamp") > cut)
+    # Two files in the first portion, read one file per micro-batch.
+    early.repartition(2).write.parquet(f"{work}/topic")
+    lake, cp = f"{work}/lake", f"{work}/cp"
+
+    def run():
+        stream = change_stream_source(spark, ParquetTopics(f"{work}/topic"), s.ORDERS_TOPIC,
+                                      max_files_per_trigger=1)
+        return resume_lake_ingest(stream, lake, cp)
+
+    first = run()
+    assert first.lastProgress is not None
+    run()  # restart with no new input changes nothing
+    assert spark.read.schema(LAKE_ROW).parquet(lake).count() == early.where(
+        F.col("topic") == s.ORDERS_TOPIC).count()
+    late.write.mode("append").parquet(f"{work}/topic")
+    run()
+    got = spark.read.schema(LAKE_ROW).parquet(lake)
+    want = dec.type_messages(records.where(F.col("topic") == s.ORDERS_TOPIC), LAKE_ROW)
+    assert spark_rows(got) == spark_rows(want)
+    with pytest.raises(UsedSinkError):
+        stream = change_stream_source(spark, ParquetTopics(f"{work}/topic"), s.ORDERS_TOPIC)
+        resume_lake_ingest(stream, lake, f"{work}/fresh-cp")

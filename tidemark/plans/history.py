@@ -69,8 +69,8 @@ def order_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ORDER_HISTORY_SCD2_SQL = f"""
 WITH {_EVENTS_SQL},
-v AS (SELECT oid, op, after, make_timestamp(source.ts_ms * 1000) AS valid_from,
-             lead(make_timestamp(source.ts_ms * 1000)) OVER (PARTITION BY oid ORDER BY {_ORDER_ASC})
+v AS (SELECT oid, op, after, timezone('UTC', make_timestamp(source.ts_ms * 1000)) AS valid_from,
+             lead(timezone('UTC', make_timestamp(source.ts_ms * 1000))) OVER (PARTITION BY oid ORDER BY {_ORDER_ASC})
                AS valid_to
       FROM k WHERE oid IS NOT NULL)
 SELECT oid AS order_id, valid_from, valid_to, valid_to IS NULL AS is_current,

@@ -154,7 +154,7 @@ def schema_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SCHEMA_CHANGE_LOG_SQL = """
 SELECT "partition", "offset",
-       make_timestamp(CAST(json_extract(v, '$.position.ts_sec') AS BIGINT) * 1000000) AS change_time,
+       timezone('UTC', make_timestamp(CAST(json_extract(v, '$.position.ts_sec') AS BIGINT) * 1000000)) AS change_time,
        json_extract_string(v, '$.databaseName') AS database_name,
        json_extract_string(v, '$.ddl') AS ddl,
        CAST(coalesce(len(regexp_extract_all(json_extract_string(v, '$.ddl'), '(?i)ADD COLUMN')), 0)
@@ -175,7 +175,8 @@ WITH t AS (SELECT DISTINCT CAST(json_extract(decode(value), '$.ts_ms') AS BIGINT
            FROM change_records WHERE topic = '__heartbeat.retail' AND value IS NOT NULL
              AND json_valid(decode(value))),
 n AS (SELECT ts, lead(ts) OVER (ORDER BY ts) AS nxt FROM t WHERE ts IS NOT NULL)
-SELECT make_timestamp(ts * 1000) AS gap_start, make_timestamp(nxt * 1000) AS gap_end,
+SELECT timezone('UTC', make_timestamp(ts * 1000)) AS gap_start,
+       timezone('UTC', make_timestamp(nxt * 1000)) AS gap_end,
        (nxt - ts) / 3600000.0 AS gap_hours
 FROM n WHERE nxt - ts > 6 * 3600000
 """
