@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import message_rules as R
@@ -106,3 +107,24 @@ def test_restart_with_and_without_new_input(spark, odd):
     with pytest.raises(UsedSinkError):
         stream = change_stream_source(spark, ParquetTopics(f"{work}/topic"), s.ORDERS_TOPIC)
         resume_lake_ingest(stream, lake, f"{work}/fresh-cp")
+
+
+def test_current_state_ignores_batch_boundaries_and_order(spark, odd, duck_odd):
+    from tidemark.schemas import LAKE_SCHEMA
+    from tidemark.session import new_work_dir
+    from tidemark.sources.topics import parquet_stream
+    from tidemark.streaming import stateful
+
+    work = new_work_dir(spark, "state-batches")
+    lake = spark.read.schema(LAKE_SCHEMA).parquet(f"{odd}/lake_orders.parquet")
+    # Newest rows first, in three files, so older changes arrive after newer ones.
+    order = F.coalesce(F.unix_micros("updated_at"), F.lit(0))
+    ranked = lake.withColumn("_r", F.ntile(3).over(Window.orderBy(order.desc())))
+    for part in (1, 2, 3):
+        ranked.where(F.col("_r") == part).drop("_r").coalesce(1).write.mode("append").parquet(f"{work}/in")
+    rows = parquet_stream(spark, f"{work}/in", LAKE_SCHEMA, max_files_per_trigger=1)
+    q = stateful.start_current_state(rows, f"{work}/state", f"{work}/cp", s.LAKE_CURRENT, buckets=4)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 3
+    got = stateful.read_current_state(spark, f"{work}/state", s.LAKE_CURRENT)
+    assert_same_rows(got, duck_odd, s.STREAM_UPSERT_CURRENT_STATE_SQL)

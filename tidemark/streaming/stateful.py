@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.json import with_json_fields
 from tidemark.functions.text import decode_utf8
 from tidemark.operators.warehouse import LAKE_ORDER, latest_by
-from tidemark.session import committed_partitions
+from tidemark.session import glob_paths
 
 BATCH_COLUMN = "batch_id"
 
@@ -96,42 +96,45 @@ def merge_first_deliveries(batches: DataFrame) -> DataFrame:
     return batches.groupBy("key", "value").agg(F.min("first_timestamp").alias("first_timestamp"))
 
 
+STATE_BUCKET = "bucket"
+
+
 def start_current_state(lake_rows: DataFrame, state_path: str, checkpoint: str,
-                        columns: Sequence[str], trigger: dict | None = None) -> StreamingQuery:
+                        columns: Sequence[str], buckets: int = 64,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch of lake rows into a keyed current-state table.
 
-    Each batch writes a new version ``batch_id=<id>`` holding, per order,
-    the row that sorts last by updated_at, __ts_ms, kafka_partition and
-    kafka_offset among the previous version and the batch, deletes kept as
-    markers so that an older change never overwrites a newer delete.
+    The table is split into ``buckets`` partitions by a hash of order_id.
+    Each micro-batch reads only the buckets its rows fall into, keeps per
+    order the row that sorts last by updated_at, __ts_ms, kafka_partition
+    and kafka_offset (deletes kept as markers, so an older change never
+    overwrites a newer delete) and overwrites just those buckets.  The
+    merge is idempotent, so a batch replayed after a failure changes
+    nothing.
     """
     spark = lake_rows.sparkSession
     keep = list(columns) + ["__op", "__ts_ms", "__deleted", "kafka_partition", "kafka_offset"]
+    bucket_of = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("order_id").isNotNull()).select(*keep)
-        previous = _previous_version(spark, state_path, batch_id, keep)
-        if previous is not None:
+        rows = batch.where(F.col("order_id").isNotNull()).select(*keep).withColumn(STATE_BUCKET, bucket_of)
+        if glob_paths(spark, f"{state_path}/{STATE_BUCKET}=*"):
+            touched = F.broadcast(rows.select(STATE_BUCKET).distinct())
+            previous = (spark.read.option("basePath", state_path).parquet(state_path)
+                        .join(touched, STATE_BUCKET, "left_semi").select(*keep, STATE_BUCKET))
             rows = rows.unionByName(previous)
-        merged = latest_by(rows, ["order_id"], LAKE_ORDER, keep)
-        merged.write.mode("overwrite").parquet(f"{state_path}/{BATCH_COLUMN}={batch_id}")
+        merged = latest_by(rows, [STATE_BUCKET, "order_id"], LAKE_ORDER, keep)
+        # The buckets are read and rewritten by the same job, so fix the result first.
+        merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(STATE_BUCKET).parquet(state_path)
 
     return (lake_rows.writeStream.foreachBatch(merge_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _previous_version(spark: SparkSession, state_path: str, batch_id: int,
-                      keep: Sequence[str]) -> DataFrame | None:
-    earlier = [int(v) for v in committed_partitions(spark, state_path, BATCH_COLUMN) if int(v) < batch_id]
-    if not earlier:
-        return None
-    return spark.read.parquet(f"{state_path}/{BATCH_COLUMN}={max(earlier)}").select(*keep)
-
-
 def read_current_state(spark: SparkSession, state_path: str, columns: Sequence[str]) -> DataFrame:
-    """Live rows of the latest state version."""
-    last = max(int(v) for v in committed_partitions(spark, state_path, BATCH_COLUMN))
-    current = spark.read.parquet(f"{state_path}/{BATCH_COLUMN}={last}")
+    """Live rows of the current-state table."""
+    current = spark.read.option("basePath", state_path).parquet(state_path)
     deleted = (F.col("__deleted") == "true") | (F.col("__op") == "d")
     return current.where(~F.coalesce(deleted, F.lit(False))).select(*columns)
