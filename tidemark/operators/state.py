@@ -138,8 +138,9 @@ def reconcile_fact(fact: DataFrame, live: DataFrame, dim_status: DataFrame,
     One row per non-NULL key in either: ``fact_rows`` (0 if none),
     ``is_live``, ``current_status_key`` (the dimension key of the live
     status, NULL when not live or unmatched) and ``has_current`` (some fact
-    row carries that key).  Fact rows are counted with a partial aggregate
-    and matched by a join, so no key's rows are ever collected together.
+    row carries that key).  Fact rows are first counted per (key, status
+    key) with a partial aggregate, so a hot key reaches the join as a few
+    rows; one join and one aggregate finish the comparison.
     """
     from tidemark.session import small_side
 
@@ -147,18 +148,15 @@ def reconcile_fact(fact: DataFrame, live: DataFrame, dim_status: DataFrame,
                                        F.col("status_key").alias("current_status_key")))
     current = (live.join(dim, live["status"] == dim["_name"], "left")
                .select(key, "current_status_key", F.lit(True).alias("is_live")))
-    keyed = fact.where(F.col(key).isNotNull())
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("fact_rows"))
-    loaded = (keyed.select(key, "status_key").distinct()
-              .join(current.where(F.col("current_status_key").isNotNull()), key)
-              .where(F.col("status_key") == F.col("current_status_key"))
-              .select(key, F.lit(True).alias("has_current")))
-    return (counts.join(current, key, "full").join(loaded, key, "left")
-            .select(key,
-                    F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
-                    F.coalesce("is_live", F.lit(False)).alias("is_live"),
-                    F.col("current_status_key").cast("int").alias("current_status_key"),
-                    F.coalesce("has_current", F.lit(False)).alias("has_current")))
+    per_status = (fact.where(F.col(key).isNotNull()).groupBy(key, "status_key")
+                  .agg(F.count(F.lit(1)).alias("_n")))
+    joined = per_status.join(current, key, "full")
+    matches = F.coalesce(F.col("status_key") == F.col("current_status_key"), F.lit(False))
+    return joined.groupBy(key).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("fact_rows"),
+        F.coalesce(F.max("is_live"), F.lit(False)).alias("is_live"),
+        F.max("current_status_key").cast("int").alias("current_status_key"),
+        F.max(matches).alias("has_current"))
 
 
 def status_transitions(events: DataFrame) -> DataFrame:
