@@ -139,14 +139,10 @@ def start_fact_load_stream(lake_rows: DataFrame, target: ParquetFactTable, load_
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = f"S{batch_id:012d}"
-        committed = target.read(with_load_id=True).where(F.col(LOAD_COLUMN) != load_id)
-        mark = wh.mark_micros(committed)
-        new_rows = wh.filter_after_mark(batch, mark)
+        new_rows = wh.filter_after_mark(batch, target.mark_micros(exclude=load_id))
         if wh.skip_if_empty(new_rows):
             return
-        rows = wh.fact_rows(new_rows, load_dimensions())
-        rows.select(*wh.FACT_COLUMNS).write.mode("overwrite").parquet(
-            f"{target.root}/{LOAD_COLUMN}={load_id}")
+        target.replace_load(wh.fact_rows(new_rows, load_dimensions()), load_id)
 
     return (lake_rows.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

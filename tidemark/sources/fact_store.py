@@ -2,8 +2,15 @@
 
 Each load appends its rows as a new ``load_id=<id>`` partition, so the rows
 one load appended can be read back alone (partition pruning) and a load
-that failed part-way can be found and dropped by its id.  Readers of the
+that failed part-way (no commit marker) is never read.  Readers of the
 whole table select the ten fact columns.
+
+After a load commits, a one-row summary (row count and largest
+``created_at``) is written to ``_loads/load_id=<id>``.  The high-water
+mark is then the largest of these summaries, so finding it reads one tiny
+file per load instead of the whole table; a committed load without a
+summary is scanned instead, so a summary lost in a crash costs time, never
+correctness.
 """
 
 from __future__ import annotations
@@ -19,6 +26,7 @@ from tidemark.schemas import FACT_COLUMNS, FACT_SCHEMA
 from tidemark.session import committed_partitions
 
 LOAD_COLUMN = "load_id"
+SUMMARY_FOLDER = "_loads"
 _WITH_LOAD = T.StructType(FACT_SCHEMA.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
 
 
@@ -67,14 +75,43 @@ class ParquetFactTable:
         return self.spark.read.schema(FACT_SCHEMA).parquet(f"{self.root}/{LOAD_COLUMN}={load_id}")
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> str:
-        """Append ``rows`` as a new load; returns its id."""
+        """Append ``rows`` as a new load, then record its summary; returns its id."""
         load_id = load_id or new_load_id()
         rows.select(*FACT_COLUMNS).write.mode("append").parquet(f"{self.root}/{LOAD_COLUMN}={load_id}")
+        self._summarize(load_id)
         return load_id
 
-    def mark_micros(self) -> int | None:
-        """Largest non-NULL created_at as epoch microseconds."""
-        df = self._read_all()
-        if df is None:
+    def _summarize(self, load_id: str) -> None:
+        summary = self.read_load(load_id).agg(
+            F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros("created_at")).alias("max_created_us"))
+        summary.coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/{SUMMARY_FOLDER}/{LOAD_COLUMN}={load_id}")
+
+    def replace_load(self, rows: DataFrame, load_id: str) -> str:
+        """Write ``rows`` as load ``load_id``, replacing an earlier attempt of it."""
+        rows.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/{LOAD_COLUMN}={load_id}")
+        self._summarize(load_id)
+        return load_id
+
+    def mark_micros(self, exclude: str | None = None) -> int | None:
+        """Largest non-NULL created_at as epoch microseconds (NULL if none).
+
+        Uses the per-load summaries; committed loads without one are scanned.
+        Load ``exclude`` is left out, so a replayed load can redo itself.
+        """
+        loads = [i for i in self.committed_loads() if i != exclude]
+        if not loads:
             return None
-        return df.agg(F.max(F.unix_micros("created_at"))).first()[0]
+        summaries = set(committed_partitions(self.spark, f"{self.root}/{SUMMARY_FOLDER}", LOAD_COLUMN))
+        best = []
+        known = [i for i in loads if i in summaries]
+        if known:
+            paths = [f"{self.root}/{SUMMARY_FOLDER}/{LOAD_COLUMN}={i}" for i in known]
+            best.append(self.spark.read.parquet(*paths).agg(F.max("max_created_us")).first()[0])
+        unknown = [i for i in loads if i not in summaries]
+        if unknown:
+            paths = [f"{self.root}/{LOAD_COLUMN}={i}" for i in unknown]
+            best.append(self.spark.read.schema(FACT_SCHEMA).parquet(*paths)
+                        .agg(F.max(F.unix_micros("created_at"))).first()[0])
+        values = [b for b in best if b is not None]
+        return max(values) if values else None
