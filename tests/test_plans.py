@@ -57,3 +57,14 @@ def test_large_lookup_side_is_not_broadcast(spark):
     finally:
         session.BROADCAST_MAX_ROWS = old
     assert wh.join_status_dim(lake, big).count() == 1
+
+
+def test_date_partitioned_lake_prunes_old_dates(spark, sf001):
+    from tidemark.plans import maintenance
+    from tidemark.session import new_work_dir
+    path = maintenance.partition_by_date(load.lake(spark, sf001), new_work_dir(spark, "pruning"))
+    lake = spark.read.parquet(path)
+    kept = wh.filter_after_mark(lake, load.EXAMPLE_MARK_MICROS)
+    p = plan(kept)
+    assert "PartitionFilters: [isnotnull(created_date" in p and "created_date#" in p
+    assert kept.count() == load.filter_after_mark(spark, sf001).count()

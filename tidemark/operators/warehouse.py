@@ -56,16 +56,25 @@ def mark_literal(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
+DATE_PARTITION = "created_date"
+
+
 def filter_after_mark(df: DataFrame, mark: int | None, column: str = "created_at") -> DataFrame:
     """Rows whose ``column`` is strictly after ``mark`` (epoch micros).
 
     Ties and NULL times are dropped.  A NULL mark keeps every row, NULL
     times included.  The comparison is against a literal, so the filter
-    reaches the Parquet scan and skips row groups.
+    reaches the Parquet scan and skips row groups; on a lake partitioned by
+    ``created_date`` (UTC) older date folders are not even listed.
     """
     if mark is None:
         return df
-    return df.where(F.col(column) > mark_literal(mark))
+    kept = df.where(F.col(column) > mark_literal(mark))
+    if DATE_PARTITION in df.columns:
+        # A lake partitioned by creation date only lists the dates from the mark's on.
+        mark_date = datetime.fromtimestamp(mark // 1_000_000, tz=timezone.utc).date()
+        kept = kept.where(F.col(DATE_PARTITION) >= F.lit(mark_date))
+    return kept
 
 
 def skip_if_empty(df: DataFrame) -> bool:
