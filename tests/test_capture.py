@@ -104,3 +104,19 @@ def test_serialize_json_record(spark, odd):
         v = json.loads(value)
         assert list(v) == SOURCE_COLUMNS
         assert json.loads(key) == {"order_id": v["order_id"]}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_filter_captured_tables(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    con = request.getfixturevalue(f"duck_{which}")
+    df = cap.filter_captured_tables(spark, tables_dir)
+    assert df.columns == ["before", "after", "source", "op", "ts_ms"]
+    flat = df.select("op", "ts_ms", F.col("source.db").alias("db"), F.col("source.table").alias("tbl"),
+                     F.col("source.pos").alias("pos"), F.col("after.order_id").alias("a"),
+                     F.col("before.order_id").alias("b"))
+    assert_same_rows(flat, con, """
+        SELECT op, ts_ms, source.db, source."table", source.pos, after.order_id, before.order_id
+        FROM change_envelopes
+        WHERE regexp_full_match(source.db, 'storefront')
+          AND regexp_full_match(source.db || '.' || source."table", 'storefront\\.orders')""")

@@ -91,3 +91,112 @@ def test_apply_order_writes_accounts_for_every_request(spark, request, which):
                      | (F.length("payment_method") > 50))
     new_ids = rows.join(snap.select("order_id"), "order_id", "left_anti")
     assert bad.join(new_ids.select("order_id"), "order_id").count() == 0
+
+
+def _apply_writes_in_python(snap_rows, inserts, updates):
+    """Insert then update requests applied one at a time, in plain Python."""
+    from decimal import Decimal
+    statuses = {"pending", "processing", "shipped", "delivered", "cancelled"}
+
+    def wall(t):
+        return t.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+
+    def total(q, p):
+        if q is None or p is None:
+            return None
+        t = Decimal(q) * p
+        return t if abs(t) <= Decimal("9999999999.99") else None
+
+    table = {r["order_id"]: dict(r) for r in snap_rows}
+    rejected = {}
+    batches = {}
+    for r in inserts:
+        if r["order_id"] is not None:
+            batches.setdefault((r["batch_id"], r["order_id"]), []).append(r["insert_id"])
+    valid = []
+    for r in inserts:
+        g = set(r["given"])
+        row = dict(r)
+        now = wall(r["received_at"])
+        row["quantity"] = r["quantity"] if "quantity" in g else 1
+        row["status"] = r["status"] if "status" in g else "pending"
+        row["created_at"] = r["created_at"] if "created_at" in g else now
+        row["updated_at"] = now
+        row["total_amount"] = total(row["quantity"], row["price"])
+        bad = (row["user_id"] is None or row["product_id"] is None or row["price"] is None
+               or abs(row["price"]) > Decimal("99999999.99")
+               or (row["status"] is not None and row["status"] not in statuses)
+               or (row["payment_method"] is not None and len(row["payment_method"]) > 50)
+               or (row["quantity"] is not None and row["price"] is not None and row["total_amount"] is None)
+               or (row["order_id"] is not None and len(batches[(r["batch_id"], r["order_id"])]) > 1))
+        if bad:
+            rejected[r["insert_id"]] = r["order_id"]
+        else:
+            valid.append(row)
+    valid.sort(key=lambda r: (r["received_at"], r["insert_id"]))
+    claimed = set(table)
+    accepted = []
+    for r in valid:
+        if r["order_id"] is None:
+            continue
+        if r["order_id"] in claimed:
+            rejected[r["insert_id"]] = r["order_id"]
+        else:
+            claimed.add(r["order_id"])
+            accepted.append(r)
+    next_id = max(claimed) + 1
+    for r in valid:
+        if r["order_id"] is None:
+            r["order_id"] = next_id
+            next_id += 1
+            accepted.append(r)
+    cols = ["order_id", "user_id", "product_id", "quantity", "price", "total_amount", "status",
+            "payment_method", "created_at", "updated_at"]
+    for r in accepted:
+        table[r["order_id"]] = {c: r[c] for c in cols}
+    for u in sorted(updates, key=lambda u: (u["received_at"], u["update_id"])):
+        row = table.get(u["order_id"])
+        if row is None:
+            continue
+        g = set(u["given"])
+        new = dict(row)
+        for c in ("quantity", "price", "status", "payment_method"):
+            if c in g:
+                new[c] = u[c]
+        if (("price" in g and (u["price"] is None or abs(u["price"]) > Decimal("99999999.99")))
+                or ("status" in g and u["status"] is not None and u["status"] not in statuses)
+                or ("payment_method" in g and u["payment_method"] is not None and len(u["payment_method"]) > 50)):
+            rejected[u["update_id"]] = u["order_id"]
+            continue
+        new["total_amount"] = total(new["quantity"], new["price"])
+        if new["quantity"] is not None and new["price"] is not None and new["total_amount"] is None:
+            rejected[u["update_id"]] = u["order_id"]
+            continue
+        if any(new[c] != row[c] or (new[c] is None) != (row[c] is None)
+               for c in ("quantity", "price", "status", "payment_method", "total_amount")):
+            new["updated_at"] = wall(u["received_at"])
+            table[u["order_id"]] = new
+    return table, rejected
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_apply_order_writes_matches_sequential_python(spark, request, which):
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+    tables_dir = request.getfixturevalue(which)
+    snaps = [r for r in pq.read_table(f"{tables_dir}/order_snapshots.parquet").to_pylist()
+             if r["taken_at"] == dt.datetime(2026, 1, 1)]
+    for r in snaps:
+        r.pop("taken_at")
+    inserts = pq.read_table(f"{tables_dir}/order_inserts.parquet").to_pylist()
+    updates = pq.read_table(f"{tables_dir}/order_updates.parquet").to_pylist()
+    table, rejected = _apply_writes_in_python(snaps, inserts, updates)
+    out = w.apply_order_writes(spark, tables_dir).collect()
+    got_rows = {r.order_id: r.asDict() for r in out if r.kind == "row"}
+    got_rejected = {r.request_id: r.order_id for r in out if r.kind == "rejected"}
+    assert got_rejected == rejected
+    assert set(got_rows) == set(table)
+    for k, row in table.items():
+        for c, v in row.items():
+            assert got_rows[k][c] == v, (k, c, got_rows[k][c], v)
