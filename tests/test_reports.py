@@ -18,6 +18,7 @@ CASES = [
     (rp.schema_change_log, rp.SCHEMA_CHANGE_LOG_SQL),
     (rp.heartbeat_gap_report, rp.HEARTBEAT_GAP_REPORT_SQL),
     (rp.dedupe_redelivered_changes, rp.DEDUPE_REDELIVERED_CHANGES_SQL),
+    (rp.late_capture_report, rp.LATE_CAPTURE_REPORT_SQL),
 ]
 
 

@@ -210,3 +210,19 @@ def dedupe_redeliveries(lake: DataFrame, content: Sequence[str],
     first = (lake.where(F.col("order_id").isNotNull())
              .groupBy(*content).agg(F.min(pos).alias("_pos")))
     return first.select(*content, *[F.col(f"_pos.{p}").alias(p) for p in position])
+
+
+def late_captures(lake: DataFrame, threshold_ms: int) -> DataFrame:
+    """Per UTC day of change: rows, rows captured more than ``threshold_ms``
+    after the change, and the largest capture lag.
+
+    A change captured later than the load interval may land after the
+    hourly load has moved the mark past its creation time, which is how
+    rows get lost; this report shows how often that risk arises.
+    """
+    rows = lake.where(F.col("updated_at").isNotNull() & F.col("__ts_ms").isNotNull())
+    lag = F.col("__ts_ms") - F.unix_millis("updated_at")
+    return rows.groupBy(timestamp_to_utc_date(F.col("updated_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("lake_rows"),
+        F.count(F.when(lag > threshold_ms, True)).alias("late_rows"),
+        F.max(lag).alias("max_lag_ms"))

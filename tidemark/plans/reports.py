@@ -204,3 +204,17 @@ SELECT {", ".join(DEDUPE_CONTENT)}, kafka_partition, kafka_offset FROM (
   FROM lake_orders WHERE order_id IS NOT NULL)
 WHERE rn = 1
 """
+
+
+def late_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, lake rows captured more than an hour (the load interval) after the change."""
+    return au.late_captures(lake(spark, tables_dir), 3_600_000)
+
+
+LATE_CAPTURE_REPORT_SQL = """
+SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day, count(*) AS lake_rows,
+       count(*) FILTER (WHERE __ts_ms - epoch_ms(updated_at) > 3600000) AS late_rows,
+       max(__ts_ms - epoch_ms(updated_at)) AS max_lag_ms
+FROM lake_orders WHERE updated_at IS NOT NULL AND __ts_ms IS NOT NULL
+GROUP BY 1
+"""
