@@ -118,3 +118,18 @@ def test_results_do_not_depend_on_strict_casts(spark, odd, ansi):
         spark.conf.set("spark.sql.ansi.enabled", old)
     assert typed == spark_rows(decode.cast_to_schema(spark, odd))
     assert times == spark_rows(decode.epoch_millis_to_timestamp(spark, odd))
+
+
+def test_split_operator_good_plus_dead_is_input(spark):
+    from tidemark.operators import decode as dec
+    from tidemark.schemas import LAKE_ROW
+    # Keys and values made up for the test; one record has no key.
+    rows = [(None if i == 0 else bytearray(b"k"), bytearray(v.encode()), ORDERS, 0, i, None, 0)
+            for i, (v, _, _) in enumerate(AWKWARD)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
+                                     "timestamp timestamp, timestampType int")
+    good, dead = dec.split_dead_letters(df, LAKE_ROW)
+    assert good.count() + dead.count() == len(AWKWARD)
+    reasons = {r.offset: r.reason for r in dead.collect()}
+    assert reasons[0] == "no_key" and reasons[3] == "bad_cast" and reasons[6] == "no_order_id"
+    assert reasons[8] == "malformed" and reasons[9] == "empty"

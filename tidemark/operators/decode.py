@@ -16,6 +16,7 @@ from tidemark.functions.json import CORRUPT_FIELD, with_json_fields
 from tidemark.functions.text import decode_utf8, parse_by_type, parse_integer
 from tidemark.functions.time import timestamp_to_utc_date, to_timestamp_utc
 from tidemark.schemas import LAKE_ROW, WIRE_TEXT
+from tidemark.session import checkpointed
 
 
 def decode_value(records: DataFrame, column: str = "value",
@@ -154,7 +155,7 @@ def split_dead_letters(records: DataFrame, schema: T.StructType = LAKE_ROW,
     checkpointed once (in the session's checkpoint folder), so both parts
     read it instead of parsing every record again.
     """
-    routed = classify_messages(records, schema, key_field).checkpoint()
+    routed = checkpointed(classify_messages(records, schema, key_field))
     good = routed.where(F.col("route") == "good").select("row.*")
     dead = routed.where(F.col("route") == "dead").select(
         "topic", "partition", "offset", "reason", F.col("value_text").alias("value"))

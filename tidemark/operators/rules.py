@@ -21,6 +21,7 @@ from tidemark.operators.sequence import range_chunks, running_last
 from tidemark.schemas import (
     DEFAULT_QUANTITY, DEFAULT_STATUS, PAYMENT_METHOD_MAX_CHARS, SOURCE_COLUMNS, STATUS_VALUES,
 )
+from tidemark.session import checkpointed
 
 PRICE_LIMIT = 99_999_999.99        # largest DECIMAL(10,2)
 TOTAL_LIMIT = 9_999_999_999.99     # largest DECIMAL(12,2)
@@ -108,8 +109,8 @@ def assign_sequence_keys(rows: DataFrame, order_by: Sequence[str], start: Column
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c) for c in order_by]
-    ranged = (rows.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
-              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    ranged = checkpointed(rows.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
+                          .withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_part").orderBy(*ordering)) - 1)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -17,6 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpointed
+
 PART = "_chunk_part"
 
 
@@ -29,7 +31,7 @@ def range_chunks(df: DataFrame, key: Sequence[str], order: Sequence[str],
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in [*key, *order]]
-    return df.repartitionByRange(n, *cols).withColumn(PART, F.spark_partition_id()).checkpoint()
+    return checkpointed(df.repartitionByRange(n, *cols).withColumn(PART, F.spark_partition_id()))
 
 
 def _chunk_window(key: Sequence[str], order: Sequence[str]) -> Window:

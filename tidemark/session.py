@@ -108,3 +108,15 @@ def committed_partitions(spark: SparkSession, root: str, column: str) -> list[st
         folder = path.rstrip("/").rsplit("/", 2)[-2]
         values.append(folder.split("=", 1)[1])
     return sorted(values)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its lineage cut.
+
+    Makes sure the session has a checkpoint folder first (see
+    :func:`work_root`).  The result is fixed: reading it again never
+    recomputes, so partition numbers and generated ids stay stable even
+    when executors are lost.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()

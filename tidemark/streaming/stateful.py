@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.json import with_json_fields
 from tidemark.functions.text import decode_utf8
 from tidemark.operators.warehouse import LAKE_ORDER, latest_by
-from tidemark.session import glob_paths
+from tidemark.session import checkpointed, glob_paths
 
 BATCH_COLUMN = "batch_id"
 
@@ -125,7 +125,7 @@ def start_current_state(lake_rows: DataFrame, state_path: str, checkpoint: str,
             rows = rows.unionByName(previous)
         merged = latest_by(rows, [STATE_BUCKET, "order_id"], LAKE_ORDER, keep)
         # The buckets are read and rewritten by the same job, so fix the result first.
-        merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        checkpointed(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(STATE_BUCKET).parquet(state_path)
 
     return (lake_rows.writeStream.foreachBatch(merge_batch)
