@@ -33,8 +33,11 @@ REPLAY_LAST_HOUR = 1_767_916_800_000_000
 def partition_by_date(lake_rows: DataFrame, root: str) -> str:
     """Write the lake as a new version with one folder per UTC creation date."""
     dated = lake_rows.withColumn("created_date", timestamp_to_utc_date(F.col("created_at")))
-    # Rows of one date go to one task, so each date folder gets few files.
-    return write_version(dated.repartition("created_date"), root, partition_by=["created_date"])
+    # Range partitioning on the date and then the row's position keeps each date's
+    # rows in few tasks (so few files per folder) while a very busy date is
+    # still split over several tasks.
+    ranged = dated.repartitionByRange("created_date", "order_id", "kafka_partition", "kafka_offset")
+    return write_version(ranged, root, partition_by=["created_date"])
 
 
 def lake_partition_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
