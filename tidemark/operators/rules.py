@@ -21,7 +21,7 @@ from tidemark.operators.sequence import range_chunks, running_last
 from tidemark.schemas import (
     DEFAULT_QUANTITY, DEFAULT_STATUS, PAYMENT_METHOD_MAX_CHARS, SOURCE_COLUMNS, STATUS_VALUES,
 )
-from tidemark.session import checkpointed
+from tidemark.session import checkpointed, small_side
 
 PRICE_LIMIT = 99_999_999.99        # largest DECIMAL(10,2)
 TOTAL_LIMIT = 9_999_999_999.99     # largest DECIMAL(12,2)
@@ -88,7 +88,9 @@ def validate_constraints(requests: DataFrame, batch: str = "batch_id", key: str
     dup = (requests.where(F.col(key).isNotNull()).groupBy(batch, key)
            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
            .select(batch, key, F.lit(True).alias("_dup")))
-    checked = requests.join(dup, [batch, key], "left")
+    # Duplicates are few: broadcasting them keeps requests without a key
+    # (most of them) from meeting in one shuffle partition.
+    checked = requests.join(small_side(dup), [batch, key], "left")
     reasons = F.concat(rule_reasons(checked),
                        F.array(F.when(F.col("_dup"), F.lit("duplicate_key"))))
     reasons = F.filter(reasons, lambda r: r.isNotNull())

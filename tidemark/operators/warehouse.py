@@ -184,7 +184,10 @@ def merge_fact_rows(lake: DataFrame, fact: DataFrame, dims: Dimensions) -> DataF
     current = current_lake_rows(lake)
     merged = fact_rows(current, unique_name_dims(dims))
     lake_keys = lake.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    kept = fact.select(*FACT_COLUMNS).join(lake_keys, "order_id", "left_anti").distinct()
+    old = fact.select(*FACT_COLUMNS)
+    # Rows without an order id match no lake order; keep them out of the shuffle.
+    kept = (old.where(F.col("order_id").isNotNull()).join(lake_keys, "order_id", "left_anti")
+            .unionByName(old.where(F.col("order_id").isNull())).distinct())
     return merged.unionByName(kept)
 
 
