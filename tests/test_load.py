@@ -30,3 +30,31 @@ def test_load_jobs_sf001(spark, sf001, duck_sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_load_jobs_odd(spark, odd, duck_odd, job, sql):
     assert_same_rows(job(spark, odd), duck_odd, sql)
+
+
+def test_lake_scan_of_empty_and_missing_folders(spark):
+    import os
+
+    from pyspark.errors import AnalysisException
+
+    from tidemark.schemas import LAKE_SCHEMA
+    from tidemark.session import new_work_dir
+    from tidemark.sources.lake import lake_scan
+
+    empty = new_work_dir(spark, "empty-lake")
+    os.makedirs(empty, exist_ok=True)
+    df = lake_scan(spark, empty)
+    assert df.schema == LAKE_SCHEMA and df.count() == 0
+    with pytest.raises(AnalysisException):
+        lake_scan(spark, empty + "/missing").count()
+
+
+def test_initial_load_of_empty_lake_writes_nothing(spark, odd):
+    from tidemark.schemas import LAKE_SCHEMA
+    from tidemark.session import new_work_dir
+    from tidemark.sources.fact_store import ParquetFactTable
+
+    target = ParquetFactTable(spark, new_work_dir(spark, "empty-initial") + "/fact")
+    empty_lake = spark.createDataFrame([], LAKE_SCHEMA)
+    result = load.incremental_fact_load(spark, empty_lake, target, load.dimensions_loader(spark, odd))
+    assert result.load_id is None and not target.exists()
