@@ -29,3 +29,14 @@ def test_scans_match_plain_windows(spark, rows):
         F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("last"))
     cols = ["k", "t", "v", "nxt", "prv", "has_prev", "last"]
     assert sorted(got.select(*cols).collect(), key=str) == sorted(want.select(*cols).collect(), key=str)
+
+
+def test_sequence_keys_are_dense_and_ordered(spark):
+    from tidemark.operators.rules import assign_sequence_keys
+    # Made-up rows: a received time with many ties, broken by the id.
+    df = spark.range(0, 2000).select(F.col("id").alias("insert_id"),
+                                     ((F.col("id") * 7919) % 97).alias("received_at"))
+    got = assign_sequence_keys(df, ["received_at", "insert_id"], 1000, partitions=7)
+    want = df.select("insert_id", (F.row_number().over(Window.orderBy("received_at", "insert_id")) + 999)
+                     .alias("order_id"))
+    assert sorted(got.select("insert_id", "order_id").collect()) == sorted(want.collect())

@@ -102,20 +102,22 @@ def assign_sequence_keys(rows: DataFrame, order_by: Sequence[str], start: Column
                          id_column: str = "order_id", partitions: int | None = None) -> DataFrame:
     """Give rows consecutive ids from ``start`` in the order of ``order_by``.
 
-    ``order_by`` must order rows totally.  Rows are range-partitioned on it
-    and the partitioning is fixed by a checkpoint; each row's id is its
-    rank inside its partition plus the row count of all earlier partitions.
-    Only one count per partition is combined, so no step ranks all rows in
-    one task.
+    ``order_by`` must order rows totally.  Rows are range-partitioned and
+    sorted on it, and a checkpoint fixes that layout.  A row's rank inside
+    its partition then follows from its position there (the low bits of
+    ``monotonically_increasing_id``, which are stable on checkpointed
+    data), and its id adds the row count of all earlier partitions.  Only
+    one count per partition is combined, so no step ranks all rows in one
+    task, and no second shuffle is needed.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c) for c in order_by]
-    ranged = checkpointed(rows.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
-                          .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_part").orderBy(*ordering)) - 1)
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = checkpointed(rows.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering))
+    part = F.spark_partition_id().cast("bigint")
+    local = ranged.select("*", part.alias("_part"),
+                          (F.monotonically_increasing_id() - part * (1 << 33)).alias("_rank"))
+    counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
