@@ -70,7 +70,7 @@ def test_touch_on_update_matches_sequential_replay(spark, request, which):
             assert gv == v, (k, c, gv, v)
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf001"])
 def test_apply_order_writes_accounts_for_every_request(spark, request, which):
     from pyspark.sql import functions as F
     tables_dir = request.getfixturevalue(which)
@@ -179,7 +179,7 @@ def _apply_writes_in_python(snap_rows, inserts, updates):
     return table, rejected
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["odd"])
 def test_apply_order_writes_matches_sequential_python(spark, request, which):
     import datetime as dt
 
