@@ -128,3 +128,26 @@ def test_current_state_ignores_batch_boundaries_and_order(spark, odd, duck_odd):
     assert len(q.recentProgress) >= 3
     got = stateful.read_current_state(spark, f"{work}/state", s.LAKE_CURRENT)
     assert_same_rows(got, duck_odd, s.STREAM_UPSERT_CURRENT_STATE_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_order_notes_current_matches_python(spark, request, which):
+    import pyarrow.parquet as pq
+    tables_dir = request.getfixturevalue(which)
+    recs = [r for r in pq.read_table(f"{tables_dir}/change_records.parquet").to_pylist()
+            if r["topic"] == s.NOTES_TOPIC]
+    best = {}
+    for r in recs:
+        obj = R.parse_object(None if r["value"] is None else r["value"].decode("utf-8", "replace")) or {}
+        note = R.parse_int(obj.get("note_id"))
+        if note is None:
+            continue
+        ts = R.parse_int(obj.get("__ts_ms"))
+        order = ((ts is not None, ts or 0), (True, r["partition"]), (True, r["offset"]))
+        row = (note, R.parse_int(obj.get("order_id")), obj.get("body"), R.parse_epoch_ms(obj.get("created_at")))
+        gone = obj.get("__deleted") == "true" or obj.get("__op") == "d"
+        if note not in best or order > best[note][0]:
+            best[note] = (order, row, gone)
+    want = sorted((row for _, row, gone in best.values() if not gone), key=repr)
+    got = sorted(spark_rows(s.order_notes_current(spark, tables_dir)), key=repr)
+    assert got == want

@@ -190,3 +190,22 @@ FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
       FROM lake_orders WHERE order_id IS NOT NULL)
 WHERE rn = 1 AND NOT coalesce(__deleted = 'true' OR __op = 'd', false)
 """
+
+
+def order_notes_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current order notes rebuilt from the order-notes topic, honouring deletes.
+
+    Each message is typed with the notes schema; per note the message with
+    the latest capture time (then partition and offset) decides, and a
+    delete removes the note.
+    """
+    from tidemark.operators.decode import type_messages
+    from tidemark.operators.warehouse import latest_by
+
+    records = (spark.read.schema(TOPIC_RECORD).parquet(table_path(tables_dir, "change_records"))
+               .where(F.col("topic") == NOTES_TOPIC))
+    typed = type_messages(records, NOTE_ROW, metadata=True).where(F.col("note_id").isNotNull())
+    columns = [f.name for f in NOTE_ROW.fields] + ["__op", "__deleted"]
+    last = latest_by(typed, ["note_id"], ["__ts_ms", "kafka_partition", "kafka_offset"], columns)
+    deleted = (F.col("__deleted") == "true") | (F.col("__op") == "d")
+    return last.where(~F.coalesce(deleted, F.lit(False))).select(*[f.name for f in NOTE_ROW.fields])
