@@ -200,3 +200,32 @@ def test_apply_order_writes_matches_sequential_python(spark, request, which):
     for k, row in table.items():
         for c, v in row.items():
             assert got_rows[k][c] == v, (k, c, got_rows[k][c], v)
+
+
+def test_update_whose_total_overflows_is_rejected(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tidemark.operators.rules import apply_writes
+    from tidemark.schemas import SOURCE_ROW
+    utc = dt.timezone.utc
+    t0 = dt.datetime(2026, 1, 1)
+    # A made-up order whose total is close to the largest stored total.
+    table = spark.createDataFrame([(1, 1, 1, 100, Decimal("99999999.99"), Decimal("9999999999.00"),
+                                    "pending", "paypal", t0, t0)], SOURCE_ROW)
+    inserts = spark.createDataFrame([], "insert_id bigint, batch_id bigint, given array<string>, "
+                                        "order_id bigint, user_id int, product_id int, quantity int, "
+                                        "price decimal(14,2), status string, payment_method string, "
+                                        "created_at timestamp_ntz, received_at timestamp")
+    updates = spark.createDataFrame([
+        (10, 1, ["quantity"], 101, None, None, None, dt.datetime(2026, 1, 2, tzinfo=utc)),
+        (11, 1, ["status"], None, None, "shipped", None, dt.datetime(2026, 1, 3, tzinfo=utc)),
+        (12, 1, ["price"], None, Decimal("1.00"), None, None, dt.datetime(2026, 1, 4, tzinfo=utc)),
+        (13, 1, ["quantity"], 101, None, None, None, dt.datetime(2026, 1, 5, tzinfo=utc)),
+    ], "update_id bigint, order_id bigint, given array<string>, quantity int, price decimal(14,2), "
+       "status string, payment_method string, received_at timestamp")
+    final, rejected = apply_writes(table, inserts, updates)
+    assert [(r.request_id, r.reasons) for r in rejected.collect()] == [(10, ["total_overflow"])]
+    row = final.collect()[0]
+    assert (row.quantity, row.price, row.total_amount, row.status) == (101, Decimal("1.00"), Decimal("101.00"), "shipped")
+    assert row.updated_at == dt.datetime(2026, 1, 5)

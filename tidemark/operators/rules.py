@@ -288,18 +288,28 @@ def apply_writes(table: DataFrame, inserts: DataFrame, updates: DataFrame,
 
     checked_updates = updates.withColumn("reasons", update_reasons())
     local_ok = checked_updates.where(F.size("reasons") == 0).drop("reasons")
-    replayed = replay_updates(after_inserts, local_ok, key)
-    overflow = replayed.where(F.col("_new_quantity").isNotNull() & F.col("_new_price").isNotNull()
-                              & F.col("_new_total").isNull()).select("update_id")
-    if overflow.isEmpty():
-        # The common case: no update overflows, so the replay already holds the result.
-        final = apply_replayed(after_inserts, replayed, key)
-    else:
-        good_updates = local_ok.join(overflow, "update_id", "left_anti")
-        final = touch_on_update(after_inserts, good_updates, key)
-    rejected_updates = (checked_updates.where(F.size("reasons") > 0).select("update_id", key, "reasons")
-                        .unionByName(local_ok.join(overflow, "update_id")
-                                     .select("update_id", key, F.array(F.lit("total_overflow")).alias("reasons")))
-                        .select(F.lit("update").alias("kind"), F.col("update_id").alias("request_id"),
-                                key, "reasons"))
+    # An update whose total would no longer fit is rejected against the state
+    # the accepted updates left.  The earliest overflowing update of a key is
+    # certainly rejected; later flags may only echo it, so drop the earliest
+    # ones and replay until no update overflows.
+    order = F.struct("received_at", "update_id")
+    accepted = local_ok
+    overflowed = None
+    while True:
+        replayed = replay_updates(after_inserts, accepted, key)
+        overflow = replayed.where(F.col("_new_quantity").isNotNull() & F.col("_new_price").isNotNull()
+                                  & F.col("_new_total").isNull())
+        if overflow.isEmpty():
+            break
+        first = checkpointed(overflow.groupBy(key).agg(F.min_by("update_id", order).alias("update_id"))
+                             .select("update_id", key))
+        overflowed = first if overflowed is None else checkpointed(overflowed.unionByName(first))
+        accepted = local_ok.join(overflowed.select("update_id"), "update_id", "left_anti")
+    final = apply_replayed(after_inserts, replayed, key)
+    rejected_updates = checked_updates.where(F.size("reasons") > 0).select("update_id", key, "reasons")
+    if overflowed is not None:
+        rejected_updates = rejected_updates.unionByName(
+            overflowed.select("update_id", key, F.array(F.lit("total_overflow")).alias("reasons")))
+    rejected_updates = rejected_updates.select(
+        F.lit("update").alias("kind"), F.col("update_id").alias("request_id"), key, "reasons")
     return final, rejected_inserts.unionByName(rejected_updates)
