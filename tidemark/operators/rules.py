@@ -121,6 +121,7 @@ def assign_sequence_keys(rows: DataFrame, order_by: Sequence[str], start: Column
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
+    # One row per partition.
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(id_column, (start_col + F.col("_offset") + F.col("_rank")).cast("bigint"))
             .drop("_part", "_rank", "_offset"))

@@ -223,6 +223,7 @@ def replay_hourly_loads(lake: DataFrame, mark0: int | None, dims: Dimensions,
     marks = (hours.join(latest, "_run", "left")
              .select("_run", F.max("_latest").over(seen).alias("_seen")))
     mark = F.greatest(F.lit(mark0).cast("bigint"), F.col("_seen")) if mark0 is not None else F.col("_seen")
+    # One row per hour boundary of the replay: bounded by the parameters.
     marks = F.broadcast(marks.select("_run", mark.alias("_mark")))
     with_mark = rows.join(marks, "_run")
     appended = with_mark.where(F.col("_mark").isNotNull() & (F.col("_created") > F.col("_mark")))

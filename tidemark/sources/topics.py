@@ -81,6 +81,7 @@ def change_stream_source(spark: SparkSession, source: KafkaTopics | ParquetTopic
     stream = _file_stream(spark, source.path, TOPIC_RECORD, max_files_per_trigger)
     stream = stream.where(F.col("topic") == topic)
     if starting_offsets == "latest":
+        # One row per topic partition.
         ends = F.broadcast(end_offsets(spark, source, topic))
         stream = (stream.join(ends, "partition", "left")
                   .where(F.col("_end").isNull() | (F.col("offset") > F.col("_end")))

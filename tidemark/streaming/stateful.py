@@ -119,6 +119,7 @@ def start_current_state(lake_rows: DataFrame, state_path: str, checkpoint: str,
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("order_id").isNotNull()).select(*keep).withColumn(STATE_BUCKET, bucket_of)
         if glob_paths(spark, f"{state_path}/{STATE_BUCKET}=*"):
+            # At most ``buckets`` rows.
             touched = F.broadcast(rows.select(STATE_BUCKET).distinct())
             previous = (spark.read.option("basePath", state_path).parquet(state_path)
                         .join(touched, STATE_BUCKET, "left_semi").select(*keep, STATE_BUCKET))
