@@ -88,7 +88,7 @@ def test_awkward_messages(spark):
 
 
 def test_number_parsing_edges(spark):
-    texts = ["1", " +2 ", "-3.99", "1e3", "", " ", "1.", ".5", "9223372036854775807",
+    texts = ["1", " +2 ", "-3.99", "1e3", "", " ", "1.", ".5", "9223372036854775807", "-0.7", "+-1",
              "9223372036854775808", "0x10", "1d", "NaN", "2.5e-1", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select(parse_integer(F.col("t")).alias("i"), parse_double(F.col("t")).alias("d")).collect()
@@ -100,7 +100,7 @@ def test_number_parsing_edges(spark):
 def test_epoch_millis_edges(spark):
     texts = ["1752800400000", " 1752800400000 ", "1752800400000.5", "-1.0005", "-1.9999",
              "2025-07-18T00:00:00Z", "253402300799999", "253402300800000", "-62135596800000",
-             "-62135596800001", "abc", None]
+             "-62135596800001", "abc", "99999999999999999999999", "+5.", "0000000000000000001", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = spark_rows(df.select(epoch_millis_text_to_timestamp(F.col("t")).alias("ts"), "t"))
     want = sorted([(R.parse_epoch_ms(t), t) for t in texts], key=lambda r: (r[0] is None, r[0] or 0, r[1] or ""))

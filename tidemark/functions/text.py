@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An integer: optional sign, digits, an optional decimal fraction that is
-# cut off, and optional surrounding white space.
-INTEGER_TEXT = r"^\s*([+-]?)(\d+)(\.\d*)?\s*$"
+# cut off, and optional surrounding white space.  Group 1 is the signed
+# whole part.
+INTEGER_TEXT = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
 
 # A decimal or exponent number with optional surrounding white space.
-DOUBLE_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
+# Group 1 is the number without the white space.
+DOUBLE_TEXT = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 
 
 def decode_utf8(binary: Column) -> Column:
@@ -23,18 +25,17 @@ def parse_integer(text: Column, type_name: str = "bigint") -> Column:
     """Parse integer text strictly; anything else, or overflow, gives NULL.
 
     A decimal fraction is cut toward zero, so ``" 7 "`` gives 7 and ``1.5``
-    gives 1, while ``abc``, ``1e3`` and the empty text give NULL.
+    gives 1, while ``abc``, ``1e3`` and the empty text give NULL.  One
+    regular-expression match per value: an empty group means no match.
     """
-    sign = F.regexp_extract(text, INTEGER_TEXT, 1)
-    digits = F.regexp_extract(text, INTEGER_TEXT, 2)
-    return F.when(text.rlike(INTEGER_TEXT),
-                  F.concat(sign, digits).try_cast(type_name))
+    whole = F.regexp_extract(text, INTEGER_TEXT, 1)
+    return F.when(whole != "", whole.try_cast(type_name))
 
 
 def parse_double(text: Column) -> Column:
     """Parse decimal or exponent number text; anything else gives NULL."""
     core = F.regexp_extract(text, DOUBLE_TEXT, 1)
-    return F.when(text.rlike(DOUBLE_TEXT), core.try_cast(T.DoubleType()))
+    return F.when(core != "", core.try_cast(T.DoubleType()))
 
 
 def parse_by_type(text: Column, data_type: T.DataType) -> Column:

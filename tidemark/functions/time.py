@@ -17,8 +17,9 @@ MIN_MICROS = -62_135_596_800_000_000
 MAX_MICROS = 253_402_300_799_999_999
 
 # Epoch-millisecond text: optional sign, digits, an optional fraction kept
-# to the microsecond, optional surrounding white space.
-MILLIS_TEXT = r"^\s*([+-]?)(\d+)(\.(\d*))?\s*$"
+# to the microsecond, optional surrounding white space.  Group 1 is the
+# number without the white space.
+MILLIS_TEXT = r"^\s*([+-]?\d+(?:\.\d*)?)\s*$"
 
 
 def _epoch_ntz() -> Column:
@@ -42,16 +43,20 @@ def epoch_millis_text_to_timestamp(text: Column) -> Column:
 
     The text may have surrounding white space, a sign and a decimal
     fraction, which is kept to the microsecond and cut toward zero beyond
-    it.  ISO date text and any other non-numeric text give NULL.
+    it.  ISO date text and any other non-numeric text give NULL.  One
+    regular-expression match per value; the rest is plain string slicing.
     """
-    sign = F.regexp_extract(text, MILLIS_TEXT, 1)
-    whole = F.regexp_replace(F.regexp_extract(text, MILLIS_TEXT, 2), r"^0+(?=\d)", "")
-    frac = F.rpad(F.substring(F.regexp_extract(text, MILLIS_TEXT, 4), 1, 3), 3, "0")
-    magnitude = whole.try_cast("bigint") * 1000 + frac.try_cast("bigint")
-    micros = F.when(sign == "-", -magnitude).otherwise(magnitude)
-    ok = text.rlike(MILLIS_TEXT) & (F.length(whole) <= 15)
-    return F.when(ok & micros.between(MIN_MICROS, MAX_MICROS),
-                  F.timestamp_micros(micros))
+    core = F.regexp_extract(text, MILLIS_TEXT, 1)
+    signed = core.startswith("-") | core.startswith("+")
+    unsigned = F.when(signed, core.substr(F.lit(2), F.length(core))).otherwise(core)
+    whole = F.substring_index(unsigned, ".", 1).try_cast("decimal(38,0)")
+    frac = F.when(unsigned.contains("."), F.substring_index(unsigned, ".", -1)).otherwise(F.lit(""))
+    frac_micros = F.rpad(F.substring(frac, 1, 3), 3, "0").try_cast("bigint")
+    # Below 10^15 ms the microseconds fit a bigint; anything larger is past year 9999.
+    whole_ms = F.when(whole < F.lit(10**15), whole.try_cast("bigint"))
+    magnitude = whole_ms * 1000 + frac_micros
+    micros = F.when(core.startswith("-"), -magnitude).otherwise(magnitude)
+    return F.when((core != "") & micros.between(MIN_MICROS, MAX_MICROS), F.timestamp_micros(micros))
 
 
 def ntz_to_epoch_micros(wallclock: Column) -> Column:
