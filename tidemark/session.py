@@ -22,23 +22,19 @@ BROADCAST_MAX_ROWS = 2_000_000
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``.  When that is unset, a local
-    session gets a new temporary folder, which is then set as the session's
-    checkpoint folder; any other session must name one.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder).  When neither is set, a local session gets a new temporary
+    folder as its checkpoint folder; any other session must name one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        jdir = spark.sparkContext.getCheckpointDir()
-        root = jdir if jdir else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        return sc.getCheckpointDir()
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
