@@ -133,3 +133,17 @@ def test_split_operator_good_plus_dead_is_input(spark):
     reasons = {r.offset: r.reason for r in dead.collect()}
     assert reasons[0] == "no_key" and reasons[3] == "bad_cast" and reasons[6] == "no_order_id"
     assert reasons[8] == "malformed" and reasons[9] == "empty"
+
+
+def test_creation_time_given_as_text(spark):
+    import datetime as dt
+
+    from tidemark.operators.decode import normalize_timestamp
+    utc = dt.timezone.utc
+    texts = ["2025-07-18T10:00:00Z", "2025-07-18 10:00:00", "2025-07-18T12:00:00+02:00",
+             " 2025-07-18T10:00:00.5 ", "not a time", None]
+    df = spark.createDataFrame([(t,) for t in texts], "created_at string")
+    got = [r.created_at_ts for r in normalize_timestamp(df).collect()]
+    ten = dt.datetime(2025, 7, 18, 10, tzinfo=utc)
+    want = [ten, ten, ten, ten + dt.timedelta(milliseconds=500), None, None]
+    assert [None if g is None else g.astimezone(utc) for g in got] == want
