@@ -98,14 +98,18 @@ def stream_dead_letter_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_change_counts_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders-topic messages per hour of publication and operation."""
+    """Orders-topic messages per hour of publication and operation.
+
+    The query runs in append mode, so each window is written once, when the
+    watermark passes it; windows still open when the input ends are read
+    from the query's state.
+    """
     work = new_work_dir(spark, "windowed-counts")
     stream = subscribe(spark, _topics(tables_dir), ORDERS_TOPIC, "earliest")
     counts = stateful.windowed_change_counts(stream, "1 hour", "7 days")
-    _run(stateful.start_batch_writer(counts, f"{work}/out", f"{work}/checkpoint"))
-    batches = stateful.read_batches(spark, f"{work}/out", stateful.WINDOW_COUNTS)
-    return stateful.latest_per_group(batches, ["window_start", "op"], ["window_end", "records"]).select(
-        "window_start", "window_end", "op", "records")
+    _run(ingest.start_parquet_sink(counts, f"{work}/out", f"{work}/checkpoint"))
+    closed = spark.read.schema(stateful.WINDOW_COUNTS).parquet(f"{work}/out")
+    return closed.unionByName(stateful.open_window_counts(spark, f"{work}/checkpoint"))
 
 
 def stream_dedup_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

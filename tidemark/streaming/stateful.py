@@ -1,10 +1,12 @@
-"""Stateful streaming queries whose results are merged per micro-batch.
-
-Aggregations run in update mode: each micro-batch writes the groups it
-changed into a folder named by its batch id, and the result table is the
-last written value of every group.  Because a replayed batch overwrites its
-own folder, a restart never counts a batch twice, and the watermark bounds
-the state kept between batches.
+"""Stateful streaming queries: windowed counts, first deliveries and a
+keyed current-state table.
+
+Update-mode aggregations write the groups each micro-batch changed into a
+folder named by its batch id, and the result is the last written value of
+every group; a replayed batch overwrites its own folder, so a restart never
+counts a batch twice.  Append-mode windowed counts write each window once
+the watermark passes it.  The watermark bounds the state kept between
+batches in both.
 """
 
 from __future__ import annotations
@@ -68,6 +70,19 @@ def windowed_change_counts(records: DataFrame, window: str = "1 hour",
                     "op", "records"))
 
 
+def open_window_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Counts of windows the watermark has not passed yet, read from the state.
+
+    An append-mode query emits a window only once the watermark passes it;
+    after a bounded run the newest windows are still in the state store,
+    which Spark's state reader exposes at the last committed batch.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.window.start").alias("window_start"),
+                        F.col("key.window.end").alias("window_end"),
+                        F.col("key.op").alias("op"), F.col("value.count").alias("records"))
+
+
 WINDOW_COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("op", T.StringType()), T.StructField("records", T.LongType())])
