@@ -151,3 +151,17 @@ def test_order_notes_current_matches_python(spark, request, which):
     want = sorted((row for _, row, gone in best.values() if not gone), key=repr)
     got = sorted(spark_rows(s.order_notes_current(spark, tables_dir)), key=repr)
     assert got == want
+
+
+def test_topic_source_options(spark, odd):
+    from tidemark.sources.topics import KafkaTopics, ParquetTopics, change_stream_source
+    with pytest.raises(ValueError):
+        change_stream_source(spark, ParquetTopics(f"{odd}/change_records.parquet"), s.ORDERS_TOPIC, "newest")
+    try:
+        stream = change_stream_source(spark, KafkaTopics("broker.invalid:9092", {"maxOffsetsPerTrigger": "100"}),
+                                      s.ORDERS_TOPIC)
+    except Exception as err:  # the broker connector is not installed here
+        assert "kafka" in str(err).lower()
+    else:
+        assert stream.isStreaming and stream.columns == ["key", "value", "topic", "partition", "offset",
+                                                         "timestamp", "timestampType"]
