@@ -34,11 +34,8 @@ def test_mark_from_summaries_and_unsummarized_loads(spark):
 def test_uncommitted_load_is_ignored(spark):
     table = ParquetFactTable(spark, new_work_dir(spark, "fact-store") + "/fact")
     table.append(_rows(spark, dt.datetime(2025, 1, 1, tzinfo=UTC)))
-    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
-    hadoop.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    try:
-        _rows(spark, dt.datetime(2030, 1, 1, tzinfo=UTC)).write.parquet(f"{table.root}/{LOAD_COLUMN}=Lbroken")
-    finally:
-        hadoop.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    # A load whose files were written but whose job never committed.
+    _rows(spark, dt.datetime(2030, 1, 1, tzinfo=UTC)).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.root}/{LOAD_COLUMN}=Lbroken")
     assert table.read().count() == 1
     assert table.mark_micros() == _micros(dt.datetime(2025, 1, 1, tzinfo=UTC))
