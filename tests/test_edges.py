@@ -121,3 +121,19 @@ def test_update_that_changes_nothing_keeps_updated_at(spark):
         "status string, payment_method string, received_at timestamp")
     row = rules.touch_on_update(table, updates).collect()[0]
     assert row.updated_at == t0 and row.total_amount == Decimal("10.00")
+
+
+def test_hourly_replay_with_no_mark_reloads_until_a_time_is_loaded(spark, edge_dims):
+    hour = 3_600_000_000
+    first = _micros(_ts(1))
+    # Made-up lake: A has no creation time and arrives before the first load,
+    # B arrives between the second and third loads.
+    rows = [(1, None, _ts(0, 30)), (2, _ts(0, 10), _ts(2, 30))]
+    full = [(oid, 1, 1, 1, 1.0, 1.0, "pending", "paypal", created, None, "c",
+             _micros(arrival) // 1000, "false", 0, oid)
+            for oid, created, arrival in rows]
+    lake = spark.createDataFrame(full, LAKE_SCHEMA)
+    out = wh.replay_hourly_loads(lake, None, edge_dims, first, first + 3 * hour)
+    from pyspark.sql import functions as F
+    got = sorted(tuple(r) for r in out.select(F.unix_micros("load_hour"), "order_id").collect())
+    assert got == [(first, 1), (first + hour, 1), (first + 2 * hour, 1), (first + 2 * hour, 2)]
