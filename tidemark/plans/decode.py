@@ -86,8 +86,17 @@ def split_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good and dead orders-topic records counted per reason."""
-    records = topic_records(spark, tables_dir).where(F.col("value").isNotNull())
-    routed = dec.classify_messages(records, LAKE_ROW)
-    return routed.groupBy("route", "reason").agg(F.count(F.lit(1)).alias("records"))
+    """Good and dead orders-topic records counted per reason.
 
+    The records are routed once into the lake and the dead letters, and
+    the counts are taken from what was written, as a monitor of the ingest
+    would; counting from the written parts also keeps the per-record parse
+    out of the aggregation stage.
+    """
+    records = topic_records(spark, tables_dir).where(F.col("value").isNotNull())
+    lake, dead = route_to_sinks(records, new_work_dir(spark, "dead-letter-summary"))
+    good = lake.agg(F.count(F.lit(1)).alias("records")).select(
+        F.lit("good").alias("route"), F.lit(None).cast("string").alias("reason"), "records")
+    bad = dead.groupBy("reason").agg(F.count(F.lit(1)).alias("records")).select(
+        F.lit("dead").alias("route"), "reason", "records")
+    return good.where(F.col("records") > 0).unionByName(bad)
