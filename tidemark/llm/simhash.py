@@ -137,6 +137,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``documents`` with only the smallest doc_id of each near-duplicate group; rows with a null id stay."""
+    found = near_duplicates(documents, shingle_words, max_bits)
+    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
+    return documents.join(extra, documents["doc_id"] == extra["copy_id"], "left_anti")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint (16 hex digits) and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"))
