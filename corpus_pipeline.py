@@ -41,7 +41,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add sampled pieces to every document, with the text that they decode to."""
-    return piece_sampling.decode(piece_sampling.encode(docs))
+    return piece_sampling.encode(docs, decoded=True)
 
 
 STAGES = [

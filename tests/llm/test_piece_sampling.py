@@ -19,6 +19,7 @@ def test_round_trip_and_repeatable(spark):
     assert all(found[i].text == (t or "") for i, t in enumerate(TEXTS * 2)) and found[None].text == "a b"
     again = {r.doc_id: r.pieces for r in encode(docs.repartition(3)).collect()}
     assert again == {i: r.pieces for i, r in found.items()}
+    assert {r.doc_id: r.text for r in encode(docs, decoded=True).collect()} == {i: r.text for i, r in found.items()}
     assert encode(docs.limit(0)).count() == 0
 
 

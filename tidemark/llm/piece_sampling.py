@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tidemark.llm.arrays import BYTE_VALUES, RollingHash, flat_texts, mixed, slices
 from tidemark.session import read_table
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 #: Log-probability of a single byte, for characters that no piece covers.
 BYTE_SCORE = -20.0
 SHARES = 1 << 30
@@ -167,13 +167,14 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode(documents: DataFrame, model_file: str | None = None) -> DataFrame:
+def encode(documents: DataFrame, model_file: str | None = None, decoded: bool = False) -> DataFrame:
     """``documents`` with a sampled segmentation of ``text`` in ``pieces`` (array of ids).
 
     The same doc_id and text always give the same pieces.  Spaces are part
     of pieces; a character outside the vocabulary becomes its bytes, so
     nothing is lost.  Null and empty texts have no pieces, null ids share
-    one seed, and a column ``pieces`` is replaced.
+    one seed, and a column ``pieces`` is replaced.  With ``decoded``, ``text``
+    becomes what the pieces decode to, in the same pass.
     """
     pieces = documents.sparkSession.sparkContext.broadcast(Pieces(model_file or default_model()))  # as large as the vocabulary
     documents = documents.drop("pieces")
@@ -183,6 +184,9 @@ def encode(documents: DataFrame, model_file: str | None = None) -> DataFrame:
             keys = part.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy()
             ids, firsts = sample(pieces.value, part.column("text"), keys)
             found = pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), pa.array(ids))
+            if decoded:
+                where = part.schema.get_field_index("text")
+                part = part.set_column(where, "text", pa.array(pieces.value.decode(ids, firsts), pa.string()))
             yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "pieces"])
 
     return documents.mapInArrow(run, documents.withColumn("pieces", F.array().cast("array<int>")).schema)
@@ -207,5 +211,5 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampled pieces of every document, and whether they decode to its very text."""
     text = F.coalesce("text", F.lit(""))
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.xxhash64(text).alias("hash"))
-    return decode(encode(documents)).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+    return encode(documents, decoded=True).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
                                             (F.xxhash64("text") == F.col("hash")).alias("lossless"))
