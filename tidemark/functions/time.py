@@ -28,7 +28,8 @@ def _epoch_ntz() -> Column:
 
 def _floor_div(value: Column, divisor: int) -> Column:
     """Integer division rounding toward negative infinity, exactly."""
-    return F.floor(value.cast("decimal(38,0)") / F.lit(divisor)).cast("bigint")
+    by = F.lit(divisor).cast("bigint")
+    return F.call_function("div", value - F.pmod(value, by), by)
 
 
 def epoch_millis_to_timestamp(millis: Column) -> Column:
@@ -104,9 +105,11 @@ def to_timestamp_utc(value: Column, data_type) -> Column:
         return utc_wallclock_to_timestamp(value)
     if isinstance(data_type, T.StringType):
         text = F.trim(value)
-        has_zone = text.rlike(r"([zZ]|[+-]\d{2}:?\d{2})$")
-        return F.when(has_zone, text.try_cast("timestamp")).otherwise(
+        has_date = text.rlike(r"^[+-]?\d{4,}")
+        has_zone = text.rlike(r":\d{2}(\.\d*)?\s*([zZ]|[+-]\d{2}(:?\d{2})?)$")
+        instant = F.when(has_zone, F.regexp_replace(text, r"([+-]\d{2})$", "$1:00").try_cast("timestamp")).otherwise(
             utc_wallclock_to_timestamp(text.try_cast("timestamp_ntz")))
+        return F.when(has_date, instant)
     if isinstance(data_type, T.DateType):
         return utc_wallclock_to_timestamp(value.cast("timestamp_ntz"))
     raise TypeError(f"cannot read {data_type.simpleString()} as a timestamp")
