@@ -24,12 +24,12 @@ def with_json_fields(df: DataFrame, text: Column, schema: T.StructType,
     The text is parsed once, in its own projection, and the fields are
     taken from that result in the next one.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    parsed = df.select(*keep, text.alias("_json_text"),
-                       F.from_json(text, with_corrupt,
-                                   {"mode": "PERMISSIVE",
-                                    "columnNameOfCorruptRecord": CORRUPT_FIELD}).alias("_json"))
-    bad = F.col("_json").isNull() | F.col(f"_json.{CORRUPT_FIELD}").isNotNull()
+    # As the only element of an array, an object with anything after it is malformed.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = df.select(*keep, text.alias("_json_text"), alone.alias("_json_all"))
+    parsed = parsed.withColumn("_json", F.when(F.size("_json_all") == 1, F.get("_json_all", F.lit(0)))).drop("_json_all")
+    bad = F.col("_json").isNull()
     text_col = F.col("_json_text")
     corrupt = F.when(text_col.isNotNull() & (F.trim(text_col) != "") & bad, text_col)
     out = parsed.select("*", *[F.when(~bad, F.col(f"_json.{f.name}")).alias(prefix + f.name)
