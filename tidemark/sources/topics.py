@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import TOPIC_RECORD
+from tidemark.session import glob_paths
 
 
 @dataclass(frozen=True)
@@ -61,13 +62,17 @@ def end_offsets(spark: SparkSession, source: ParquetTopics, topic: str) -> DataF
 
 def change_stream_source(spark: SparkSession, source: KafkaTopics | ParquetTopics, topic: str,
                          starting_offsets: str = "earliest",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         start_path: str | None = None) -> DataFrame:
     """Subscribe to one topic as an unbounded stream of records.
 
     ``starting_offsets`` is ``earliest`` (every record) or ``latest`` (only
     records that arrive after the query starts).  Records of other topics
     never appear.  For Parquet topics ``latest`` is taken as the current
-    end offset of each partition, a table with one row per partition.
+    end offset of each partition, a table with one row per partition.  Give
+    ``start_path``, a folder beside the query's checkpoint, to keep those
+    offsets: a restarted query then goes on from its first start instead of
+    skipping what arrived while it was stopped.
     """
     if starting_offsets not in ("earliest", "latest"):
         raise ValueError("starting_offsets must be 'earliest' or 'latest'")
@@ -82,7 +87,12 @@ def change_stream_source(spark: SparkSession, source: KafkaTopics | ParquetTopic
     stream = stream.where(F.col("topic") == topic)
     if starting_offsets == "latest":
         # One row per topic partition.
-        ends = F.broadcast(end_offsets(spark, source, topic))
+        ends = end_offsets(spark, source, topic)
+        if start_path:
+            if not glob_paths(spark, f"{start_path}/_SUCCESS"):
+                ends.write.mode("overwrite").parquet(start_path)
+            ends = spark.read.schema(ends.schema).parquet(start_path)
+        ends = F.broadcast(ends)
         stream = (stream.join(ends, "partition", "left")
                   .where(F.col("_end").isNull() | (F.col("offset") > F.col("_end")))
                   .select(*[f.name for f in TOPIC_RECORD.fields]))
