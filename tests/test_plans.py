@@ -46,19 +46,6 @@ def test_latest_state_aggregates_partially_before_the_shuffle(spark, sf001):
     assert "partial_max_by" in p
 
 
-def test_large_lookup_side_is_not_broadcast(spark):
-    big = spark.range(10).select(F.col("id").cast("int").alias("status_key"),
-                                 F.col("id").cast("string").alias("status_name"))
-    lake = spark.createDataFrame([(1, "1")], "order_id bigint, status string")
-    from tidemark import session
-    old = session.BROADCAST_MAX_ROWS
-    try:
-        assert session.small_side(big, max_rows=5) is big
-    finally:
-        session.BROADCAST_MAX_ROWS = old
-    assert wh.join_status_dim(lake, big).count() == 1
-
-
 def test_date_partitioned_lake_prunes_old_dates(spark, sf001):
     from tidemark.plans import maintenance
     from tidemark.session import new_work_dir

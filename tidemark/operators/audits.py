@@ -15,8 +15,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.json import with_json_fields
 from tidemark.functions.text import decode_utf8, parse_integer
-from tidemark.functions.time import timestamp_to_utc_date
-from tidemark.session import small_side
+from tidemark.functions.time import MAX_MICROS, MIN_MICROS, epoch_millis_to_timestamp, timestamp_to_utc_date
 
 MICROS_PER_HOUR = 3_600_000_000
 MILLIS_PER_DAY = 86_400_000
@@ -24,8 +23,8 @@ MILLIS_PER_DAY = 86_400_000
 
 def daily_revenue_by_status(fact: DataFrame, dim_date: DataFrame, dim_status: DataFrame) -> DataFrame:
     """Fact rows, distinct orders and revenue per calendar day and status."""
-    d = small_side(dim_date.select(F.col("date_key").alias("_dk"), "full_date"))
-    s = small_side(dim_status.select(F.col("status_key").alias("_sk"), "status_name"))
+    d = dim_date.select(F.col("date_key").alias("_dk"), "full_date")
+    s = dim_status.select(F.col("status_key").alias("_sk"), "status_name")
     j = (fact.join(d, fact["time_key"] == d["_dk"], "left")
          .join(s, fact["status_key"] == s["_sk"], "left"))
     return j.groupBy("full_date", "status_name").agg(
@@ -36,7 +35,7 @@ def daily_revenue_by_status(fact: DataFrame, dim_date: DataFrame, dim_status: Da
 
 def payment_method_mix(fact: DataFrame, dim_payment: DataFrame) -> DataFrame:
     """Fact rows, revenue and share of all rows per payment method name."""
-    p = small_side(dim_payment.select(F.col("payment_method_key").alias("_pk"), "method_name"))
+    p = dim_payment.select(F.col("payment_method_key").alias("_pk"), "method_name")
     j = fact.join(p, fact["payment_method_key"] == p["_pk"], "left")
     total = fact.select(F.count(F.lit(1))).scalar()
     return j.groupBy("method_name").agg(
@@ -95,7 +94,7 @@ def unmatched_dimension_values(lake: DataFrame, dim_date: DataFrame, dim_status:
     def unmatched(dim: str, value: Column, names: DataFrame) -> DataFrame:
         counts = (rows.select(value.alias("value")).where(F.col("value").isNotNull())
                   .groupBy("value").agg(F.count(F.lit(1)).alias("lake_rows")))
-        return counts.join(small_side(names.select(F.col("_name").alias("value")).distinct()),
+        return counts.join(names.select(F.col("_name").alias("value")).distinct(),
                            "value", "left_anti").select(F.lit(dim).alias("dim"), "value", "lake_rows")
 
     day = F.date_format(timestamp_to_utc_date(F.col("created_at")), "yyyy-MM-dd")
@@ -154,7 +153,7 @@ def schema_change_log(records: DataFrame) -> DataFrame:
     ddl = F.col("_ddl")
     return position.select(
         "partition", "offset",
-        F.timestamp_seconds(parse_integer(F.col("_p_ts_sec"), "bigint")).alias("change_time"),
+        epoch_millis_to_timestamp(parse_integer(F.col("_p_ts_sec"), "bigint").cast("decimal(38,0)") * 1000).alias("change_time"),
         F.col("_databaseName").alias("database_name"),
         ddl.alias("ddl"),
         F.coalesce(F.regexp_count(ddl, F.lit("(?i)ADD COLUMN")), F.lit(0)).cast("int").alias("added_columns"))
@@ -168,12 +167,12 @@ def consecutive_gaps(times: DataFrame, column: str, min_gap_ms: int) -> DataFram
     non-empty day from a per-day summary, whose size is bounded by the
     calendar.  No step sorts all times in one task.
     """
-    t = times.select(F.col(column).alias("t")).where(F.col("t").isNotNull()).distinct()
+    t = times.select(F.col(column).alias("t")).where(F.col("t").between(MIN_MICROS // 1000, MAX_MICROS // 1000)).distinct()
     t = t.withColumn("_day", F.floor(F.col("t") / MILLIS_PER_DAY))
     within = t.withColumn("_next", F.lead("t").over(Window.partitionBy("_day").orderBy("t")))
     days = t.groupBy("_day").agg(F.min("t").alias("_first"))
     following = days.select("_day", F.lead("_first").over(Window.orderBy("_day")).alias("_next_day_first"))
-    joined = within.join(small_side(following), "_day", "left")
+    joined = within.join(following, "_day", "left")
     nxt = F.coalesce(F.col("_next"), F.col("_next_day_first"))
     gaps = joined.select(F.col("t").alias("start"), nxt.alias("end")).where(
         F.col("end").isNotNull() & ((F.col("end") - F.col("start")) > min_gap_ms))

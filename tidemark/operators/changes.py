@@ -80,7 +80,7 @@ def full_match_any(value: Column, patterns: Sequence[str]) -> Column:
     """True when ``value`` matches one of the regular expressions in full."""
     cond = F.lit(False)
     for p in patterns:
-        cond = cond | value.rlike(f"^(?:{p})$")
+        cond = cond | value.rlike(rf"\A(?:{p})\z")
     return value.isNotNull() & cond
 
 

@@ -142,10 +142,8 @@ def reconcile_fact(fact: DataFrame, live: DataFrame, dim_status: DataFrame,
     key) with a partial aggregate, so a hot key reaches the join as a few
     rows; one join and one aggregate finish the comparison.
     """
-    from tidemark.session import small_side
-
-    dim = small_side(dim_status.select(F.col("status_name").alias("_name"),
-                                       F.col("status_key").alias("current_status_key")))
+    dim = dim_status.select(F.col("status_name").alias("_name"),
+                                       F.col("status_key").alias("current_status_key"))
     current = (live.join(dim, live["status"] == dim["_name"], "left")
                .select(key, "current_status_key", F.lit(True).alias("is_live")))
     per_status = (fact.where(F.col(key).isNotNull()).groupBy(key, "status_key")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import timestamp_to_utc_date
 from tidemark.schemas import FACT_COLUMNS
-from tidemark.session import small_side
 
 
 @dataclass(frozen=True)
@@ -85,13 +84,13 @@ def skip_if_empty(df: DataFrame) -> bool:
 def join_date_dim(df: DataFrame, dim_date: DataFrame, column: str = "created_at",
                   key: str = "time_key") -> DataFrame:
     """Add ``key``: the date key of the UTC calendar date of ``column``."""
-    dim = small_side(dim_date.select(F.col("date_key").alias(key), F.col("full_date").alias("_full_date")))
+    dim = dim_date.select(F.col("date_key").alias(key), F.col("full_date").alias("_full_date"))
     with_day = df.withColumn("_day", timestamp_to_utc_date(F.col(column)))
     return with_day.join(dim, with_day["_day"] == dim["_full_date"], "left").drop("_day", "_full_date")
 
 
 def _lookup(df: DataFrame, dim: DataFrame, value: str, name: str, key: str) -> DataFrame:
-    side = small_side(dim.select(F.col(key), F.col(name).alias("_name")))
+    side = dim.select(F.col(key), F.col(name).alias("_name"))
     return df.join(side, df[value] == side["_name"], "left").drop("_name")
 
 

@@ -70,8 +70,9 @@ def route_to_sinks(records: DataFrame, root: str) -> tuple[DataFrame, DataFrame]
                          "reason", F.col("value_text").alias("value"), "route")
     path = write_version(flat, root, partition_by=["route"])
     spark = records.sparkSession
-    lake = spark.read.parquet(f"{path}/route=good").select(*[f.name for f in LAKE_SCHEMA.fields])
-    dead = spark.read.parquet(f"{path}/route=dead").select("topic", "partition", "offset", "reason", "value")
+    written = spark.read.schema(flat.schema).parquet(path)  # either part may be missing
+    lake = written.where("route = 'good'").select(*[f.name for f in LAKE_SCHEMA.fields])
+    dead = written.where("route = 'dead'").select("topic", "partition", "offset", "reason", "value")
     return lake, dead
 
 

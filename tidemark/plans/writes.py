@@ -113,7 +113,7 @@ def quarantine_invalid_lake_rows(spark: SparkSession, tables_dir: str) -> DataFr
     checked = rules.check_lake_rows(lake(spark, tables_dir))
     path = write_version(checked, new_work_dir(spark, "lake-checked"), partition_by=["valid"])
     # Invalid rows land in valid=false (the quarantine), valid ones in valid=true.
-    back = read_version(spark, path)
+    back = spark.read.schema(checked.schema).parquet(path)
     return back.select("order_id", "kafka_partition", "kafka_offset",
                        F.col("valid").cast("boolean").alias("valid"), "reasons")
 

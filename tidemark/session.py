@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders and size-checked broadcasts.
+"""Session helpers: shared work folders and table paths.
 
 Jobs that write (sinks, streaming queries, new table versions) put their
 output under the shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -13,10 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup side may have to be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -65,24 +61,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
-
-    Reads no more than ``max_rows + 1`` rows, so the check stays cheap on a
-    large input.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven small.
-
-    A side that is too large is returned unchanged, so Spark plans a
-    shuffled join instead.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a Hadoop glob ``pattern`` on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm
