@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tidemark.llm.arrays import BYTE_VALUES, RollingHash, flat_texts, mixed, slices
 from tidemark.session import read_table
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 20
 #: Log-probability of a single byte, for characters that no piece covers.
 BYTE_SCORE = -20.0
 SHARES = 1 << 30
@@ -94,7 +94,7 @@ class Lattice:
         starts, stops = np.concatenate([*starts, alone]), np.concatenate([*stops, alone])
         ids, scores = np.concatenate([*ids, pieces.byte_ids[data[alone]]]), np.concatenate([*scores, np.full(len(alone), BYTE_SCORE)])
         depth = stops - begins[word[stops]]
-        order = np.lexsort((starts, stops, depth))
+        order = np.argsort(depth * len(data) + stops, kind="stable")
         self.starts, self.ids, stops, scores, depth = starts[order], ids[order], stops[order], scores[order], depth[order]
         # One step for each distance from the word's begin, over all words at once.
         self.first_edge, self.shares = np.zeros(len(data), np.int64), np.zeros(len(order) + 1, np.int64)
