@@ -76,25 +76,29 @@ class Lattice:
         lead = (data & 0xC0) != 0x80
         chars = np.flatnonzero(lead)
         sizes = np.diff(np.r_[chars, len(data)])
+        char_size = np.repeat(sizes, sizes)
         bare = np.ones(len(data), bool)
         starts, stops, ids, scores = [], [], [], []
+        room, open_starts = ends[word] - np.arange(len(data)), np.arange(len(data))
         for likely, (length, hashes, own_ids, own_scores) in zip(pieces.likely, pieces.tables):
-            found = values.windows(length)
-            start = np.flatnonzero(likely[found >> np.uint64(48)])
-            start = start[start + length <= ends[word[start]]]
-            at = np.minimum(np.searchsorted(hashes, found[start]), len(hashes) - 1)
-            known = hashes[at] == found[start]
+            open_starts = open_starts[room[open_starts] >= length]  # lengths ascend, so the rest is done
+            found = values.of(open_starts, open_starts + length)
+            maybe = np.flatnonzero(likely[found >> np.uint64(48)])
+            start, found = open_starts[maybe], found[maybe]
+            at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+            known = hashes[at] == found
             start, at = start[known], at[known]
             starts.append(start)
             stops.append(start + length - 1)
             ids.append(own_ids[at])
             scores.append(own_scores[at])
-            bare[start[np.repeat(sizes, sizes)[start] == length]] = False
+            bare[start[char_size[start] == length]] = False
         alone = np.flatnonzero(np.repeat(bare[chars], sizes))
         starts, stops = np.concatenate([*starts, alone]), np.concatenate([*stops, alone])
         ids, scores = np.concatenate([*ids, pieces.byte_ids[data[alone]]]), np.concatenate([*scores, np.full(len(alone), BYTE_SCORE)])
         depth = stops - begins[word[stops]]
-        order = np.argsort(depth * len(data) + stops, kind="stable")
+        longest = pieces.tables[-1][0] + 1
+        order = np.argsort((depth * len(data) + stops) * longest + stops - starts)  # no two edges are equal
         self.starts, self.ids, stops, scores, depth = starts[order], ids[order], stops[order], scores[order], depth[order]
         # One step for each distance from the word's begin, over all words at once.
         self.first_edge, self.shares = np.zeros(len(data), np.int64), np.zeros(len(order) + 1, np.int64)
