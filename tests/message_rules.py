@@ -40,7 +40,7 @@ def parse_object(text: str | None) -> dict | None:
         if v is None:
             out[k] = None
         elif isinstance(v, _Num):
-            out[k] = _java_number_text(str(v))
+            out[k] = str(v)
         elif isinstance(v, str):
             out[k] = v
         elif isinstance(v, bool):
@@ -50,13 +50,6 @@ def parse_object(text: str | None) -> dict | None:
     return out
 
 
-def _java_number_text(raw: str) -> str:
-    # JSON readers hand fractional numbers over as doubles; integers stay as written.
-    if re.fullmatch(r"-?\d+", raw):
-        return raw
-    return repr(float(raw))
-
-
 def parse_int(text, type_name="bigint"):
     if text is None:
         return None

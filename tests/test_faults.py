@@ -78,3 +78,21 @@ def test_latest_keeps_what_arrives_during_a_stop(spark):
     add(3, 4)
     run()
     assert sorted(r.offset for r in spark.read.schema(TOPIC_RECORD).parquet(f"{work}/out").collect()) == [3, 4]
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up messages with numbers that a double would change.
+    texts = ['{"a":12345678.0}', '{"a":1752800400000.0}', '{"a": 1e3 , "b":-1.50}', '{"a":12345678.90}',
+             r'{"b":"x: 1.50, \"2.5\"","a":7}', '{"a":{"c":[1.50,2]},"b":-3}', '{"a":01.5}', '{"a":1.5 2}', '{1.5:1}']
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "ab"])
+    rows = with_json_fields(spark.createDataFrame([(t,) for t in texts], "t string"), F.col("t"), schema).collect()
+    assert [(r.a, r.b) for r in rows] == [
+        ("12345678.0", None), ("1752800400000.0", None), ("1e3", "-1.50"), ("12345678.90", None),
+        ("7", 'x: 1.50, "2.5"'), ('{"c":[1.50,2]}', "-3"), (None, None), (None, None), (None, None)]
+    assert [r._corrupt_record is not None for r in rows] == [False] * 6 + [True] * 3
+
+
+def test_long_strings_in_messages(spark):
+    text = '{"a":"' + 'x\\"1.5' * 200_000 + '","b":2.50}'
+    schema = T.StructType([T.StructField("b", T.StringType())])
+    assert with_json_fields(spark.createDataFrame([(text,)], "t string"), F.col("t"), schema).first().b == "2.50"
