@@ -39,3 +39,13 @@ def test_uncommitted_load_is_ignored(spark):
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.root}/{LOAD_COLUMN}=Lbroken")
     assert table.read().count() == 1
     assert table.mark_micros() == _micros(dt.datetime(2025, 1, 1, tzinfo=UTC))
+
+
+def test_loads_are_written_beside_the_base(spark):
+    t1, t2 = (dt.datetime(2025, 1, d, tzinfo=UTC) for d in (1, 2))
+    table = ParquetFactTable(spark, new_work_dir(spark, "fact-store") + "/fact", base=_rows(spark, t1, None))
+    assert table.exists() and table.mark_micros() == _micros(t1) and table.read().count() == 2
+    load_id = table.append(_rows(spark, t2))
+    assert table.committed_loads() == [load_id]
+    assert table.mark_micros() == _micros(t2) and table.mark_micros(exclude=load_id) == _micros(t1)
+    assert sorted(str(r[LOAD_COLUMN]) for r in table.read(with_load_id=True).collect()) == [load_id, "None", "None"]

@@ -63,10 +63,9 @@ def incremental_fact_load(spark: SparkSession, lake_rows: DataFrame, target: Par
 
 
 def seeded_fact_table(spark: SparkSession, tables_dir: str, purpose: str) -> ParquetFactTable:
-    """A writable fact table in the work folder holding the given fact rows."""
-    target = ParquetFactTable(spark, new_work_dir(spark, purpose) + "/fact_orders")
-    target.append(read_table(spark, tables_dir, "fact_orders"), load_id="L0seed")
-    return target
+    """The given fact table, with new loads written to the work folder."""
+    return ParquetFactTable(spark, new_work_dir(spark, purpose) + "/fact_orders",
+                            base=read_table(spark, tables_dir, "fact_orders"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -158,7 +158,7 @@ def stream_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = parquet_stream(spark, table_path(tables_dir, "lake_orders"), LAKE_SCHEMA)
     _run(start_fact_load_stream(rows, target, dimensions_loader(spark, tables_dir),
                                 f"{target.root}-checkpoint"))
-    return target.read(with_load_id=True).where(F.col(LOAD_COLUMN) != "L0seed").select(*wh.FACT_COLUMNS)
+    return target.read(with_load_id=True).where(F.col(LOAD_COLUMN).isNotNull()).select(*wh.FACT_COLUMNS)
 
 
 

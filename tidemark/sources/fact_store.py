@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,16 @@ def new_load_id() -> str:
 
 
 class ParquetFactTable:
-    """A fact table stored as Parquet under ``root``, partitioned by load."""
+    """A fact table stored as Parquet under ``root``, partitioned by load.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Rows of an existing table given as ``base`` belong to the table without
+    being copied: they are read where they are, and loads write beside them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = None if base is None else base.select(*FACT_COLUMNS)
 
     def committed_loads(self) -> list[str]:
         """Ids of the loads whose write committed in full."""
@@ -55,19 +61,24 @@ class ParquetFactTable:
         return self.spark.read.schema(_WITH_LOAD).option("basePath", self.root).parquet(*paths)
 
     def exists(self) -> bool:
-        """True when the table holds at least one committed load."""
-        return bool(self.committed_loads())
+        """True when the table has a base or at least one committed load."""
+        return self.base is not None or bool(self.committed_loads())
+
+    @cached_property
+    def _base_mark(self) -> int | None:
+        return None if self.base is None else self.base.agg(F.max(F.unix_micros("created_at"))).first()[0]
 
     def read(self, with_load_id: bool = False) -> DataFrame:
         """All committed fact rows; an absent table reads as empty.
 
         A load that failed part-way left no commit marker and is not read,
-        so a retry loads its rows again.
+        so a retry loads its rows again.  Rows of the base have no load id.
         """
-        df = self._read_all()
-        if df is None:
-            empty = self.spark.createDataFrame([], FACT_SCHEMA)
-            return empty.withColumn(LOAD_COLUMN, F.lit(None).cast("string")) if with_load_id else empty
+        loaded = self._read_all()
+        base = self.base if self.base is not None else self.spark.createDataFrame([], FACT_SCHEMA)
+        df = base.withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+        if loaded is not None:
+            df = loaded if self.base is None else df.unionByName(loaded)
         return df if with_load_id else df.select(*FACT_COLUMNS)
 
     def read_load(self, load_id: str) -> DataFrame:
@@ -101,9 +112,9 @@ class ParquetFactTable:
         """
         loads = [i for i in self.committed_loads() if i != exclude]
         if not loads:
-            return None
+            return self._base_mark
         summaries = set(committed_partitions(self.spark, f"{self.root}/{SUMMARY_FOLDER}", LOAD_COLUMN))
-        best = []
+        best = [self._base_mark]
         known = [i for i in loads if i in summaries]
         if known:
             paths = [f"{self.root}/{SUMMARY_FOLDER}/{LOAD_COLUMN}={i}" for i in known]
