@@ -123,7 +123,7 @@ def test_current_state_ignores_batch_boundaries_and_order(spark, odd, duck_odd):
     for part in (1, 2, 3):
         ranked.where(F.col("_r") == part).drop("_r").coalesce(1).write.mode("append").parquet(f"{work}/in")
     rows = parquet_stream(spark, f"{work}/in", LAKE_SCHEMA, max_files_per_trigger=1)
-    q = stateful.start_current_state(rows, f"{work}/state", f"{work}/cp", s.LAKE_CURRENT, buckets=4)
+    q = stateful.start_current_state(rows, f"{work}/state", f"{work}/cp", s.LAKE_CURRENT, merge_every=2)
     q.awaitTermination()
     assert len(q.recentProgress) >= 3
     got = stateful.read_current_state(spark, f"{work}/state", s.LAKE_CURRENT)

@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.json import with_json_fields
 from tidemark.functions.text import decode_utf8
 from tidemark.operators.warehouse import LAKE_ORDER, latest_by
-from tidemark.session import checkpointed, glob_paths
+from tidemark.schemas import LAKE_SCHEMA
+from tidemark.session import committed_partitions
 
 BATCH_COLUMN = "batch_id"
 
@@ -111,46 +112,51 @@ def merge_first_deliveries(batches: DataFrame) -> DataFrame:
     return batches.groupBy("key", "value").agg(F.min("first_timestamp").alias("first_timestamp"))
 
 
-STATE_BUCKET = "bucket"
-
-
 def start_current_state(lake_rows: DataFrame, state_path: str, checkpoint: str,
-                        columns: Sequence[str], buckets: int = 64,
+                        columns: Sequence[str], merge_every: int = 100,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Merge each micro-batch of lake rows into a keyed current-state table.
-
-    The table is split into ``buckets`` partitions by a hash of order_id.
-    Each micro-batch reads only the buckets its rows fall into, keeps per
-    order the row that sorts last by updated_at, __ts_ms, kafka_partition
-    and kafka_offset (deletes kept as markers, so an older change never
-    overwrites a newer delete) and overwrites just those buckets.  The
-    merge is idempotent, so a batch replayed after a failure changes
-    nothing.
+    """Keep a keyed current-state table of streamed lake rows.
+
+    Each micro-batch writes its newest row per order to a folder of its own,
+    and readers take the newest over all folders (see
+    :func:`read_current_state`), so a batch costs what its own rows cost and
+    a replayed batch only rewrites its folder.  Deletes stay as markers, so
+    an older change never overwrites a newer delete.  Every ``merge_every``
+    batches the whole table is written once as a merged version; folders of
+    earlier batches and versions are then no longer read and may be deleted.
     """
     spark = lake_rows.sparkSession
     keep = list(columns) + ["__op", "__ts_ms", "__deleted", "kafka_partition", "kafka_offset"]
-    bucket_of = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_by(rows, ["order_id"], LAKE_ORDER, keep)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("order_id").isNotNull()).select(*keep).withColumn(STATE_BUCKET, bucket_of)
-        if glob_paths(spark, f"{state_path}/{STATE_BUCKET}=*"):
-            # At most ``buckets`` rows.
-            touched = F.broadcast(rows.select(STATE_BUCKET).distinct())
-            previous = (spark.read.option("basePath", state_path).parquet(state_path)
-                        .join(touched, STATE_BUCKET, "left_semi").select(*keep, STATE_BUCKET))
-            rows = rows.unionByName(previous)
-        merged = latest_by(rows, [STATE_BUCKET, "order_id"], LAKE_ORDER, keep)
-        # The buckets are read and rewritten by the same job, so fix the result first.
-        checkpointed(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(STATE_BUCKET).parquet(state_path)
+        newest(batch.where(F.col("order_id").isNotNull())).write.mode("overwrite").parquet(
+            f"{state_path}/batches/{BATCH_COLUMN}={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            newest(_state_rows(spark, state_path, merged_before=batch_id)).write.mode("overwrite").parquet(
+                f"{state_path}/merged/{BATCH_COLUMN}={batch_id}")
 
     return (lake_rows.writeStream.foreachBatch(merge_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def _state_rows(spark: SparkSession, state_path: str, merged_before: int | None = None) -> DataFrame:
+    """Rows of the newest merged version and of all batches after it."""
+    merged = [int(i) for i in committed_partitions(spark, f"{state_path}/merged", BATCH_COLUMN)]
+    last = max([i for i in merged if merged_before is None or i < merged_before], default=-1)
+    batches = [int(i) for i in committed_partitions(spark, f"{state_path}/batches", BATCH_COLUMN)]
+    paths = [f"{state_path}/batches/{BATCH_COLUMN}={i}" for i in batches if i > last]
+    if last >= 0:
+        paths.append(f"{state_path}/merged/{BATCH_COLUMN}={last}")
+    return spark.read.schema(LAKE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], LAKE_SCHEMA)
+
+
 def read_current_state(spark: SparkSession, state_path: str, columns: Sequence[str]) -> DataFrame:
-    """Live rows of the current-state table."""
-    current = spark.read.option("basePath", state_path).parquet(state_path)
+    """Live rows of the current-state table; no batches yet give no rows."""
+    current = latest_by(_state_rows(spark, state_path), ["order_id"], LAKE_ORDER,
+                        [*columns, "__op", "__deleted"])
     deleted = (F.col("__deleted") == "true") | (F.col("__op") == "d")
     return current.where(~F.coalesce(deleted, F.lit(False))).select(*columns)
