@@ -229,3 +229,32 @@ def test_update_whose_total_overflows_is_rejected(spark):
     row = final.collect()[0]
     assert (row.quantity, row.price, row.total_amount, row.status) == (101, Decimal("1.00"), Decimal("101.00"), "shipped")
     assert row.updated_at == dt.datetime(2026, 1, 5)
+
+
+def test_many_overflowing_updates_equal_one_at_a_time(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tidemark.operators.rules import overflowing_updates
+    from tidemark.schemas import SOURCE_ROW
+    t0 = dt.datetime(2026, 1, 1)
+    largest = Decimal("9999999999.99")
+    # Made-up orders and updates; many of the updates overflow the total.
+    table = spark.createDataFrame([(i, 1, 1, 100, Decimal("99999999.99"), Decimal("9999999999.00"), "pending", None, t0, t0)
+                                   for i in (1, 2)], SOURCE_ROW)
+    requests = []
+    for i in range(240):
+        named = [["quantity"], ["price"], ["quantity", "price"], ["status"]][i * 7 % 4]
+        requests.append((i, 1 + i // 4 % 2, named, (i * 37) % 200 if "quantity" in named else None,
+                         Decimal((i * 7919) % 100) * 1_000_000 if "price" in named else None, t0 + dt.timedelta(hours=i)))
+    updates = spark.createDataFrame(requests, "update_id bigint, order_id bigint, given array<string>, quantity int, "
+                                              "price decimal(14,2), received_at timestamp")
+    want, state = set(), {1: (100, Decimal("99999999.99")), 2: (100, Decimal("99999999.99"))}
+    for update_id, order_id, named, quantity, price, _ in requests:
+        after = (quantity if "quantity" in named else state[order_id][0], price if "price" in named else state[order_id][1])
+        if after[0] * after[1] > largest:
+            want.add((update_id, order_id))
+        else:
+            state[order_id] = after
+    assert len(want) > 10
+    assert {tuple(r) for r in overflowing_updates(table, updates).collect()} == want

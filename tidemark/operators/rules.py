@@ -11,8 +11,9 @@ that move ``updated_at`` only when a value really changed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from tidemark.session import checkpointed
 
 PRICE_LIMIT = 99_999_999.99        # largest DECIMAL(10,2)
 TOTAL_LIMIT = 9_999_999_999.99     # largest DECIMAL(12,2)
+TOTAL_LIMIT_CENTS = 999_999_999_999
 
 
 def given(name: str) -> Column:
@@ -247,6 +249,43 @@ def update_reasons() -> Column:
     return F.filter(arr, lambda r: r.isNotNull())
 
 
+def overflowing_updates(table: DataFrame, updates: DataFrame, key: str = "order_id") -> DataFrame:
+    """Updates (``update_id`` and key) whose total would not fit when applied in receive order.
+
+    A rejected update leaves quantity and price as they were, so each
+    decision depends on the one before.  Updates are sorted within
+    partitions by key and time and read as a stream that carries only the
+    current quantity and price, so memory stays bounded for any key.
+    """
+    cents = (F.col("price").try_cast("decimal(10,2)") * 100).cast("bigint")
+    base = table.select(key, F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("bigint").alias("update_id"),
+                        F.lit(True).alias("sets_quantity"), F.col("quantity").cast("bigint").alias("quantity"),
+                        F.lit(True).alias("sets_price"), cents.alias("cents"))
+    requests = updates.select(key, F.col("received_at").alias("at"), "update_id",
+                              given("quantity").alias("sets_quantity"), F.col("quantity").cast("bigint").alias("quantity"),
+                              given("price").alias("sets_price"), cents.alias("cents"))
+    # NULL times sort first, so each order's stored row comes before its updates.
+    ordered = (base.unionByName(requests).repartition(key)
+               .sortWithinPartitions(key, F.col("update_id").isNotNull(), "at", "update_id"))
+
+    def reject(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quantity = price = None
+        for batch in batches:
+            rejected = []
+            for order, update, sets_quantity, new_quantity, sets_price, new_price in zip(
+                    *[batch.column(c).to_pylist() for c in
+                      (key, "update_id", "sets_quantity", "quantity", "sets_price", "cents")]):
+                after = (new_quantity if sets_quantity else quantity, new_price if sets_price else price)
+                if update is not None and None not in after and abs(after[0] * after[1]) > TOTAL_LIMIT_CENTS:
+                    rejected.append((update, order))
+                else:
+                    quantity, price = after
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rejected], pa.int64()) for i in (0, 1)],
+                                             ["update_id", key])
+
+    return ordered.mapInArrow(reject, f"update_id bigint, {key} bigint")
+
+
 def apply_writes(table: DataFrame, inserts: DataFrame, updates: DataFrame,
                  key: str = "order_id") -> tuple[DataFrame, DataFrame]:
     """Apply insert then update requests under the table rules.
@@ -289,23 +328,17 @@ def apply_writes(table: DataFrame, inserts: DataFrame, updates: DataFrame,
 
     checked_updates = updates.withColumn("reasons", update_reasons())
     local_ok = checked_updates.where(F.size("reasons") == 0).drop("reasons")
-    # An update whose total would no longer fit is rejected against the state
-    # the accepted updates left.  The earliest overflowing update of a key is
-    # certainly rejected; later flags may only echo it, so drop the earliest
-    # ones and replay until no update overflows.
-    order = F.struct("received_at", "update_id")
-    accepted = local_ok
+    # An update whose total would no longer fit is rejected, which changes what
+    # later ones meet.  So orders with any such update are gone through in order.
+    replayed = replay_updates(after_inserts, local_ok, key)
+    suspects = checkpointed(replayed.where(
+        F.col("_new_quantity").isNotNull() & F.col("_new_price").isNotNull() & F.col("_new_total").isNull())
+        .select(key).distinct())
     overflowed = None
-    while True:
-        replayed = replay_updates(after_inserts, accepted, key)
-        overflow = replayed.where(F.col("_new_quantity").isNotNull() & F.col("_new_price").isNotNull()
-                                  & F.col("_new_total").isNull())
-        if overflow.isEmpty():
-            break
-        first = checkpointed(overflow.groupBy(key).agg(F.min_by("update_id", order).alias("update_id"))
-                             .select("update_id", key))
-        overflowed = first if overflowed is None else checkpointed(overflowed.unionByName(first))
-        accepted = local_ok.join(overflowed.select("update_id"), "update_id", "left_anti")
+    if not suspects.isEmpty():
+        overflowed = checkpointed(overflowing_updates(
+            after_inserts.join(suspects, key, "left_semi"), local_ok.join(suspects, key, "left_semi"), key))
+        replayed = replay_updates(after_inserts, local_ok.join(overflowed, "update_id", "left_anti"), key)
     final = apply_replayed(after_inserts, replayed, key)
     rejected_updates = checked_updates.where(F.size("reasons") > 0).select("update_id", key, "reasons")
     if overflowed is not None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import rules
 from tidemark.plans.capture import SECOND_SNAPSHOT_MS, snapshot_at
-from tidemark.plans.load import lake
+from tidemark.plans.load import dimensions_loader, incremental_fact_load, lake, seeded_fact_table
 from tidemark.schemas import SOURCE_COLUMNS, STATUS_VALUES
 from tidemark.session import new_work_dir, read_table
 from tidemark.sources.lake import read_version, write_version
@@ -109,11 +109,13 @@ def touch_on_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_lake_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lake rows checked against the table rules; invalid ones set aside."""
+    """Lake rows checked against the table rules; only valid ones go on to the fact load."""
     checked = rules.check_lake_rows(lake(spark, tables_dir))
     path = write_version(checked, new_work_dir(spark, "lake-checked"), partition_by=["valid"])
     # Invalid rows land in valid=false (the quarantine), valid ones in valid=true.
     back = spark.read.schema(checked.schema).parquet(path)
+    incremental_fact_load(spark, back.where("valid"), seeded_fact_table(spark, tables_dir, "valid-rows"),
+                          dimensions_loader(spark, tables_dir))
     return back.select("order_id", "kafka_partition", "kafka_offset",
                        F.col("valid").cast("boolean").alias("valid"), "reasons")
 
@@ -136,13 +138,15 @@ SELECT order_id, kafka_partition, kafka_offset, len(reasons) = 0 AS valid, reaso
 def apply_order_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2026-01-01 table after all insert and update requests, plus rejections.
 
-    The resulting table is written as a new version; the output lists its
+    The resulting table is written as a new version and the rejected
+    requests, with their reasons, beside it; the output lists the table's
     rows (kind 'row') and every rejected request (kind 'rejected').
     """
     table = snapshot_at(spark, tables_dir, SECOND_SNAPSHOT_MS).select(*SOURCE_COLUMNS)
     final, rejected = rules.apply_writes(table, read_table(spark, tables_dir, "order_inserts"),
                                          read_table(spark, tables_dir, "order_updates"))
     path = write_version(final, new_work_dir(spark, "orders-after-writes"))
+    rejected = read_version(spark, write_version(rejected, new_work_dir(spark, "rejected-writes")), rejected.schema)
     rows = read_version(spark, path).select(
         F.lit("row").alias("kind"), F.lit(None).cast("bigint").alias("request_id"), *SOURCE_COLUMNS)
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in final.schema.fields
