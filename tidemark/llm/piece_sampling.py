@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tidemark.llm.arrays import BYTE_VALUES, RollingHash, flat_texts, mixed, slices
 from tidemark.session import read_table
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 #: Log-probability of a single byte, for characters that no piece covers.
 BYTE_SCORE = -20.0
 SHARES = 1 << 30
