@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.schemas import LAKE_SCHEMA
+from tidemark.session import glob_paths
 
 
 def lake_scan(spark: SparkSession, path: str, schema: T.StructType = LAKE_SCHEMA) -> DataFrame:
@@ -37,9 +38,9 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
                   max_records_per_file: int | None = None) -> str:
     """Write ``df`` as a complete new version under ``root``; return its path.
 
-    The previous versions stay readable; the new one becomes visible to
-    :func:`read_version` readers only after Spark commits the whole job
-    (the ``_SUCCESS`` marker).
+    The previous versions stay readable; :func:`latest_version` names the
+    new one only after Spark has committed the whole job (the ``_SUCCESS``
+    marker).
     """
     path = f"{root.rstrip('/')}/{version_name()}"
     writer = df.write.mode("errorifexists")
@@ -57,3 +58,12 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest committed version under ``root``; None if there is none.
+
+    A version that is still being written, or whose write failed, is passed over.
+    """
+    markers = glob_paths(spark, f"{root.rstrip('/')}/v*/_SUCCESS")
+    return max((marker.rsplit("/", 1)[0] for marker in markers), default=None)
