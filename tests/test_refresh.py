@@ -1,4 +1,4 @@
-"""Repeated ingest and load into lasting folders, and the newest committed version."""
+"""Publishing, repeated ingest and load into lasting folders, and the newest committed version."""
 
 import json
 
@@ -6,7 +6,7 @@ from tidemark.refresh import refresh
 from tidemark.schemas import FACT_SCHEMA, TOPIC_RECORD
 from tidemark.sources.fact_store import ParquetFactTable
 from tidemark.sources.lake import lake_scan, latest_version, write_version
-from tidemark.sources.topics import ParquetTopics
+from tidemark.sources.topics import ParquetTopics, publish
 
 TOPIC = "shop.orders"
 DAY_MS = 86_400_000
@@ -48,3 +48,15 @@ def test_latest_version_passes_over_unfinished_writes(spark, tmp_path):
     newest = write_version(empty, root)
     empty.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/v9-unfinished")
     assert latest_version(spark, root).removeprefix("file:") == newest
+
+
+def test_offsets_follow_time_and_earlier_messages(spark, tmp_path):
+    path = str(tmp_path / "topic")
+    later = [(TOPIC, f"k{i % 7}", f"v{i}", i % 50) for i in range(400)]
+    for messages in ([(TOPIC, "k", f"s{i}", 99) for i in range(100)], later):
+        publish(spark.createDataFrame(messages, "topic string, key string, value string, ts long").repartition(5), "ts", path)
+    rows = sorted((r.offset, bytes(r.value).decode(), r.timestamp) for r in spark.read.parquet(path).collect())
+    assert len({offset for offset, _, _ in rows}) == 500
+    assert all(value[0] == "s" for _, value, _ in rows[:100])
+    times = [time for _, _, time in rows[100:]]
+    assert times == sorted(times)

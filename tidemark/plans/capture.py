@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import changes as ch
-from tidemark.schemas import SOURCE_COLUMNS
-from tidemark.session import read_table
+from tidemark.schemas import SOURCE_COLUMNS, TOPIC_RECORD
+from tidemark.session import new_work_dir, read_table
+from tidemark.sources.topics import publish
 
 # The two snapshot copies of the orders table, as epoch milliseconds.
 FIRST_SNAPSHOT_MS = 1_751_328_000_000   # 2025-07-01 00:00:00 UTC
@@ -136,6 +137,13 @@ def capture_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def initial_snapshot_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 2025-07-01 snapshot as snapshot-read messages of the orders topic."""
+    """The 2025-07-01 snapshot published to a new orders topic as snapshot-read messages.
+
+    Changes published to the same topic later get offsets after all of these.
+    """
     snap = snapshot_at(spark, tables_dir, FIRST_SNAPSHOT_MS)
-    return ch.snapshot_messages(snap, ORDERS_TOPIC, FIRST_SNAPSHOT_MS)
+    messages = ch.snapshot_messages(snap, ORDERS_TOPIC, FIRST_SNAPSHOT_MS)
+    path = new_work_dir(spark, "snapshot-topic")
+    publish(messages.withColumn("_ts_ms", F.lit(FIRST_SNAPSHOT_MS)), "_ts_ms", path)
+    return spark.read.schema(TOPIC_RECORD).parquet(path).select(
+        "topic", F.col("key").cast("string"), F.col("value").cast("string"))

@@ -15,11 +15,11 @@ from tidemark.plans.capture import CAPTURED_DB_PATTERNS, CAPTURED_TABLE_PATTERNS
 from tidemark.plans.load import (
     LoadResult, dimensions_loader, incremental_fact_load, lake, seeded_fact_table,
 )
-from tidemark.schemas import LAKE_ROW, LAKE_SCHEMA, TOPIC_RECORD
+from tidemark.schemas import LAKE_ROW, LAKE_SCHEMA
 from tidemark.session import new_work_dir, read_table, table_path
 from tidemark.sources.fact_store import ParquetFactTable
 from tidemark.sources.lake import read_version, write_version
-from tidemark.sources.topics import ParquetTopics, change_stream_source
+from tidemark.sources.topics import ParquetTopics, change_stream_source, publish
 from tidemark.streaming import ingest
 
 # Target size of compacted lake files.
@@ -109,30 +109,13 @@ def recover_and_retry(spark: SparkSession, lake_rows: DataFrame, target: Parquet
     return incremental_fact_load(spark, lake_rows, target, dimensions_loader(spark, tables_dir))
 
 
-def publish(messages: DataFrame, topics_path: str, partitions: int = 4) -> None:
-    """Append keyed messages to a Parquet topic folder with broker columns.
-
-    Messages are spread over ``partitions`` by key hash and numbered in
-    capture order; the numbers serve as offsets.
-    """
-    from tidemark.operators.rules import assign_sequence_keys
-
-    numbered = assign_sequence_keys(messages, ["_ts_ms", "key", "value"], 0, id_column="offset")
-    records = numbered.select(
-        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-        "topic", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-        "offset", F.timestamp_millis("_ts_ms").alias("timestamp"),
-        F.lit(0).alias("timestampType"))
-    records.select(*[f.name for f in TOPIC_RECORD.fields]).write.mode("append").parquet(topics_path)
-
-
 def cdc_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes carried end to end: published, landed, then loaded past the mark."""
     work = new_work_dir(spark, "cdc-to-warehouse")
     envelopes = read_table(spark, tables_dir, "change_envelopes")
     messages = ch.capture_to_topic(envelopes.withColumn("_ts_ms", F.col("ts_ms")), TOPIC_PREFIX,
                                    CAPTURED_DB_PATTERNS, CAPTURED_TABLE_PATTERNS, keep=["_ts_ms"])
-    publish(messages, f"{work}/topics")
+    publish(messages, "_ts_ms", f"{work}/topics")
     stream = change_stream_source(spark, ParquetTopics(f"{work}/topics"), "retail.storefront.orders")
     query = ingest.start_lake_ingest(stream, f"{work}/lake", f"{work}/lake-checkpoint", LAKE_ROW, True)
     query.awaitTermination()

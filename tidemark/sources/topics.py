@@ -60,6 +60,27 @@ def end_offsets(spark: SparkSession, source: ParquetTopics, topic: str) -> DataF
             .agg(F.max("offset").alias("_end")))
 
 
+def publish(messages: DataFrame, ts_ms: str, path: str, partitions: int = 4) -> None:
+    """Append messages (topic, key, value) to a Parquet topic folder, after all that it holds.
+
+    Messages are spread over ``partitions`` by their key.  Offsets follow the
+    capture time in column ``ts_ms`` and have gaps: they come from each
+    message's task and place in it, so many messages of one time or one key
+    still spread over tasks.
+    """
+    spark = messages.sparkSession
+    start = 0
+    if glob_paths(spark, f"{path}/*.parquet"):
+        start = (spark.read.schema(TOPIC_RECORD).parquet(path).agg(F.max("offset")).first()[0] or 0) + 1
+    ordered = messages.repartitionByRange(ts_ms, "key").sortWithinPartitions(ts_ms)
+    ordered.select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic",
+        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + F.lit(start)).alias("offset"),
+        F.timestamp_millis(ts_ms).alias("timestamp"), F.lit(0).alias("timestampType"),
+    ).select(*[f.name for f in TOPIC_RECORD.fields]).write.mode("append").parquet(path)
+
+
 def change_stream_source(spark: SparkSession, source: KafkaTopics | ParquetTopics, topic: str,
                          starting_offsets: str = "earliest",
                          max_files_per_trigger: int | None = None,
