@@ -25,6 +25,7 @@ def spark():
     session = (SparkSession.builder.master("local[*]")
                .appName("tidemark-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                # A zone far from UTC proves results never depend on it.
