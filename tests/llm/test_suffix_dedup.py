@@ -1,12 +1,13 @@
 """Shared strings against a search over all windows."""
 
 import random
+import uuid
 
 import numpy as np
 import pytest
 
 from tests.llm.test_relative_parse import made_up_texts
-from tidemark.llm import blocks
+from tidemark.llm import blocks, suffix_dedup
 from tidemark.llm.suffix_dedup import cut_shared_strings
 from tidemark.llm.suffix_sort import Suffixes
 
@@ -46,6 +47,31 @@ def test_removed_bytes_match_all_windows(spark, monkeypatch, block_bytes):
     assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for r in found} == brute(rows, 50)
 
 
+def test_common_line_among_different_neighbours_is_shared_out(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(blocks.in_blocks, "__defaults__", (1500,))
+    copied_windows = suffix_dedup._copied_windows
+
+    def counted(table, size):
+        n_passages = sum(len(x.as_py()) for x in table.column("lengths"))
+        (tmp_path / uuid.uuid4().hex).write_text(str(n_passages))
+        return copied_windows(table, size)
+
+    monkeypatch.setattr(suffix_dedup, "_copied_windows", counted)
+    dice = random.Random(3)
+    line = "this line of a footer stands in every text"
+    rows = [(i, "".join(dice.choices("abcdefgh", k=90)) + line + "".join(dice.choices("abcdefgh", k=90))) for i in range(800)]
+    rows += [(800 + i, "x" + rows[i][1][60:180]) for i in range(0, 800, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    largest = {}
+    for crowd in (100, 10000):
+        found = cut_shared_strings(docs, 50, crowd).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for r in found} == brute(rows, 50)
+        largest[crowd] = max(int(p.read_text()) for p in tmp_path.iterdir())
+        for p in tmp_path.iterdir():
+            p.unlink()
+    assert 2 * largest[100] < largest[10000]
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert cut_shared_strings(spark.createDataFrame([], schema)).count() == 0

@@ -109,26 +109,38 @@ def unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([np.zeros(0, kind), *rows]), np.cumsum([0, *map(len, rows)])
 
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """Which of the hashes that blocks sent also came from another block."""
+def _repeated(table: pa.Table, crowd: int | None) -> pa.Table:
+    """Which of the hashes that blocks sent also came from another block, and which have over ``crowd`` runs."""
     hashes, begins = unpacked(table.column("hashes"), np.uint64)
     _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     again = counts[which] > 1
     bits = [np.packbits(again[a:b]).tobytes() for a, b in zip(begins, begins[1:])]
-    return pa.table({"block": table.column("block"), "index": table.column("index"), "bits": pa.array(bits, pa.binary())})
+    answers = {"block": table.column("block"), "index": table.column("index"), "bits": pa.array(bits, pa.binary())}
+    if crowd is not None:
+        told = np.bincount(which, unpacked(table.column("counts"), np.uint32)[0])[which] > crowd
+        answers["crowded"] = packed(hashes[told], np.r_[0, np.cumsum(told)][begins])
+    return pa.table(answers)
 
 
-def repeated_anchors(documents: DataFrame, n_blocks: int, runs_of: Callable[[Texts], Runs]) -> DataFrame:
-    """Answers (block, index, bits) that :func:`is_repeated` reads: which anchors of a block occur elsewhere."""
+def repeated_anchors(documents: DataFrame, n_blocks: int, runs_of: Callable[[Texts], Runs], crowd: int | None = None) -> DataFrame:
+    """Answers (block, index, bits) that :func:`is_repeated` reads: which anchors of a block occur elsewhere.
+
+    With ``crowd``, a further column (crowded) holds the hashes of those
+    anchors that have more runs than that in all blocks together.
+    """
 
     def ask(table: pa.Table) -> pa.Table:
-        hashes = np.unique(runs_of(sorted_texts(table)).hashes)
+        hashes, counts = np.unique(runs_of(sorted_texts(table)).hashes, return_counts=True)
         order, index, begins = dealt(hashes, n_blocks)
-        return pa.table({"index": pa.array(index), "block": pa.array(np.full(len(index), table.column("block")[0].as_py(), np.int32)),
-                         "hashes": packed(hashes[order], begins)})
-
-    asked = documents.groupBy("block").applyInArrow(ask, "index int, block int, hashes binary")
-    return asked.groupBy("index").applyInArrow(_repeated, "block int, index int, bits binary")
+        asked = {"index": pa.array(index), "block": pa.array(np.full(len(index), table.column("block")[0].as_py(), np.int32)),
+                 "hashes": packed(hashes[order], begins)}
+        if crowd is not None:
+            asked["counts"] = packed(counts[order].astype(np.uint32), begins)
+        return pa.table(asked)
+
+    counts, crowded = ("", "") if crowd is None else (", counts binary", ", crowded binary")
+    asked = documents.groupBy("block").applyInArrow(ask, "index int, block int, hashes binary" + counts)
+    return asked.groupBy("index").applyInArrow(lambda table: _repeated(table, crowd), "block int, index int, bits binary" + crowded)
 
 
 def is_repeated(runs: Runs, answers: pa.Table, n_blocks: int) -> np.ndarray:

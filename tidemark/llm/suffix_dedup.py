@@ -17,6 +17,8 @@ GRAM = 20
 #: A run's windows are flagged in one 64-bit value.
 MOST_WINDOWS = 64
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: An anchor with more distinct passages than this (over half a megabyte) is asked about window by window.
+CROWD = 1 << 13
 
 
 def _runs(texts: Texts, size: int) -> tuple[RollingHash, Runs]:
@@ -24,6 +26,28 @@ def _runs(texts: Texts, size: int) -> tuple[RollingHash, Runs]:
     return values, anchored_runs(values, texts.offsets, _gram(size), size)
 
 
+def _distinct_runs(texts: Texts, size: int) -> Runs:
+    values, runs = _runs(texts, size)
+    _, first = np.unique(values.of(runs.starts, runs.ends + size - 1), return_index=True)
+    return Runs(*(x[first] for x in runs))
+
+
+def _spread(values: RollingHash, runs: Runs, crowded: np.ndarray, size: int) -> Runs:
+    """``runs``, but each window around a crowded anchor is a run of its own, dealt out by its own hash.
+
+    A line that many documents hold among different neighbours has one
+    anchor and ever more passages.  Equal windows have equal anchors, so
+    all blocks take them apart alike and they still meet.
+    """
+    if not len(crowded):
+        return runs
+    apart = np.isin(runs.hashes, crowded)
+    sizes = (runs.ends - runs.starts)[apart]
+    starts = np.arange(sizes.sum()) + np.repeat(runs.starts[apart] - (np.cumsum(sizes) - sizes), sizes)
+    windows = Runs(starts, starts + 1, np.repeat(runs.anchors[apart], sizes), values.of(starts, starts + size))
+    return Runs(*(np.r_[run[~apart], window] for run, window in zip(runs, windows)))
+
+
 def _gram(size: int) -> int:
     return max(min(GRAM, size), size - MOST_WINDOWS + 1)
 
@@ -88,11 +112,13 @@ def _copied_windows(table: pa.Table, size: int) -> pa.Table:
     flags = np.where(ids > ids[first][which], ALL, flags[which])
     told = flags > 0
     ends = np.r_[0, np.cumsum(told)][begins]
-    return pa.table({"block": table.column("block"), "hashes": packed(hashes[told], ends), "flags": packed(flags[told], ends)})
+    return pa.table({"block": table.column("block"), "hashes": packed(hashes[told], ends), "flags": packed(flags[told], ends),
+                     "crowded": table.column("crowded")})
 
 
 def _cut(texts: Texts, answers: pa.Table, size: int) -> pa.Table:
     values, runs = _runs(texts, size)
+    runs = _spread(values, runs, unpacked(answers.column("crowded"), np.uint64)[0], size)
     hashes, first, which = np.unique(values.of(runs.starts, runs.ends + size - 1), return_index=True, return_inverse=True)
     owner = texts.ids[np.searchsorted(texts.offsets, runs.starts, "right") - 1]
     flags = np.zeros(len(hashes), np.uint64)
@@ -118,26 +144,29 @@ def _cut(texts: Texts, answers: pa.Table, size: int) -> pa.Table:
                      "kept": pa.array(kept, pa.binary()), "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
 
-def cut_shared_strings(documents: DataFrame, size: int = 50) -> DataFrame:
+def cut_shared_strings(documents: DataFrame, size: int = 50, crowd: int = CROWD) -> DataFrame:
     """Remove every byte inside ``size`` bytes that a document with a smaller id holds too.
 
     Texts count as UTF-8 bytes, and a cut may fall inside a character.
     Passages around repeated anchors meet in index blocks, which sort their
-    suffixes.  Returns one row per document: doc_id, n_bytes, n_removed,
-    kept (the remaining bytes) and spans (start and end of each removed
-    run).  Rows with equal ids never remove each other's bytes; null ids
-    count as one smallest id, null texts as empty; an empty table gives no
-    rows; other columns are ignored.
+    suffixes; the windows around an anchor with over ``crowd`` distinct
+    passages are dealt out among all index blocks.  Returns one row per
+    document: doc_id, n_bytes, n_removed, kept (the remaining bytes) and
+    spans (start and end of each removed run).  Rows with equal ids never
+    remove each other's bytes; null ids count as one smallest id, null texts
+    as empty; an empty table gives no rows; other columns are ignored.
     """
     if not 2 <= size <= 190:
         raise ValueError("size must lie between 2 and 190")
     documents, n_blocks = in_blocks(documents)
-    answers = repeated_anchors(documents, n_blocks, lambda texts: _runs(texts, size)[1])
+    answers = repeated_anchors(documents, n_blocks, lambda texts: _distinct_runs(texts, size), crowd)
 
     def ask(table: pa.Table, answers: pa.Table) -> pa.Table:
         texts = sorted_texts(table)
         values, runs = _runs(texts, size)
-        runs = Runs(*(x[is_repeated(runs, answers, n_blocks)] for x in runs))
+        repeated = is_repeated(runs, answers, n_blocks)
+        crowded = unpacked(answers.column("crowded"), np.uint64)[0]
+        runs = _spread(values, Runs(*(x[repeated] for x in runs)), crowded, size)
         _, first = np.unique(values.of(runs.starts, runs.ends + size - 1), return_index=True)
         order, index, begins = dealt(runs.hashes[first], n_blocks)
         starts, ends, anchors, _ = (x[first[order]] for x in runs)
@@ -147,12 +176,13 @@ def cut_shared_strings(documents: DataFrame, size: int = 50) -> DataFrame:
         owner = texts.ids[np.searchsorted(texts.offsets, starts, "right") - 1]
         return pa.table({"index": pa.array(index), "block": pa.array(np.full(len(index), table.column("block")[0].as_py(), np.int32)),
                          "texts": packed(passages, stops[begins]), "lengths": packed(lengths.astype(np.uint8), begins),
-                         "anchors": packed((anchors - starts).astype(np.uint8), begins), "ids": packed(owner, begins)})
+                         "anchors": packed((anchors - starts).astype(np.uint8), begins), "ids": packed(owner, begins),
+                         "crowded": pa.array([b"" if i else crowded.tobytes() for i in range(len(index))], pa.binary())})
 
     blocks = documents.groupBy("block")
     asked = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        ask, "index int, block int, texts binary, lengths binary, anchors binary, ids binary")
-    copied = asked.groupBy("index").applyInArrow(lambda table: _copied_windows(table, size), "block int, hashes binary, flags binary")
+        ask, "index int, block int, texts binary, lengths binary, anchors binary, ids binary, crowded binary")
+    copied = asked.groupBy("index").applyInArrow(lambda table: _copied_windows(table, size), "block int, hashes binary, flags binary, crowded binary")
     return blocks.cogroup(copied.groupBy("block")).applyInArrow(
         lambda table, answers: _cut(sorted_texts(table), answers, size),
         "doc_id long, n_bytes long, n_removed long, kept binary, spans array<struct<start: long, end: long>>")
