@@ -4,10 +4,12 @@ import random
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.test_relative_parse import made_up_texts
 from tidemark.llm import blocks, suffix_dedup
+from tidemark.llm.arrays import RollingHash
 from tidemark.llm.suffix_dedup import cut_shared_strings
 from tidemark.llm.suffix_sort import Suffixes
 
@@ -72,6 +74,18 @@ def test_common_line_among_different_neighbours_is_shared_out(spark, monkeypatch
     assert 2 * largest[100] < largest[10000]
 
 
+def test_different_passages_with_one_hash_are_told_apart(monkeypatch):
+    texts = blocks.sorted_texts(pa.table({"doc_id": [1, 2], "text": ["a" * 49 + "b", "a" * 49 + "c"]}))
+    monkeypatch.setattr(RollingHash, "of", lambda self, starts, ends: np.zeros(len(starts), np.uint64))
+    none = pa.table({name: pa.array([], pa.binary()) for name in ("hashes", "flags", "crowded")})
+    with pytest.raises(ArithmeticError):
+        suffix_dedup._cut(texts, none, 50)
+    asked = pa.table({"block": [0, 1], "texts": [texts.data[:50].tobytes(), texts.data[50:].tobytes()], "lengths": [b"2", b"2"],
+                      "anchors": [b"\0", b"\0"], "ids": [x.tobytes() for x in texts.ids], "crowded": [b"", b""]})
+    with pytest.raises(ArithmeticError):
+        suffix_dedup._copied_windows(asked, 50)
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert cut_shared_strings(spark.createDataFrame([], schema)).count() == 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.arrays import BYTE_VALUES, RollingHash
 from tidemark.llm.blocks import (Runs, Texts, anchored_runs, dealt, id_column, in_blocks, is_repeated, packed,
                                  repeated_anchors, sorted_texts, unpacked)
-from tidemark.llm.suffix_sort import Suffixes
+from tidemark.llm.suffix_sort import Suffixes, check_equal
 from tidemark.session import read_table
 
 GRAM = 20
@@ -52,6 +52,15 @@ def _gram(size: int) -> int:
     return max(min(GRAM, size), size - MOST_WINDOWS + 1)
 
 
+def _check_copies(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> None:
+    """Raise if a passage differs from the ``first`` one with its hash."""
+    copies = np.flatnonzero(first != np.arange(len(first)))
+    sizes, first = (ends - starts)[copies], first[copies]
+    if (sizes != (ends - starts)[first]).any():
+        raise ArithmeticError("two different texts have the same hash")
+    check_equal(data, starts[copies], starts[first], sizes)
+
+
 def _owned_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray, ids: np.ndarray,
                    size: int) -> np.ndarray:
     """For distinct passages, flags of the windows that a passage with a smaller id holds too.
@@ -102,6 +111,7 @@ def _copied_windows(table: pa.Table, size: int) -> pa.Table:
     which = np.empty(len(by), np.int64)
     which[by] = np.cumsum(new) - 1
     first = by[np.flatnonzero(new)]
+    _check_copies(data, starts, ends, first[which])
     grams = values.raw(anchors[first], anchors[first] + _gram(size))
     _, gram, counts = np.unique(grams, return_inverse=True, return_counts=True)
     several = np.flatnonzero(counts[gram] > 1)
@@ -120,6 +130,7 @@ def _cut(texts: Texts, answers: pa.Table, size: int) -> pa.Table:
     values, runs = _runs(texts, size)
     runs = _spread(values, runs, unpacked(answers.column("crowded"), np.uint64)[0], size)
     hashes, first, which = np.unique(values.of(runs.starts, runs.ends + size - 1), return_index=True, return_inverse=True)
+    _check_copies(texts.data, runs.starts, runs.ends + size - 1, first[which])
     owner = texts.ids[np.searchsorted(texts.offsets, runs.starts, "right") - 1]
     flags = np.zeros(len(hashes), np.uint64)
     flags[np.searchsorted(hashes, unpacked(answers.column("hashes"), np.uint64)[0])] = unpacked(answers.column("flags"), np.uint64)[0]

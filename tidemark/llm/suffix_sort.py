@@ -7,6 +7,19 @@ import numpy as np
 from tidemark.llm.arrays import BYTE_VALUES, RollingHash
 
 
+#: Pairs of strings compared at a time.
+PAIRS = 1 << 14
+
+
+def check_equal(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> None:
+    """Compare each ``sizes`` bytes from a with those from b; raise if a hash collision has made them count as equal."""
+    for at in range(0, len(a), PAIRS):
+        size = sizes[at:at + PAIRS]
+        each = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        if (data[np.repeat(a[at:at + PAIRS], size) + each] != data[np.repeat(b[at:at + PAIRS], size) + each]).any():
+            raise ArithmeticError("two different texts have the same hash")
+
+
 class Suffixes:
     """Byte strings ``data[starts:ends]``, compared through hashes of their prefixes."""
 
@@ -56,8 +69,5 @@ class Suffixes:
         """
         a, b = order[:-1], order[1:]
         same = self.common(a, b)
-        each = np.arange(same.sum()) - np.repeat(np.cumsum(same) - same, same)
-        equal = self.data[np.repeat(self.starts[a], same) + each] == self.data[np.repeat(self.starts[b], same) + each]
-        if not equal.all():
-            raise ArithmeticError("two different texts have the same hash")
+        check_equal(self.data, self.starts[a], self.starts[b], same)
         return np.r_[0, same]
