@@ -4,7 +4,7 @@ import random
 
 from xxhash import xxh64_intdigest
 
-from tidemark.llm.simhash import near_duplicates
+from tidemark.llm.simhash import keep_one, near_duplicates
 
 
 def brute(rows, k=4, bits=4):
@@ -47,3 +47,12 @@ def test_empty_table_and_null_ids(spark):
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
     rows = near_duplicates(spark.createDataFrame([(None, "a b"), (3, "a b"), (3, "a b")], schema)).collect()
     assert len(rows) == 3 and {r.component_id for r in rows} == {3}
+
+
+def test_one_row_of_each_group_is_kept(spark):
+    rows = [(3, "a b", 1), (3, "a b", 1), (5, "A b", 2), (None, "a b", 3),
+            (None, "one two three", 4), (None, "one two three", 4), (None, "quite another text", 5), (9, None, 6), (9, "", 6)]
+    kept = keep_one(spark.createDataFrame(rows, "doc_id long, text string, row int"))
+    assert kept.columns == ["doc_id", "text", "row"]
+    assert sorted((r.row, r.doc_id) for r in kept.collect()) == [(1, 3), (4, None), (5, None), (6, 9)]
+    assert keep_one(spark.createDataFrame([], "doc_id long, text string")).count() == 0

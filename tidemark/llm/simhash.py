@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.expressions import written
 from tidemark.session import checkpointed, read_table
 
 LOWER = bytes(range(256)).lower()
@@ -138,10 +139,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
 
 
 def keep_one(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``documents`` with only the smallest doc_id of each near-duplicate group; rows with a null id stay."""
-    found = near_duplicates(documents, shingle_words, max_bits)
-    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return documents.join(extra, documents["doc_id"] == extra["copy_id"], "left_anti")
+    """One row of ``documents`` for each near-duplicate group: one with the smallest doc_id.
+
+    Of several rows with that id one stays; a row with a null id stays only
+    if no row of its group has an id.
+    """
+    # Row numbers hold only for a table that is not computed again.
+    rows = written(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, max_bits)
+    ids = rows.select("row", F.col("document.doc_id").cast("long").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
+    kept = groups.join(ids, groups["doc_id"] == ids["row"]).groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
