@@ -63,3 +63,19 @@ def with_json_fields(df: DataFrame, text: Column, schema: T.StructType,
 def json_object(*columns: Column | str) -> Column:
     """JSON object text of the given columns, writing NULL as ``null``."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def json_members(text: Column, inside: str | None = None) -> Column:
+    """Members of the JSON object in ``text``, in order, as structs (key, value).
+
+    Keys and values are texts as in :func:`with_json_fields`; a key that is
+    repeated comes repeatedly.  With ``inside`` the members are those of the
+    object that the member of that name holds.  NULL if there is no such
+    object.
+    """
+    members = T.MapType(T.StringType(), T.StringType())
+    schema = members if inside is None else T.StructType([T.StructField(inside, members)])
+    alone = F.get(F.from_json(F.concat(F.lit("["), _quoted_fractions(text), F.lit("]")), T.ArrayType(schema),
+                              {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}), F.lit(0))
+    found = F.map_entries(alone if inside is None else alone[inside])
+    return F.transform(found, lambda m: F.struct(m.key.alias("key"), _unquoted_fractions(m.value).alias("value")))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import decode as dec
+from tidemark.operators.repair import judge_again
 from tidemark.schemas import LAKE_ROW, LAKE_SCHEMA, SOURCE_COLUMNS
 from tidemark.session import new_work_dir, read_table
-from tidemark.sources.lake import write_version
+from tidemark.sources.lake import latest_version, write_version
+from tidemark.streaming.recovery import PositionedLake
 
 ORDERS_TOPIC = "retail.storefront.orders"
 
@@ -101,3 +103,29 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = dead.groupBy("reason").agg(F.count(F.lit(1)).alias("records")).select(
         F.lit("dead").alias("route"), "reason", "records")
     return good.where(F.col("records") > 0).unionByName(bad)
+
+
+def replay_dead_letters(dead: DataFrame, lake: PositionedLake, root: str) -> DataFrame:
+    """Repair dead letters, land those that can be read now, and keep the verdict on each.
+
+    The verdicts are written under ``root``, one partition per route, with
+    the letters as they were; the returned table is read from there.  Each
+    message lands once, however often its letter is replayed.
+    """
+    spark, judged = dead.sparkSession, judge_again(dead)
+    path = write_version(judged, root, partition_by=["route"])
+    verdicts = spark.read.schema(judged.schema).parquet(path)
+    lake.add_missing(verdicts.where("route = 'good'"))
+    return verdicts
+
+
+def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dead letter of the orders topic after repair: recovered as a typed row, or the reason why not."""
+    work = new_work_dir(spark, "dead-letter-replay")
+    records = topic_records(spark, tables_dir).where(F.col("value").isNotNull())
+    _, dead = route_to_sinks(records, f"{work}/ingest")
+    lake = PositionedLake(spark, f"{latest_version(spark, f'{work}/ingest')}/route=good")
+    verdicts = replay_dead_letters(dead, lake, f"{work}/replay")
+    good = F.col("route") == "good"
+    return verdicts.select("partition", "offset", good.alias("recovered"), "reason",
+                           *[F.when(good, F.col(f"row.{c}")).alias(c) for c in SOURCE_COLUMNS])
