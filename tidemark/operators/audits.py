@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json import with_json_fields
+from tidemark.functions.json import json_members, with_json_fields
 from tidemark.functions.text import decode_utf8, parse_integer
 from tidemark.functions.time import MAX_MICROS, MIN_MICROS, epoch_millis_to_timestamp, timestamp_to_utc_date
 
@@ -225,3 +225,62 @@ def late_captures(lake: DataFrame, threshold_ms: int) -> DataFrame:
         F.count(F.lit(1)).alias("lake_rows"),
         F.count(F.when(lag > threshold_ms, True)).alias("late_rows"),
         F.max(lag).alias("max_lag_ms"))
+
+
+def field_drift(records: DataFrame, read: Sequence[str]) -> DataFrame:
+    """Every top-level member name that messages carry, against the names the ingest reads.
+
+    Returns field, is_read, messages, first_seen and last_seen.  A name that
+    a message repeats counts once for it; names in ``read`` that no message
+    carries have 0 messages.  Values that are no JSON object are ignored.
+    """
+    names = F.array_distinct(F.transform(json_members(decode_utf8(F.col("value"))), lambda m: m.key))
+    seen = records.select(F.explode(names).alias("field"), F.lit(1).alias("n"), "timestamp")
+    expected = records.sparkSession.createDataFrame([(name, 0, None) for name in read], seen.schema)
+    return seen.unionByName(expected).groupBy("field").agg(
+        F.sum("n").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")).select(
+        "field", F.col("field").isin(list(read)).alias("is_read"), "messages", "first_seen", "last_seen")
+
+
+def cohort_retention(facts: DataFrame, user: str = "user_key", at: str = "created_at") -> DataFrame:
+    """Of the users whose first order fell into a month, the share that ordered again in each later month.
+
+    Each task reduces its rows to one small set of months per user before the
+    shuffle, so neither very busy users nor repeated rows matter and the fact
+    table is never joined to itself.  Months are in UTC; rows without a user
+    or a time don't count.
+    """
+    day = timestamp_to_utc_date(F.col(at))
+    months = facts.where(F.col(user).isNotNull() & F.col(at).isNotNull()).groupBy(user).agg(
+        F.collect_set((F.year(day) * 12 + F.month(day) - 1).cast("int")).alias("months"))
+    seen = months.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    active = seen.groupBy("first", (F.col("month") - F.col("first")).alias("months_after")).agg(F.count(F.lit(1)).alias("active_users"))
+    # All users of a cohort are active in its first month: one row for each pair of months is left here.
+    cohort = F.max(F.when(F.col("months_after") == 0, F.col("active_users"))).over(Window.partitionBy("first"))
+    return active.withColumn("cohort_users", cohort).select(
+        F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort_month"), "months_after",
+        "active_users", "cohort_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def daily_user_summaries(facts: DataFrame, user: str = "user_key", at: str = "created_at", lg_size: int = 14) -> DataFrame:
+    """One row per UTC day with orders: day, fact_rows and ``users``, a sketch of who ordered.
+
+    Sketches can be merged, so these rows answer questions about any range
+    of days (see :func:`active_users`).  A sketch has at most about
+    2 ** ``lg_size`` bytes; with 14 the estimate is within 1 % or so.
+    """
+    rows = facts.where(F.col(user).isNotNull() & F.col(at).isNotNull())
+    return rows.groupBy(timestamp_to_utc_date(F.col(at)).alias("day")).agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.hll_sketch_agg(user, lg_size).alias("users"))
+
+
+def active_users(summaries: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``ranges`` (start, end: dates, both included) with fact_rows and the estimated number of different users.
+
+    Each range merges the sketches of its days; ranges without orders give 0.
+    """
+    asked = ranges.select("start", "end").distinct()
+    days = asked.select("start", "end", F.explode(F.sequence("start", "end")).alias("day"))
+    merged = days.join(summaries, "day").groupBy("start", "end").agg(
+        F.sum("fact_rows").alias("fact_rows"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))
+    return ranges.join(merged, ["start", "end"], "left").fillna(0, ["fact_rows", "users"])

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import audits as au
 from tidemark.operators import warehouse as wh
 from tidemark.plans.load import lake
-from tidemark.session import read_table
+from tidemark.schemas import SOURCE_COLUMNS
+from tidemark.session import new_work_dir, read_table
+from tidemark.sources.lake import read_version, write_version
 
 ORDERS_TOPIC = "retail.storefront.orders"
 HEARTBEAT_TOPIC = "__heartbeat.retail"
 SCHEMA_TOPIC = "retail"
+FIRST_DAY, LAST_DAY = date(2025, 1, 1), date(2026, 1, 8)
+WINDOW_DAYS = (1, 7, 30, 90)
 
 
 def daily_revenue_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,3 +224,46 @@ SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day, count(*) AS lake_rows,
 FROM lake_orders WHERE updated_at IS NOT NULL AND __ts_ms IS NOT NULL
 GROUP BY 1
 """
+
+
+def message_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that order messages carry against the ten that the ingest reads."""
+    records = read_table(spark, tables_dir, "change_records").where(F.col("topic") == ORDERS_TOPIC)
+    return au.field_drift(records, SOURCE_COLUMNS)
+
+
+MESSAGE_FIELD_DRIFT_SQL = f"""
+WITH m AS (SELECT timestamp, list_distinct(json_keys(decode(value))) AS names FROM change_records
+           WHERE topic = '{ORDERS_TOPIC}' AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'),
+seen AS (SELECT unnest(names) AS field, timestamp FROM m),
+expected AS (SELECT unnest({SOURCE_COLUMNS}) AS field)
+SELECT coalesce(e.field, s.field) AS field, e.field IS NOT NULL AS is_read, count(s.field) AS messages,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM expected e FULL JOIN seen s ON e.field = s.field GROUP BY 1, 2
+"""
+
+
+def user_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By month of users' first order, the share that ordered again in each later month."""
+    return au.cohort_retention(read_table(spark, tables_dir, "fact_orders"))
+
+
+USER_COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_key, CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month
+           FROM fact_orders WHERE user_key IS NOT NULL AND created_at IS NOT NULL),
+c AS (SELECT user_key, min(month) AS cohort_month FROM m GROUP BY 1),
+n AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_after, count(*) AS active_users,
+       any_value(cohort_users) AS cohort_users, count(*) / any_value(cohort_users) AS retention
+FROM m JOIN c USING (user_key) JOIN n USING (cohort_month) GROUP BY 1, 2
+"""
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each day, how many different users ordered in the 1, 7, 30 and 90 days up to it."""
+    path = write_version(au.daily_user_summaries(read_table(spark, tables_dir, "fact_orders")), new_work_dir(spark, "daily-users"))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(FIRST_DAY), F.lit(LAST_DAY))).alias("end"))
+    ranges = days.select("end", F.explode(F.array(*map(F.lit, WINDOW_DAYS))).alias("window_days")).withColumn(
+        "start", F.date_sub("end", F.col("window_days") - 1))
+    found = au.active_users(read_version(spark, path), ranges)
+    return found.select(F.col("end").alias("day"), "window_days", "fact_rows", "users")
