@@ -31,10 +31,20 @@ def test_statistics_match_plain_counts(spark):
     rows = {r[0]: tuple(r[1:7]) for r in found.collect()}
     assert rows == {i: brute(t) for i, t in enumerate(texts)}
     kept = keep_good(docs, labels)
-    assert kept.columns == docs.columns and kept.count() == found.where("kept").count() == sum(not brute(t)[-1] for t in texts)
+    assert found.where("kept").count() == sum(not brute(t)[-1] for t in texts)
+    assert sorted(map(tuple, kept.collect())) == [(i, t, "x") for i, t in enumerate(texts) if not brute(t)[-1]]
     assert judge_quality(docs.limit(0), labels).count() == 0
 
 
+def test_a_sample_of_labels_teaches_the_same(spark):
+    rows = [(i, " ".join(f"{'X*' if i % 3 == 0 else 'w'}{j}" for j in range(30 + i % 50)), i % 3 and 1) for i in range(600)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(None, "a " * 9), (None, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows] * 2 + [(None, 0)], "doc_id long, quality int")
+    good = {i for i, _, quality in rows if quality}
+    assert {r.doc_id for r in keep_good(docs, labels, max_labels=300).collect()} == good
+    assert {r.doc_id for r in keep_good(docs, labels).collect()} == good
+
+
 def test_rules_find_a_planted_conjunction(spark):
     value = lambda f, k: (F.xxhash64("id", F.lit(k)) % 1000 / 1000.0).alias(f)
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.struct(*(value(f, k) for k, f in enumerate(FEATURES))).alias("stats"))

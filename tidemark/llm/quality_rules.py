@@ -180,12 +180,26 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
                         (~base_failed(s) & ~rejected(rules, s)).alias("kept"))
 
 
-def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that :func:`judge_quality` keeps, with their columns."""
-    labelled = documents.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
+def _label_sample(labels: DataFrame, max_rows: int) -> DataFrame:
+    """(doc_id, quality) of about ``max_rows`` documents, chosen by a hash of their id; of repeated labels the worst counts."""
+    labelled = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    step = max(1000, round(labelled.count() / max_rows * 1000))
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) < 1000)
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, max_labels: int = 50_000) -> DataFrame:
+    """The rows of ``documents`` that pass the fixed rules and a decision list, with their columns.
+
+    Every document is judged.  The list is learned from about ``max_labels``
+    labelled documents, few enough to send their labels to every task, so
+    texts are never shuffled.  Null texts count as empty, and rows with null
+    or repeated ids are judged like any other.
+    """
+    labelled = documents.select("doc_id", "text").join(F.broadcast(_label_sample(labels, max_labels)), "doc_id")
     rules = learn_rules(with_statistics(labelled))
     s = F.col("stats")
-    return with_statistics(documents).where(~base_failed(s) & ~rejected(rules, s)).select(*documents.columns)
+    judged = with_statistics(documents.select("text", F.struct("*").alias("document")))
+    return judged.where(~base_failed(s) & ~rejected(rules, s)).select("document.*")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
