@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from tidemark.llm.decontaminate import benchmark_hits, cut_passages
 from tidemark.llm.fm_index import FMIndex
@@ -39,7 +40,8 @@ def test_index_finds_every_occurrence():
         assert sorted(index.locate(np.arange(low, high))) == expected
 
 
-def test_hits_match_brute_force(spark):
+@pytest.mark.parametrize("part_windows", [7, 500_000])
+def test_hits_match_brute_force(spark, part_windows):
     dice = random.Random(2)
     draw = lambda n: " ".join(dice.choices("a B c d Émile 7 x-y q. z".split(), k=n))
     items = [(1, draw(25)), (2, draw(12)), (10, "only three words"), (3, None), (4, ""), (5, draw(30)), (5, draw(11)), (6, "!!")]
@@ -50,10 +52,19 @@ def test_hits_match_brute_force(spark):
         texts.append(f"{draw(dice.randrange(15))} {' '.join(cut)} {draw(dice.randrange(15))}")
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, items string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in benchmark_hits(docs, bench).collect()}
+    found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in benchmark_hits(docs, bench, part_windows=part_windows).collect()}
     assert found == {i: brute(t, items) for i, t in enumerate(texts)}
-    clean = {r.doc_id: r.text for r in cut_passages(docs, bench).collect()}
+    clean = {r.doc_id: r.text for r in cut_passages(docs, bench, part_windows=part_windows).collect()}
     assert all(clean[i] == texts[i] for i, (_, hit, _) in found.items() if not hit)
     assert all(len(words(clean[i])) == n - hit for i, (n, hit, _) in found.items())
     assert benchmark_hits(docs, bench.limit(0)).where("n_hit > 0").count() == 0
     assert benchmark_hits(docs.limit(0), bench).count() == 0
+
+
+def test_repeated_and_null_ids_keep_their_rows(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, passage), (1, passage), (1, "clean"), (None, passage), (None, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, passage)], "item_id long, text string")
+    for part_windows in (2, 500_000):
+        found = benchmark_hits(docs, bench, part_windows=part_windows).select("doc_id", "n_words", "n_hit", "items").collect()
+        assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(1, 12, 12, [""])] * 2 + [(1, 1, 0, []), (None, 12, 12, [""]), (None, 0, 0, [])]))
