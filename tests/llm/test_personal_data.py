@@ -34,6 +34,33 @@ def test_fixed_kinds_match_plain_patterns(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_many_numbers_in_one_text(spark):
+    text = " ".join(f"10.0.{i % 256}.{i % 200} id-{i:07d} é" for i in range(50_000)) + " mail a@b.cd"
+    docs = spark.createDataFrame([(1, text, 5)], "doc_id long, text string, entities int")
+    found = find_personal_data(docs).first()
+    assert [tuple(x) for x in found.entities if x.kind != "identifier"] == brute(text)
+    masked = mask_personal_data(docs).first()
+    assert masked.entities == 5 and masked.text.endswith(" mail <EMAIL>")
+    assert masked.text.count("<IP>") == 50_000 and "10.0." not in masked.text
+
+
+def test_masks_leave_all_else_alone(spark):
+    dice = random.Random(4)
+    bits = ["a.b@c.de", "1.2.3.4", "4111 1111 1111 1111", "+1 (017) 555-7713", "é", "𝄞" * 700, " ", "\n", "x " * 900, "+1.2.3.4.5.6.7.8.9"]
+    texts = [None, "", "no data"] + ["".join(dice.choices(bits, k=dice.randrange(30))) for _ in range(150)]
+
+    def plain(text):
+        out, done = [], 0
+        for start, end, kind in sorted((s, e, k) for k, s, e in brute(text)):
+            if start >= done:
+                out += [text[done:start], f"<{kind.upper()}>"]
+            done = max(done, end)
+        return None if text is None else "".join([*out, text[done:]])
+
+    docs = spark.createDataFrame([(i, t, f"e{i}", i) for i, t in enumerate(texts)], "doc_id long, text string, entities string, base int")
+    assert sorted(map(tuple, mask_personal_data(docs).collect())) == [(i, plain(t), f"e{i}", i) for i, t in enumerate(texts)]
+
+
 def test_contexts_reveal_unseen_identifiers(spark):
     key = lambda i: f"{i:02x}" * 20
     texts = [f"then token = \"{key(i)}\" end" for i in range(20, 50)] + ["my token = \"ab12-cd34\"", "page number-2024 of", "mail me@x.org"]

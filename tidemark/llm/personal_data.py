@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.expressions import let, written
+from tidemark.llm.expressions import let, running, written
 from tidemark.session import read_table
 
 #: Kinds in output order.  After a match the next one may begin at once (\G);
@@ -19,29 +19,48 @@ PATTERNS = {
 #: Texts without this cannot hold the kind at all.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]{11}", "phone": r"\+[0-9]"}
 BYTE_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}$"
-#: What a context may reveal: a word of eight or more letters, digits, - and _, with a digit among the first forty.
-IDENTIFIER = r"(?<![\w-])(?=[A-Za-z_-]{0,39}[0-9])[A-Za-z0-9_-]{8,}+"
+#: What a context may reveal: a word of eight or more letters, digits, - and _, with a digit among them.
+IDENTIFIER = r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+"
 #: Long hexadecimal keys are seeds too, beside the fixed kinds.
 SEED_KEY = "^[0-9A-Fa-f]{32,}$"
-#: The context of an identifier: the last word before it and the marks between, such as ``token = "``.
-CONTEXT = r"(\p{L}+[^\p{L}\p{N}]{1,5})$"
-MAX_CONTEXT = 40
+#: The context of an identifier, read backwards: the marks before it and the word before those, such as ``token = "``.
+CONTEXT = r"^([^\p{L}\p{N}]{1,5}\p{L}++)"
+BLOCK = 1000
 
 
 def located(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` as structs of start, end (code points, end exclusive), value and context."""
-    empty = F.array().cast("array<struct<start: int, end: int, value: string, context: string>>")
 
-    def step(found: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(found, F.lit(-1)).end, F.lit(0)) + F.length(pair.before)
-        context = F.lower(F.regexp_extract(F.right(pair.before, F.lit(MAX_CONTEXT)), CONTEXT, 1))
-        return F.concat(found, F.array(F.struct(
-            start.alias("start"), (start + F.length(pair.value)).alias("end"), pair.value.alias("value"), context.alias("context"))))
+    def placed(both: Column) -> Column:
+        """Matches from their values and the texts before each."""
+        lengths = F.zip_with(both.before, both.value, lambda before, value: F.length(before) + F.length(value))
+        context = lambda before: F.lower(F.reverse(F.regexp_extract(F.reverse(before), CONTEXT, 1)))
+        return let(running(lengths, lambda a, b: a + b, F.lit(0)), lambda ends: F.transform(both.value, lambda value, i: F.struct(
+            (F.get(ends, i) - F.length(value)).alias("start"), F.get(ends, i).alias("end"), value.alias("value"),
+            context(F.get(both.before, i)).alias("context"))))
 
+    empty = F.array().cast("array<struct<start: int, end: int, value: string, context: string>>")
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return let(values, lambda v: F.when(F.size(v) == 0, empty).otherwise(F.aggregate(F.zip_with(
-        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(v)), v, lambda before, value: F.struct(before.alias("before"), value.alias("value"))),
-        empty, step)))
+    return let(values, lambda v: F.when(F.size(v) == 0, empty).otherwise(let(F.struct(
+        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(v)).alias("before"), v.alias("value")), placed)))
+
+
+def apart(found: Column, others: Column) -> Column:
+    """Those of ``found`` that overlap none of ``others``.  Neither needs an order; ``found`` must not overlap itself."""
+    # In this order, what may reach into a match has begun before the match's own entry.
+    begun = F.transform(others, lambda y: F.struct(y.start.alias("at"), F.lit(1).alias("other"), y.end.alias("reach"), F.lit(-1).alias("which")))
+    ended = F.transform(found, lambda x, i: F.struct(x.end.alias("at"), F.lit(0).alias("other"), F.lit(0).alias("reach"), i.alias("which")))
+    free = let(F.sort_array(F.concat(begun, ended)), lambda entries: let(
+        running(F.transform(entries, lambda e: e.reach), lambda a, b: F.greatest(a, b), F.lit(0)), lambda reaches: F.filter(
+            entries, lambda e, i: (e.which >= 0) & (F.get(reaches, i) <= F.get(found, e.which).start))))
+    return F.when((F.size(found) == 0) | (F.size(others) == 0), found).otherwise(F.transform(free, lambda e: F.get(found, e.which)))
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, from blocks of ``BLOCK`` characters, so that no other part is read."""
+    first = F.floor(start / BLOCK).cast("int")
+    part = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+    return F.when(end > start, F.substring(part, start % BLOCK + 1, end - start)).otherwise("")
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -64,8 +83,7 @@ def with_entities(documents: DataFrame) -> DataFrame:
             F.lit(kind).alias("kind"), x.start.alias("start"), x.end.alias("end"), x.value.alias("value"), x.context.alias("context")))).otherwise(none)
 
     found = documents.withColumn("base", F.concat(*(entities(k, p, HINTS[k]) for k, p in PATTERNS.items())))
-    free = let(F.struct("base", entities("identifier", IDENTIFIER, "[0-9]").alias("maybe")), lambda both: F.filter(
-        both.maybe, lambda x: ~F.exists(both.base, lambda y: (x.start < y.end) & (y.start < x.end))))
+    free = let(F.struct("base", entities("identifier", IDENTIFIER, "[0-9]").alias("maybe")), lambda both: apart(both.maybe, both.base))
     return found.withColumn("maybe", free)
 
 
@@ -113,18 +131,26 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """``documents`` with every piece of personal data in ``text`` replaced by its kind, as in ``<EMAIL>``."""
-    text = F.col("text before masking")
-    by_start = F.sort_array(F.transform("entities", lambda x: F.struct(x.start.alias("start"), x.end.alias("end"), x.kind.alias("kind"))))
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    """``documents`` with every piece of personal data in ``text`` replaced by its kind, as in ``<EMAIL>``.
 
-    def step(state: Column, x: Column) -> Column:
-        fresh = F.concat(state.done, F.substring(text, state.at + 1, x.start - state.at), F.lit("<"), F.upper(x.kind), F.lit(">"))
-        return F.struct(F.greatest(state.at, x.end).alias("at"), F.when(x.start < state.at, state.done).otherwise(fresh).alias("done"))
+    Of pieces that overlap, the first names the kind.  All other columns stay
+    as they are, and so do texts without personal data, nulls included.
+    """
+    text, length = F.col("document.text"), F.length("document.text")
+    by_start = F.sort_array(F.transform("entities", lambda x: F.struct(x.start.alias("start"), x.end.alias("end"), x.kind.alias("kind"))))
 
-    masked = F.aggregate(by_start, begin, step, lambda s: F.concat(s.done, F.substring(text, s.at + 1, F.length(text))))
-    found = find_personal_data(documents.withColumn("text before masking", F.col("text")))
-    return found.withColumn("text", F.when(F.size("entities") > 0, masked).otherwise(text)).select(*documents.columns)
+    def masked(parts: Column) -> Column:
+        """Each piece's kind after the text since the furthest end before it; then the rest."""
+        ends = running(F.transform(parts.found, lambda x: x.end), lambda a, b: F.greatest(a, b), F.lit(0))
+        return let(ends, lambda ends: F.concat(F.array_join(F.transform(parts.found, lambda x, i: let(
+            F.coalesce(F.get(ends, i - 1), F.lit(0)), lambda done: F.when(x.start < done, "").otherwise(
+                F.concat(_between(parts.blocks, done, x.start), F.lit("<"), F.upper(x.kind), F.lit(">"))))), ""),
+            _between(parts.blocks, F.element_at(ends, -1), length)))
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    found = find_personal_data(documents.select("text", F.struct("*").alias("document")))
+    new = F.when(F.size("entities") > 0, let(F.struct(by_start.alias("found"), blocks.alias("blocks")), masked)).otherwise(text)
+    return found.select(*[(new if c == "text" else F.col(f"document.`{c}`")).alias(c) for c in documents.columns])
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
