@@ -85,7 +85,9 @@ def _counted(rows: DataFrame, only: set[str] | None = None, phrases_of: Automato
                 text = folded(text)
                 if phrases_of:
                     starts = {end - length + 1 for end, (length, _) in phrases_of.iter(text)}
-                    found = {" ".join(text[s:].split(" ", 3)[:3]) + " " for s in starts if text.count(" ", s, s + 200) > 2}
+                    second = {s: text.find(" ", s + 1) for s in starts}
+                    ends = {s: text.find(" ", at + 1) for s, at in second.items() if at >= 0}
+                    found = {text[s:end + 1] for s, end in ends.items() if end >= 0}
                 else:
                     found = stems(text)
                 counts[toxic].update(found if only is None else found & only)
@@ -97,14 +99,13 @@ def _counted(rows: DataFrame, only: set[str] | None = None, phrases_of: Automato
         F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
 
 
-def learn_lexicon(labelled: DataFrame, max_rows: int = 20000, min_texts: int = 5, min_weight: float = 2.0,
-                  max_terms: int = 20000) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, max_rows: int = 20000, min_texts: int = 5, min_weight: float = 2.0) -> Lexicon:
     """Learn a lexicon from (doc_id, text, toxic).
 
     About ``max_rows`` labelled rows, chosen by a hash of their id, are
     read.  A stem's weight is the logarithm of how much more often toxic
-    texts hold it; the lexicon keeps the ``max_terms`` most telling stems
-    with ``min_texts`` toxic texts or more.  Phrases that begin with such a
+    texts hold it; the lexicon keeps every stem of weight ``min_weight`` or
+    more that ``min_texts`` toxic texts hold.  Phrases that begin with such a
     stem but only occur in other texts become exceptions.  A logistic curve
     fitted to the same rows turns densities into scores.
     """
@@ -116,12 +117,12 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 20000, min_texts: int = 5
         return Lexicon({}, [], 0.0, 10.0 if n.get(1) else -10.0)
     odds = F.log((F.col("toxic") + 0.5) / (n[1] + 1)) - F.log((F.col("other") + 0.5) / (n[0] + 1))
     likely = _counted(rows.where("toxic = 1")).where(F.col("toxic") >= min_texts)
-    likely = {r.term for r in likely.orderBy(F.desc("toxic"), "term").limit(10 * max_terms).select("term").collect()}
+    likely = {r.term for r in likely.select("term").collect()}
     terms = _counted(rows, only=likely).withColumn("weight", odds).where(F.col("weight") >= min_weight)
-    weights = {r.term: r.weight for r in terms.orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "term").limit(max_terms).collect()}
+    weights = {r.term: r.weight for r in terms.collect()}
     automaton = Lexicon(weights, [], 0, 0).automaton()
     phrases = _counted(rows, phrases_of=automaton).where((F.col("toxic") == 0) & (F.col("other") >= min_texts))
-    exceptions = [r.term for r in phrases.orderBy(F.desc("other"), "term").limit(max_terms).collect()]
+    exceptions = [r.term for r in phrases.collect()]
     points = scored(rows.withColumn("doc_id", F.col("toxic").cast("long")), Lexicon(weights, exceptions, 0, 0), raw=True).toArrow()
     return Lexicon(weights, exceptions, *_fitted(points.column("score").to_numpy(), points.column("doc_id").to_numpy()))
 
@@ -142,7 +143,7 @@ def scored(documents: DataFrame, lexicon: Lexicon, raw: bool = False) -> DataFra
     Null and empty texts have density 0; repeated rows and null ids are
     scored like any other; other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(lexicon)  # at most max_terms stems and phrases
+    shared = documents.sparkSession.sparkContext.broadcast(lexicon)  # its size is bounded by the rows it was learned from
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton, (_, _, slope, offset) = shared.value.automaton(), shared.value
