@@ -222,6 +222,7 @@ def test_update_whose_total_overflows_is_rejected(spark):
         (11, 1, ["status"], None, None, "shipped", None, dt.datetime(2026, 1, 3, tzinfo=utc)),
         (12, 1, ["price"], None, Decimal("1.00"), None, None, dt.datetime(2026, 1, 4, tzinfo=utc)),
         (13, 1, ["quantity"], 101, None, None, None, dt.datetime(2026, 1, 5, tzinfo=utc)),
+        (14, 99, ["status"], None, None, "no such order, no such status", None, dt.datetime(2026, 1, 5, tzinfo=utc)),
     ], "update_id bigint, order_id bigint, given array<string>, quantity int, price decimal(14,2), "
        "status string, payment_method string, received_at timestamp")
     final, rejected = apply_writes(table, inserts, updates)

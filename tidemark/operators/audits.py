@@ -2,7 +2,7 @@
 
 All of these are grouped aggregates with map-side partial aggregation, so a
 hot key (one order holding a large share of the rows) is reduced in every
-task before the shuffle.  Lookups use size-checked broadcasts.
+task before the shuffle.  Spark decides from their size whether to broadcast lookups.
 """
 
 from __future__ import annotations

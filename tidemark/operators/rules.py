@@ -90,9 +90,9 @@ def validate_constraints(requests: DataFrame, batch: str = "batch_id", key: str
     dup = (requests.where(F.col(key).isNotNull()).groupBy(batch, key)
            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
            .select(batch, key, F.lit(True).alias("_dup")))
-    # Duplicates are few: broadcasting them keeps requests without a key
-    # (most of them) from meeting in one shuffle partition.
-    checked = requests.join(dup, [batch, key], "left")
+    # Most requests have no key; they stay out of the join, where all would meet in one task.
+    checked = requests.where(F.col(key).isNotNull()).join(dup, [batch, key], "left").select(*requests.columns, "_dup").unionByName(
+        requests.where(F.col(key).isNull()).withColumn("_dup", F.lit(None).cast("boolean")))
     reasons = F.concat(rule_reasons(checked),
                        F.array(F.when(F.col("_dup"), F.lit("duplicate_key"))))
     reasons = F.filter(reasons, lambda r: r.isNotNull())
@@ -296,7 +296,7 @@ def apply_writes(table: DataFrame, inserts: DataFrame, updates: DataFrame,
     inserts without a key get sequence keys above the largest key.  Updates
     are then applied per key in receive order; an update naming a value
     that breaks a rule, or whose total no longer fits, is rejected and the
-    row keeps its earlier state.  Returns ``(table_after, rejected)`` where
+    row keeps its earlier state; updates of unknown keys are ignored.  Returns ``(table_after, rejected)`` where
     ``rejected`` holds ``kind``, ``request_id``, ``order_id`` and
     ``reasons``.
     """
@@ -318,7 +318,7 @@ def apply_writes(table: DataFrame, inserts: DataFrame, updates: DataFrame,
         *[F.col(c).try_cast(t) if c in ("price", "total_amount") else F.col(c)
           for c, t in [(c, {"price": "decimal(10,2)", "total_amount": "decimal(12,2)"}.get(c))
                        for c in SOURCE_COLUMNS]])
-    after_inserts = table.select(*SOURCE_COLUMNS).unionByName(new_rows)
+    after_inserts = checkpointed(table.select(*SOURCE_COLUMNS).unionByName(new_rows))
 
     rejected_inserts = (checked.where(~F.col("valid")).select("insert_id", key, "reasons")
                         .unionByName(taken.select("insert_id", key,
@@ -340,7 +340,8 @@ def apply_writes(table: DataFrame, inserts: DataFrame, updates: DataFrame,
             after_inserts.join(suspects, key, "left_semi"), local_ok.join(suspects, key, "left_semi"), key))
         replayed = replay_updates(after_inserts, local_ok.join(overflowed, "update_id", "left_anti"), key)
     final = apply_replayed(after_inserts, replayed, key)
-    rejected_updates = checked_updates.where(F.size("reasons") > 0).select("update_id", key, "reasons")
+    rejected_updates = checked_updates.where(F.size("reasons") > 0).select("update_id", key, "reasons").join(
+        after_inserts.select(key), key, "left_semi").select("update_id", key, "reasons")
     if overflowed is not None:
         rejected_updates = rejected_updates.unionByName(
             overflowed.select("update_id", key, F.array(F.lit("total_overflow")).alias("reasons")))

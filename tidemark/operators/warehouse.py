@@ -5,7 +5,7 @@ lake rows created strictly after the largest ``created_at`` already loaded
 (the mark), looks up the date, status and payment-method keys and appends
 the projected rows.  Lookups are left joins that never drop a row; a name
 held by several dimension rows multiplies the row, as a plain join does.
-Dimensions are broadcast only after their size is checked.
+Spark decides from their size whether to broadcast the dimensions.
 """
 
 from __future__ import annotations
