@@ -78,21 +78,22 @@ METADATA_FIELDS = ("__op", "__ts_ms", "__deleted")
 
 
 def type_messages(records: DataFrame, schema: T.StructType = LAKE_ROW,
-                  metadata: bool = False) -> DataFrame:
+                  metadata: bool = False, beside: Sequence[str] = ()) -> DataFrame:
     """Decode, parse and type each record's value: one row per record.
 
     With ``metadata`` the change operation, capture time and delete flag
     members and the record's partition and offset are kept beside the row
     as ``__op``, ``__ts_ms``, ``__deleted``, ``kafka_partition`` and
-    ``kafka_offset``.
+    ``kafka_offset``.  Without it, the record's columns named in ``beside``
+    are kept.
     """
     extra = METADATA_FIELDS if metadata else ()
-    keep = ["partition", "offset"] if metadata else []
+    keep = ["partition", "offset"] if metadata else list(beside)
     text = with_json_fields(records, decode_utf8(F.col("value")), _text_schema(schema, extra),
                             keep=keep, prefix="_t_")
     typed = [parse_by_type(F.col(f"_t_{f.name}"), f.dataType).alias(f.name) for f in schema.fields]
     if not metadata:
-        return text.select(*typed)
+        return text.select(*typed, *beside)
     return text.select(
         *typed,
         F.col("_t___op").alias("__op"),

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import warehouse as wh
+from tidemark.operators.decode import type_messages
+from tidemark.operators.state import table_events
 from tidemark.plans.load import dimensions_loader, seeded_fact_table
 from tidemark.schemas import LAKE_ROW, LAKE_SCHEMA, NOTE_ROW, SOURCE_COLUMNS, TOPIC_RECORD
 from tidemark.session import new_work_dir, table_path
 from tidemark.sources.fact_store import LOAD_COLUMN, ParquetFactTable
 from tidemark.sources.topics import ParquetTopics, change_stream_source as subscribe, parquet_stream
-from tidemark.streaming import ingest, stateful
+from tidemark.streaming import followups, ingest, stateful, stuck_alerts
 
 ORDERS_TOPIC = "retail.storefront.orders"
 NOTES_TOPIC = "retail.storefront.order_notes"
@@ -133,6 +135,32 @@ def stream_upsert_current_state(spark: SparkSession, tables_dir: str) -> DataFra
     return stateful.read_current_state(spark, f"{work}/state", LAKE_CURRENT)
 
 
+STREAM_END_MS = 1_767_830_400_000  # 2026-01-08 00:00:00 UTC
+
+
+def _streamed_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = table_path(tables_dir, "change_envelopes")
+    return table_events(parquet_stream(spark, path, spark.read.parquet(path).schema))
+
+
+def stuck_order_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert for each time an order stayed in an unfinished status for over seven days."""
+    work = new_work_dir(spark, "stuck-orders")
+    events = _streamed_order_events(spark, tables_dir)
+    _run(stuck_alerts.start_stuck_alerts(events, f"{work}/alerts", f"{work}/checkpoint"))
+    return stuck_alerts.read_stuck_alerts(events, f"{work}/alerts", STREAM_END_MS)
+
+
+def stream_note_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of an order within 24 hours after each note on it, and the notes that nothing followed."""
+    work = new_work_dir(spark, "note-followups")
+    records = subscribe(spark, _topics(tables_dir), NOTES_TOPIC, "earliest")
+    found = followups.note_followups(type_messages(records, NOTE_ROW, beside=["timestamp"]),
+                                     _streamed_order_events(spark, tables_dir))
+    _run(ingest.start_parquet_sink(found, f"{work}/out", f"{work}/checkpoint"))
+    return followups.read_followups(spark, f"{work}/out", f"{work}/checkpoint")
+
+
 def start_fact_load_stream(lake_rows: DataFrame, target: ParquetFactTable, load_dimensions,
                            checkpoint: str, trigger: dict | None = None):
     """Run the high-water-mark fact load once per lake micro-batch.
@@ -195,6 +223,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
 WHERE rn = 1 AND NOT coalesce(__deleted = 'true' OR __op = 'd', false)
 """
 
+STUCK_ORDER_ALERTS_SQL = f"""
+WITH ev AS (SELECT DISTINCT *, CASE WHEN op = 'd' THEN before ELSE after END AS img FROM change_envelopes
+            WHERE source.db = 'storefront' AND source."table" = 'orders' AND op IN ('r', 'c', 'u', 'd')),
+seen AS (SELECT img.order_id AS order_id, op, img.status AS status, source.ts_ms AS ms,
+                struct_pack(a := source.ts_ms, b := source.file, c := source.pos, d := source."row", e := ts_ms, f := op, g := img) AS place
+         FROM ev WHERE img.order_id IS NOT NULL AND source.ts_ms IS NOT NULL),
+told AS (SELECT *, lag(op) OVER w AS op_before, lag(status) OVER w AS status_before FROM seen
+         WINDOW w AS (PARTITION BY order_id ORDER BY place)),
+turns AS (SELECT *, lead(ms) OVER (PARTITION BY order_id ORDER BY place) AS left_at FROM told
+          WHERE op = 'd' OR op_before IS NULL OR op_before = 'd' OR status IS DISTINCT FROM status_before)
+SELECT order_id, status, epoch_ms(ms) AS stuck_since, epoch_ms(ms + 604800000) AS alert_at FROM turns
+WHERE op <> 'd' AND coalesce(status NOT IN ('delivered', 'cancelled'), true)
+  AND (left_at IS NULL OR left_at > ms + 604800000) AND ms + 604800000 <= {STREAM_END_MS}
+"""
+
 
 def order_notes_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current order notes rebuilt from the order-notes topic, honouring deletes.
@@ -203,7 +246,6 @@ def order_notes_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     the latest capture time (then partition and offset) decides, and a
     delete removes the note.
     """
-    from tidemark.operators.decode import type_messages
     from tidemark.operators.warehouse import latest_by
 
     records = (spark.read.schema(TOPIC_RECORD).parquet(table_path(tables_dir, "change_records"))
