@@ -1,10 +1,12 @@
 """Compress token ids by mixing predictions from the ids before, in blocks that stand alone.
 
-Every block starts with an empty model.  Within a block, the two ids before
-(order 2), the one before (order 1) and the block's commonest id (order 0)
-each predict the next id.  One coded bit says whether a prediction holds;
-an id that none predicts is coded plainly.  Many blocks run in step, one in
-each lane of the arrays.
+An id is coded as its 16 bits, the highest first, each by a binary arithmetic
+coder.  Three adaptive models predict every bit from the bits before it in
+the id: one knows nothing more (order 0), one the id before (order 1), one
+the two before (order 2).  A weighted sum of their predictions, whose weights
+learn as well, drives the coder.  Every block starts with empty models and
+has its own checksum.  Many blocks run in step, one in each lane of the
+arrays; all arithmetic is in integers, so any machine reads what another wrote.
 """
 
 from __future__ import annotations
@@ -13,156 +15,140 @@ from zlib import crc32
 
 import numpy as np
 
-BLOCK = 4096
-SLOTS = 4096
-TOP, BOTTOM = np.uint64(1 << 24), np.uint64(1 << 16)
-MASK = np.uint64(0xFFFFFFFF)
+BLOCK = 4096  # ids in a block; fewer if there would be fewer than 16 blocks, which then still run in step
+LANES = 512  # blocks coded at once; their models take 0.4 MB each
+SLOTS = 1 << 16
 ONE = 1 << 12
+TOP = 1 << 24
+MASK = 0xFFFFFFFF
+HEAVY = np.int32(1 << 18)  # largest weight; three inputs of 2307 times this stay below 2**31
+FALSE, TRUE = np.int32(0), np.int32(8191)
 
 _chances = (np.arange(ONE) + 0.5) / ONE
-STRETCH = np.round(np.log(_chances / (1 - _chances)) * 256).astype(np.int64)
-SQUASH = np.clip(np.round(ONE / (1 + np.exp(-np.arange(-2048, 2048) / 256))), 1, ONE - 1).astype(np.int64)
+STRETCH = np.round(np.log(_chances / (1 - _chances)) * 256).astype(np.int32)
+SQUASH = np.clip(np.round(ONE / (1 + np.exp(-np.arange(-2048, 2048) / 256))), 1, ONE - 1).astype(np.int32)
+# How far a model's chance moves to the bit it saw, by how often it was asked before (0 to 7 times).
+PACE = np.array([1024 * 10 // (10 * n + 16) for n in range(8)], np.int32)
 
 
 class _Coder:
-    """A range coder in every lane.  With ``texts`` it decodes them, else it encodes."""
+    """A binary arithmetic coder in every lane.  With ``texts`` it decodes them, else it encodes."""
 
-    def __init__(self, lanes: int, wide: bool, texts: list[bytes] | None = None):
-        self.wide = wide
-        self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, MASK)
+    def __init__(self, lanes: int, texts: list[bytes] | None = None):
+        self.low, self.high = np.zeros(lanes, np.int64), np.full(lanes, MASK)
         self.at, self.reads = np.zeros(lanes, np.int64), texts is not None
-        size = max(map(len, texts)) + 8 if texts else 9 * BLOCK + 16
-        self.bytes = np.zeros((lanes, size), np.uint8)
+        self.bytes = np.zeros((lanes, max(map(len, texts)) + 8 if texts else 2 * BLOCK), np.uint8)
         for row, text in zip(self.bytes, texts or ()):
             row[:len(text)] = np.frombuffer(text, np.uint8)
-        self.code = np.zeros(lanes, np.uint64)
-        if self.reads:
-            for _ in range(4):
-                self._next(np.arange(lanes))
+        self.code = np.zeros(lanes, np.int64)
+        for _ in range(4 if self.reads else 0):
+            self._next(np.arange(lanes))
 
     def _next(self, lanes: np.ndarray) -> None:
-        self.code[lanes] = (self.code[lanes] << np.uint64(8) | self.bytes[lanes, self.at[lanes]]) & MASK
+        self.code[lanes] = (self.code[lanes] << 8 | self.bytes[lanes, self.at[lanes]]) & MASK
         self.at[lanes] += 1
 
-    def _narrow(self, lanes: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        low, width = (self.low[lanes] + start) & MASK, size
-        while True:
-            settled = (low ^ (low + width)) < TOP
-            short = ~settled & (width < BOTTOM)
-            width = np.where(short, (~low + np.uint64(1)) & (BOTTOM - np.uint64(1)), width)
-            move = np.flatnonzero(settled | short)
-            if not len(move):
-                break
+    def bit(self, n: int, chance: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
+        """Code one bit, which is 1 with ``chance`` / 4096, in each of the first ``n`` lanes."""
+        low, high = self.low[:n], self.high[:n]
+        middle = low + (high - low >> 12) * chance
+        if bits is None:
+            bits = self.code[:n] <= middle
+        low[:], high[:] = np.where(bits, low, middle + 1), np.where(bits, middle, high)
+        settled = np.flatnonzero((low ^ high) < TOP)
+        while len(settled):
             if self.reads:
-                self._next(lanes[move])
+                self._next(settled)
             else:
-                self.bytes[lanes[move], self.at[lanes[move]]] = low[move] >> np.uint64(24)
-                self.at[lanes[move]] += 1
-            low[move], width[move] = low[move] << np.uint64(8) & MASK, width[move] << np.uint64(8) & MASK
-        self.low[lanes], self.range[lanes] = low, width
-
-    def _part(self, lanes: np.ndarray, unit: np.ndarray, most: int) -> np.ndarray:
-        return np.minimum(((self.code[lanes] - self.low[lanes]) & MASK) // unit, np.uint64(most))
-
-    def bit(self, lanes: np.ndarray, chance: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
-        """Code one bit per lane that is 1 with ``chance`` / 4096."""
-        unit, chance = self.range[lanes] >> np.uint64(12), chance.astype(np.uint64)
-        if bits is None:
-            bits = self._part(lanes, unit, ONE - 1) < chance
-        self._narrow(lanes, np.where(bits, np.uint64(0), unit * chance), unit * np.where(bits, chance, np.uint64(ONE) - chance))
+                self._write(settled, low[settled] >> 24)
+            low[settled], high[settled] = low[settled] << 8 & MASK, high[settled] << 8 & MASK | 255
+            settled = settled[(low[settled] ^ high[settled]) < TOP]
         return bits
 
-    def plain(self, lanes: np.ndarray, values: np.ndarray | None) -> np.ndarray:
-        """Code one value below 65536 per lane, all alike likely."""
-        unit = self.range[lanes] >> np.uint64(16)
-        values = self._part(lanes, unit, 65535) if values is None else values.astype(np.uint64)
-        self._narrow(lanes, unit * values, unit)
-        return values.astype(np.int64)
+    def _write(self, lanes: np.ndarray, values: np.ndarray) -> None:
+        if self.at.max() >= self.bytes.shape[1]:
+            self.bytes = np.pad(self.bytes, ((0, 0), (0, self.bytes.shape[1])))
+        self.bytes[lanes, self.at[lanes]] = values
+        self.at[lanes] += 1
 
     def texts(self) -> list[bytes]:
+        lanes = np.arange(len(self.at))
         for shift in (24, 16, 8, 0):
-            self.bytes[np.arange(len(self.at)), self.at] = self.low >> np.uint64(shift) & np.uint64(255)
-            self.at += 1
+            self._write(lanes, self.high >> shift & 255)
         return [row[:n].tobytes() for row, n in zip(self.bytes, self.at)]
 
 
-def _run(coder: _Coder, sizes: np.ndarray, tokens: np.ndarray | None) -> np.ndarray:
-    """Code all blocks; ``sizes`` must not increase from lane to lane."""
-    n = len(sizes)
-    found = np.zeros((n, int(sizes[0])), np.int64)
-    guesses, trust = np.zeros((2, n, SLOTS), np.int64), np.zeros((2, n, SLOTS), np.int8)
-    chances = np.full((3, n, 16), ONE // 2)
-    weights = np.full((n, 3), 1 << 15)
-    common, votes = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    before, last = np.zeros(n, np.int64), np.zeros(n, np.int64)
+def _run(coder: _Coder, sizes: np.ndarray, wide: bool, tokens: np.ndarray | None) -> np.ndarray:
+    """Code all blocks; ``sizes`` must not increase from lane to lane.  ``wide`` ids have 32 bits."""
+    lanes = len(sizes)
+    found = np.zeros((lanes, int(sizes[0])), np.int64)
+    cells = np.full(3 * lanes * SLOTS, 4096 << 3, np.uint16)  # a chance of 13 bits, and times asked in 3
+    weights = np.full((9 * lanes, 3), 26_000, np.int32)
+    before, last = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+    every = np.arange(lanes)
+    first_cells = np.arange(3 * lanes).reshape(3, lanes) * SLOTS
     for step in range(int(sizes[0])):
-        live = np.arange(np.searchsorted(-sizes, -step, "left"))
-        slots = ((before[live] * 40503 + last[live] * 2654435761 >> 7) % SLOTS, last[live] % SLOTS)
-        guess = np.stack([guesses[0, live, slots[0]], guesses[1, live, slots[1]], common[live]])
-        level = np.stack([trust[0, live, slots[0]], trust[1, live, slots[1]], np.minimum(votes[live], 15)]).astype(np.int64)
-        token = np.full(len(live), -1) if tokens is None else tokens[live, step]
-        known = np.zeros(len(live), bool)
-        for order in range(3):
-            # Orders that predict the same id are mixed; one that has failed is not asked again.
-            ask = np.flatnonzero(~known & ~(guess[:order] == guess[order]).any(0))
-            lanes = live[ask]
-            agree = (guess[:, ask] == guess[order, ask])
-            inputs = np.where(agree, STRETCH[chances[np.arange(3)[:, None], lanes, level[:, ask]]], 0)
-            mixed = SQUASH[np.clip((weights[lanes].T * inputs).sum(0) >> 15, -2048, 2047) + 2048]
-            hit = coder.bit(lanes, mixed, None if tokens is None else token[ask] == guess[order, ask])
-            error = np.where(hit, ONE, 0) - mixed
-            weights[lanes] += (inputs * error >> 10).T
-            own = chances[order, lanes, level[order, ask]]
-            chances[order, lanes, level[order, ask]] = np.clip(own + (np.where(hit, ONE, 0) - own >> 4), 1, ONE - 1)
-            token[ask[hit]] = guess[order, ask[hit]]
-            known[ask[hit]] = True
-        rest = np.flatnonzero(~known)
-        plain = coder.plain(live[rest], None if tokens is None else token[rest] & 65535)
-        if coder.wide:
-            plain |= coder.plain(live[rest], None if tokens is None else token[rest] >> 16) << 16
-        token[rest] = plain
-        found[live, step] = token
-        for order in range(2):
-            right = guess[order] == token
-            held = trust[order, live, slots[order]]
-            guesses[order, live, slots[order]] = np.where(right | (held > 3), guess[order], token)
-            trust[order, live, slots[order]] = np.where(right, np.minimum(held + 1, 15), held // 2)
-        same = common[live] == token
-        common[live] = np.where(~same & (votes[live] == 0), token, common[live])
-        votes[live] = np.where(same, votes[live] + 1, np.maximum(votes[live] - 1, 0))
-        before[live], last[live] = last[live], token
+        n = int(np.searchsorted(-sizes, -step, "left"))
+        token = np.zeros(n, np.int64)
+        for shift in (16, 0) if wide else (0,):
+            seen = np.stack([token, last[:n] + token * 31, before[:n] * 40503 + last[:n] * 31337 + token * 31 + 7])
+            seen[1:] = seen[1:] * 2654435761 >> 13
+            start, node = first_cells[:, :n], np.ones(n, np.int64)
+            seen &= SLOTS - 1
+            for place in range(shift + 15, shift - 1, -1):
+                at = start + (seen ^ node)
+                cell = cells[at].astype(np.int32)
+                chance, asked = cell >> 3, cell & 7
+                inputs = STRETCH.take(chance >> 1)
+                # Which weights apply depends on how much the longer contexts know.
+                mixer = (np.minimum(asked[1], 2) * 3 + np.minimum(asked[2], 2)) * lanes + every[:n]
+                weight = weights.take(mixer, 0).T
+                total = (weight * inputs).sum(0, dtype=np.int32) >> 16
+                mixed = SQUASH.take(np.minimum(np.maximum(total, -2048), 2047) + 2048)
+                bits = coder.bit(n, mixed, None if tokens is None else (tokens[:n, step] >> place & 1).astype(bool))
+                miss = np.where(bits, np.int32(ONE), FALSE) - mixed
+                weights[mixer] = np.minimum(np.maximum(weight + (inputs * miss >> 10), -HEAVY), HEAVY).T
+                chance += (np.where(bits, TRUE, FALSE) - chance) * PACE.take(asked) >> 10
+                cells[at] = chance << 3 | np.minimum(asked + 1, 7)
+                node = node << 1 | bits
+            token = token << 16 | node & 0xFFFF
+        found[:n, step] = token
+        before[:n], last[:n] = last[:n], token
     return found
 
 
-def _blocks(tokens: np.ndarray) -> np.ndarray:
-    return np.diff(np.r_[np.arange(0, len(tokens), BLOCK), len(tokens)])
+def _blocks(n: int, block: int) -> np.ndarray:
+    return np.diff(np.r_[np.arange(0, n, block), n])
 
 
 def compress(tokens: np.ndarray) -> bytes:
-    """Ids below 2**32 as bytes: their number, width and block table, then the blocks."""
-    sizes = _blocks(tokens)
+    """Ids below 2**32 as bytes: their number, width and block size, the block table, then the blocks."""
     wide = bool(len(tokens)) and int(tokens.max()) > 65535
-    head = np.array([len(tokens), wide], "<u8").tobytes()
-    if not len(tokens):
-        return head
-    lanes = np.zeros((len(sizes), BLOCK), np.int64)
-    lanes.reshape(-1)[:len(tokens)] = tokens
-    coder = _Coder(len(sizes), wide)
-    _run(coder, sizes, lanes)
-    texts = coder.texts()
+    block = min(BLOCK, len(tokens) // 16 + 1)
+    texts = []
+    for at in range(0, len(tokens), LANES * block):
+        part = tokens[at:at + LANES * block]
+        sizes = _blocks(len(part), block)
+        lanes = np.zeros((len(sizes), block), np.int64)
+        lanes.reshape(-1)[:len(part)] = part
+        coder = _Coder(len(sizes))
+        _run(coder, sizes, wide, lanes)
+        texts += coder.texts()
     table = np.array([(len(t), crc32(t)) for t in texts], "<u4").tobytes()
-    return b"".join([head, table, *texts])
+    return b"".join([np.array([len(tokens), wide, block], "<u8").tobytes(), table, *texts])
 
 
 def expand(data: bytes) -> np.ndarray:
     """The ids that :func:`compress` was given; raises if a block is damaged."""
-    n, wide = np.frombuffer(data, "<u8", 2).tolist()
-    if not n:
-        return np.zeros(0, np.int64)
-    sizes = _blocks(np.empty(n, np.int8))
-    table = np.frombuffer(data, "<u4", 2 * len(sizes), 16).reshape(-1, 2).astype(np.int64)
-    ends = 16 + 8 * len(sizes) + np.cumsum(table[:, 0])
+    n, wide, block = np.frombuffer(data, "<u8", 3).tolist()
+    sizes = _blocks(n, block) if n else np.zeros(0, np.int64)
+    table = np.frombuffer(data, "<u4", 2 * len(sizes), 24).reshape(-1, 2).astype(np.int64)
+    ends = 24 + 8 * len(sizes) + np.cumsum(table[:, 0])
     texts = [data[e - size:e] for e, size in zip(ends.tolist(), table[:, 0].tolist())]
     if any(crc32(t) != c for t, c in zip(texts, table[:, 1].tolist())):
         raise ValueError("a block of token ids is damaged")
-    return _run(_Coder(len(sizes), bool(wide), texts), sizes, None).reshape(-1)[:n]
+    found = [np.zeros(0, np.int64)]
+    for at in range(0, len(sizes), LANES):
+        part = sizes[at:at + LANES]
+        found.append(_run(_Coder(len(part), texts[at:at + LANES]), part, bool(wide), None).reshape(-1)[:part.sum()])
+    return np.concatenate(found)
