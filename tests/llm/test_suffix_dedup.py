@@ -1,5 +1,6 @@
 """Shared strings against a search over all windows."""
 
+import os
 import random
 import uuid
 
@@ -40,6 +41,20 @@ def test_suffixes_are_sorted():
     assert order.tolist() == sorted(range(len(starts)), key=lambda i: strings[i])
 
 
+def test_suffixes_are_sorted_by_their_bytes_alone(monkeypatch):
+    monkeypatch.setattr(RollingHash, "raw", lambda self, starts, ends: np.zeros(len(starts), np.uint64))
+    data = np.random.default_rng(2).integers(0, 2, 900).astype(np.uint8)
+    data[600:] = data[:300]
+    starts = np.r_[np.arange(899), 900, 7]
+    ends = np.minimum(starts + np.arange(901) % 70, 900)
+    suffixes = Suffixes(data, starts, ends)
+    order = suffixes.order()
+    strings = [data[a:b].tobytes() for a, b in zip(starts, ends)]
+    assert order.tolist() == sorted(range(len(starts)), key=lambda i: strings[i])
+    shared = [len(os.path.commonprefix([strings[a], strings[b]])) for a, b in zip(order, order[1:])]
+    assert suffixes.common_with_previous(order).tolist() == [0, *shared]
+
+
 @pytest.mark.parametrize("block_bytes", [3000, 1 << 22])
 def test_removed_bytes_match_all_windows(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(blocks.in_blocks, "__defaults__", (block_bytes,))

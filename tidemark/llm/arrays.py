@@ -88,14 +88,24 @@ class _Powers:
 
 
 _POWERS, _INVERSES = _Powers(_BASE), _Powers(_BASE_INVERSE)
+#: Values worked on at a time, few enough to stay in a processor's cache.
+CHUNK = 1 << 15
 
 
 class RollingHash:
-    """Polynomial hashes of any span of a sequence of 64-bit values, from prefix sums."""
+    """Polynomial hashes of any span of a sequence of 64-bit values, from prefix sums.
 
-    def __init__(self, values: np.ndarray):
+    With a ``table``, the sequence holds places in it instead of values.
+    """
+
+    def __init__(self, values: np.ndarray, table: np.ndarray | None = None):
         self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _POWERS.upto(len(values)), out=self.sums[1:])
+        powers = _POWERS.upto(len(values))
+        for at in range(0, len(values), CHUNK):
+            part = values[at:at + CHUNK] if table is None else table[values[at:at + CHUNK]]
+            part = part * powers[at:at + CHUNK]
+            part[:1] += self.sums[at:at + 1]
+            np.cumsum(part, out=self.sums[at + 1:at + 1 + len(part)])
         self.inverses = _INVERSES.upto(len(values) + 1)
 
     def raw(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -105,10 +115,10 @@ class RollingHash:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed(self.raw(starts, ends))
 
-    def windows(self, size: int) -> np.ndarray:
-        """Hash of the ``size`` values from each position on."""
-        n = max(0, len(self.sums) - size)
-        return mixed((self.sums[size:] - self.sums[:n]) * self.inverses[:n])
+    def windows(self, size: int, start: int = 0, stop: int | None = None) -> np.ndarray:
+        """Hash of the ``size`` values from each position on, for positions from ``start`` to ``stop``."""
+        stop = max(start, len(self.sums) - size) if stop is None else stop
+        return mixed((self.sums[start + size:stop + size] - self.sums[start:stop]) * self.inverses[start:stop])
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import RollingHash, flat_texts
+from tidemark.llm.arrays import CHUNK, RollingHash, flat_texts
 
 BLOCK_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).min
@@ -66,28 +66,35 @@ class Runs(NamedTuple):
 
 def anchored_runs(values: RollingHash, offsets: np.ndarray, gram: int, window: int) -> Runs:
     """All windows inside one text each (``offsets``), grouped by anchor."""
-    grams = values.windows(gram)
-    n_windows = len(grams) - (window - gram)
-    if n_windows <= 0:
+    span = window - gram + 1
+    n_windows = len(values.sums) - window
+    whole = np.diff(offsets) >= window
+    firsts, stops = offsets[:-1][whole], offsets[1:][whole] - window + 1
+    if not len(firsts):
         none = np.zeros(0, np.int64)
         return Runs(none, none, none, none.view(np.uint64))
-    # The upper half orders by hash, the lower half breaks ties by position.
-    keys = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
-    width, span = 1, window - gram + 1
-    while 2 * width <= span:
-        keys = np.minimum(keys[:-width], keys[width:])
-        width *= 2
-    keys = np.minimum(keys[:n_windows], keys[span - width:][:n_windows])
-    anchors = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    edges = np.zeros(n_windows + 1, np.int64)
-    whole = np.diff(offsets) >= window
-    np.add.at(edges, offsets[:-1][whole], 1)
-    np.add.at(edges, offsets[1:][whole] - window + 1, -1)
-    inside = np.r_[False, np.cumsum(edges)[:-1] > 0, False]
-    turn = np.r_[True, anchors[1:] != anchors[:-1], True]
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | turn))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | turn))
-    return Runs(starts, ends, anchors[starts], grams[anchors[starts]])
+    turns, anchors, last = [], [], -1
+    for at in range(0, n_windows, CHUNK):
+        n = min(CHUNK, n_windows - at)
+        grams = values.windows(gram, at, at + n + span - 1)
+        # The upper half orders by hash, the lower half breaks ties by position.
+        keys = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(at, at + len(grams), dtype=np.uint64)
+        width = 1
+        while 2 * width <= span:
+            keys = np.minimum(keys[:-width], keys[width:])
+            width *= 2
+        keys = np.minimum(keys[:n], keys[span - width:][:n])
+        turn = np.flatnonzero(np.r_[int(keys[0] & np.uint64(0xFFFFFFFF)) != last, keys[1:] != keys[:-1]])
+        turns.append(turn + at)
+        anchors.append((keys[turn] & np.uint64(0xFFFFFFFF)).astype(np.int64))
+        last = int(keys[-1] & np.uint64(0xFFFFFFFF))
+    turns, anchors = np.concatenate(turns), np.concatenate(anchors)
+    text = np.searchsorted(firsts, turns, "right") - 1
+    starts = np.sort(np.r_[firsts, turns[(text >= 0) & (turns > firsts[text]) & (turns < stops[text])]], kind="stable")
+    after = np.searchsorted(turns, starts, "right")
+    ends = np.minimum(np.r_[turns, n_windows][after], stops[np.searchsorted(firsts, starts, "right") - 1])
+    anchors = anchors[after - 1]
+    return Runs(starts, ends, anchors, values.of(anchors, anchors + gram))
 
 
 def dealt(hashes: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ CROWD = 1 << 13
 
 
 def _runs(texts: Texts, size: int) -> tuple[RollingHash, Runs]:
-    values = RollingHash(BYTE_VALUES[texts.data])
+    values = RollingHash(texts.data, BYTE_VALUES)
     return values, anchored_runs(values, texts.offsets, _gram(size), size)
 
 
@@ -61,8 +61,8 @@ def _check_copies(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first:
     check_equal(data, starts[copies], starts[first], sizes)
 
 
-def _owned_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray, ids: np.ndarray,
-                   size: int) -> np.ndarray:
+def _owned_windows(data: np.ndarray, values: RollingHash, starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray,
+                   ids: np.ndarray, size: int) -> np.ndarray:
     """For distinct passages, flags of the windows that a passage with a smaller id holds too.
 
     Equal windows hold the same anchor at the same place.  So the suffixes
@@ -76,12 +76,14 @@ def _owned_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, ancho
     starts, ends, anchors, ids = starts[order], ends[order], anchors[order], ids[order]
     flags = np.zeros(len(order), np.uint64)
     for left in range(size - _gram(size) + 1):
-        rank = np.cumsum(shared < size - left)
-        whole = np.flatnonzero((anchors - left >= starts) & (anchors - left + size <= ends))
+        new = shared < size - left
+        rank = np.cumsum(new)
+        alone = new & np.r_[new[1:], True]
+        whole = np.flatnonzero(~alone & (anchors - left >= starts) & (anchors - left + size <= ends))
         if len(whole) < 2:
             continue
         at = anchors[whole] - left
-        before = suffixes.hash.raw(at, anchors[whole])
+        before = values.raw(at, anchors[whole])
         by = np.lexsort((ids[whole], before, rank[whole]))
         new = np.r_[True, (rank[whole][by][1:] != rank[whole][by][:-1]) | (before[by][1:] != before[by][:-1])]
         first = by[np.flatnonzero(new)][np.cumsum(new) - 1]
@@ -104,7 +106,7 @@ def _copied_windows(table: pa.Table, size: int) -> pa.Table:
     ends = np.cumsum(lengths, dtype=np.int64)
     starts = ends - lengths
     anchors = starts + anchors
-    values = RollingHash(BYTE_VALUES[data])
+    values = RollingHash(data, BYTE_VALUES)
     hashes = values.of(starts, ends)
     by = np.lexsort((ids, hashes))
     new = np.r_[True, hashes[by][1:] != hashes[by][:-1]][:len(by)]
@@ -118,7 +120,7 @@ def _copied_windows(table: pa.Table, size: int) -> pa.Table:
     flags = np.zeros(len(first), np.uint64)
     if len(several):
         some = first[several]
-        flags[several] = _owned_windows(data, starts[some], ends[some], anchors[some], ids[some], size)
+        flags[several] = _owned_windows(data, values, starts[some], ends[some], anchors[some], ids[some], size)
     flags = np.where(ids > ids[first][which], ALL, flags[which])
     told = flags > 0
     ends = np.r_[0, np.cumsum(told)][begins]
@@ -140,19 +142,21 @@ def _cut(texts: Texts, answers: pa.Table, size: int) -> pa.Table:
     each = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     copied = (np.repeat(flags[some], sizes) >> each.astype(np.uint64) & np.uint64(1)).astype(bool)
     windows = (np.repeat(runs.starts[some], sizes) + each)[copied]
-    depth = np.zeros(len(texts.data) + 1, np.int32)
-    depth[windows] += 1
-    np.subtract.at(depth, windows + size, 1)
-    removed = np.cumsum(depth)[:-1] > 0
-    rows = []
-    for a, b in zip(texts.offsets, texts.offsets[1:]):
-        gone = removed[a:b]
-        edges = np.flatnonzero(np.diff(np.r_[False, gone, False]))
-        spans = [{"start": int(s), "end": int(e)} for s, e in zip(edges[::2], edges[1::2])]
-        rows.append((int(b - a), int(gone.sum()), texts.data[a:b][~gone].tobytes() if spans else texts.data[a:b].tobytes(), spans))
-    n_bytes, n_removed, kept, spans = zip(*rows)
-    return pa.table({"doc_id": id_column(texts.ids), "n_bytes": pa.array(n_bytes, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
-                     "kept": pa.array(kept, pa.binary()), "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
+    windows.sort()
+    text = np.searchsorted(texts.offsets, windows, "right") - 1
+    new = np.r_[True, (windows[1:] > windows[:-1] + size) | (text[1:] != text[:-1])][:len(windows)]
+    begins, stops, text = windows[new], windows[np.r_[new[1:], True][:len(windows)]] + size, text[new]
+    edges = np.zeros(len(texts.data) + 1, np.int8)
+    edges[begins] += 1
+    edges[stops] -= 1
+    kept = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    n_bytes = np.diff(texts.offsets)
+    n_removed = np.diff(np.r_[0, np.cumsum(stops - begins)][np.searchsorted(text, np.arange(len(n_bytes) + 1))])
+    spans = pa.StructArray.from_arrays([pa.array(begins - texts.offsets[text]), pa.array(stops - texts.offsets[text])], ["start", "end"])
+    ends = np.r_[0, np.cumsum(n_bytes - n_removed)]
+    return pa.table({"doc_id": id_column(texts.ids), "n_bytes": pa.array(n_bytes), "n_removed": pa.array(n_removed),
+                     "kept": pa.Array.from_buffers(pa.large_binary(), len(n_bytes), [None, pa.py_buffer(ends), pa.py_buffer(texts.data[kept])]).cast(pa.binary()),
+                     "spans": pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(n_bytes) + 1)), pa.int32()), spans)})
 
 
 def cut_shared_strings(documents: DataFrame, size: int = 50, crowd: int = CROWD) -> DataFrame:

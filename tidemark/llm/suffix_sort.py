@@ -1,14 +1,12 @@
-"""Sort suffixes by mergesort, comparing two of them in logarithmic time by hashes."""
+"""Sort suffixes eight bytes at a time, going on only where they are still equal."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from tidemark.llm.arrays import BYTE_VALUES, RollingHash
-
-
 #: Pairs of strings compared at a time.
 PAIRS = 1 << 14
+WORD = np.arange(8)
 
 
 def check_equal(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> None:
@@ -21,53 +19,44 @@ def check_equal(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarra
 
 
 class Suffixes:
-    """Byte strings ``data[starts:ends]``, compared through hashes of their prefixes."""
+    """Byte strings ``data[starts:ends]``."""
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         self.data, self.starts, self.lengths = data, starts, ends - starts
-        self.hash = RollingHash(BYTE_VALUES[data])
 
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the longest common prefix of each pair, by binary search over prefix hashes."""
-        left, right = self.starts[a], self.starts[b]
-        low, high = np.zeros(len(a), np.int64), np.minimum(self.lengths[a], self.lengths[b])
-        for _ in range(int(high.max(initial=0)).bit_length()):
-            middle = (low + high + 1) // 2
-            same = self.hash.raw(left, left + middle) == self.hash.raw(right, right + middle)
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        return low
-
-    def less(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        """Whether a sorts before b (or is equal to it, where ``or_equal``)."""
-        same = self.common(a, b)
-        short_a, short_b = same == self.lengths[a], same == self.lengths[b]
-        last = len(self.data) - 1
-        smaller = self.data[np.minimum(self.starts[a] + same, last)] < self.data[np.minimum(self.starts[b] + same, last)]
-        return np.where(short_a & short_b, or_equal, short_a | (~short_b & smaller))
+    def _words(self, which: np.ndarray, depth: int) -> np.ndarray:
+        """The eight bytes of each string from ``depth`` on as one number; zeros follow its end."""
+        at = np.minimum(self.starts[which, None] + depth + WORD, len(self.data) - 1)
+        found = np.where(depth + WORD < self.lengths[which, None], self.data[at], 0).astype(np.uint8)
+        return found.view(">u8").ravel().astype(np.uint64)
 
     def order(self) -> np.ndarray:
-        """Stable sorted order.  Every pass merges all neighbouring runs at once by binary search."""
-        n = len(self.starts)
-        order, at, width = np.arange(n), np.arange(n), 1
-        while width < n:
-            run = at // width
-            begin = np.minimum((run ^ 1) * width, n)
-            low, high = begin.copy(), np.minimum(begin + width, n)
-            while len(live := np.flatnonzero(low < high)):
-                middle = (low[live] + high[live]) // 2
-                before = self.less(order[middle], order[live], or_equal=run[live] % 2 == 1)
-                low[live], high[live] = np.where(before, middle + 1, low[live]), np.where(before, high[live], middle)
-            merged = np.empty(n, np.int64)
-            merged[run // 2 * 2 * width + at % width + low - begin] = order
-            order, width = merged, 2 * width
+        """Stable sorted order."""
+        # Zeros after an end compare like zero bytes, so a string sorts after its own beginning by length.
+        order = np.argsort(self.lengths, kind="stable")
+        places, group, depth = np.arange(len(order)), np.zeros(len(order), np.int64), 0
+        while len(places):
+            words = self._words(order[places], depth)
+            by = np.lexsort((words, group))
+            order[places], words, group = order[places[by]], words[by], group[by]
+            new = np.r_[True, (words[1:] != words[:-1]) | (group[1:] != group[:-1])]
+            group = np.cumsum(new) - 1
+            depth += 8
+            # A group goes on if several of its strings are equal so far and the longest, its last one, has not ended.
+            last = np.r_[np.flatnonzero(new)[1:], len(new)] - 1
+            more = (np.bincount(group) > 1) & (self.lengths[order[places[last]]] > depth)
+            places, group = places[more[group]], group[more[group]]
         return order
 
     def common_with_previous(self, order: np.ndarray) -> np.ndarray:
-        """Common prefix of each suffix with the one before it, checked byte by byte.
-
-        Raises if a hash collision has misled a comparison.
-        """
-        a, b = order[:-1], order[1:]
-        same = self.common(a, b)
-        check_equal(self.data, self.starts[a], self.starts[b], same)
+        """Length of the common prefix of each suffix with the one before it in ``order``."""
+        most = np.minimum(self.lengths[order[1:]], self.lengths[order[:-1]])
+        same, live, depth = most.copy(), np.flatnonzero(most), 0
+        while len(live):
+            differs = self._words(order[live], depth) ^ self._words(order[live + 1], depth)
+            found = differs > 0
+            equal = sum((differs[found] >> np.uint64(64 - 8 * n) == 0).astype(np.int64) for n in range(1, 8))
+            same[live[found]] = np.minimum(most[live[found]], depth + equal)
+            depth += 8
+            live = live[~found & (most[live] > depth)]
         return np.r_[0, same]
