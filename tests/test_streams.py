@@ -11,7 +11,8 @@ from tests.compare import assert_same_rows, spark_rows
 from tidemark.operators import decode as dec
 from tidemark.plans import decode, load
 from tidemark.plans import streams as s
-from tidemark.schemas import LAKE_ROW
+from tidemark.schemas import LAKE_ROW, LAKE_SCHEMA
+from tidemark.streaming import ingest
 
 SQL_CASES = [
     (s.change_stream_source, s.CHANGE_STREAM_SOURCE_SQL),
@@ -49,6 +50,25 @@ def test_stream_dead_letters_equal_batch(spark, odd):
         sorted((r.partition, r.offset, r.reason) for r in routed.collect())
 
 
+def test_dead_letter_ingest_holds_message_texts_of_dead_letters_only(spark, odd, tmp_path, monkeypatch):
+    frame, held = type(spark.range(1)), []
+    persist = frame.persist
+
+    def watched(df, *level):
+        found = persist(df, *level)
+        held.append((found.columns, found.where("reason IS NULL AND value IS NOT NULL").count()))
+        return found
+
+    monkeypatch.setattr(frame, "persist", watched)
+    stream = s.subscribe(spark, s._topics(odd), s.ORDERS_TOPIC, "earliest").where("value IS NOT NULL")
+    s._run(ingest.start_dead_letter_ingest(stream, *(str(tmp_path / x) for x in ("lake", "dead", "checkpoint"))))
+    assert held and all("key" not in columns and texts == 0 for columns, texts in held)
+    good, _ = dec.split_dead_letters(decode.topic_records(spark, odd).where("value IS NOT NULL"), LAKE_ROW)
+    landed = spark.read.parquet(str(tmp_path / "lake"))
+    assert good.count() and spark_rows(landed.select(good.columns)) == spark_rows(good)
+    assert landed.columns == [*LAKE_SCHEMA.names, "batch_id"]
+
+
 def test_multi_topic_notes(spark, odd):
     import pyarrow.parquet as pq
     recs = [r for r in pq.read_table(f"{odd}/change_records.parquet").to_pylist()

@@ -66,18 +66,25 @@ def start_dead_letter_ingest(records: DataFrame, lake_path: str, dead_path: str,
 
     One checkpoint covers both outputs: each micro-batch is classified once
     and written to folders named by its batch id, so a replayed batch
-    overwrites its own earlier attempt instead of adding to it.
+    overwrites its own earlier attempt instead of adding to it.  Between the
+    two writes only what they need is kept: typed fields as columns of their
+    own, which Spark compresses, and the message text of dead letters alone.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        routed = classify_messages(batch, schema, metadata=True).persist()
+        classified = classify_messages(batch, schema, metadata=True)
+        fields = classified.schema["row"].dataType.names
+        is_dead = F.col("reason").isNotNull()
+        routed = classified.select(
+            "topic", "partition", "offset", "reason", F.when(is_dead, F.col("value_text")).alias("value"),
+            *[F.when(~is_dead, F.col("row")[name]).alias(f"_row_{name}") for name in fields]).persist()
         try:
-            routed.where(F.col("route") == "good").select(
-                "row.*", F.col("partition").alias("kafka_partition"),
+            routed.where(~is_dead).select(
+                *[F.col(f"_row_{name}").alias(name) for name in fields],
+                F.col("partition").alias("kafka_partition"),
                 F.col("offset").alias("kafka_offset")).write.mode("overwrite").parquet(
                 f"{lake_path}/batch_id={batch_id}")
-            routed.where(F.col("route") == "dead").select(
-                "topic", "partition", "offset", "reason",
-                F.col("value_text").alias("value")).write.mode("overwrite").parquet(
+            routed.where(is_dead).select(
+                "topic", "partition", "offset", "reason", "value").write.mode("overwrite").parquet(
                 f"{dead_path}/batch_id={batch_id}")
         finally:
             routed.unpersist()
