@@ -46,3 +46,10 @@ def test_blocks_stand_alone_in_every_group(monkeypatch):
     changed[:100] = changed[:100] // 2
     others = int(np.frombuffer(data, "<u4", 2 * 21, 24)[2::2].sum())
     assert compress(changed)[-others:] == data[-others:]  # a change in the first block leaves all others as they were
+
+
+def test_a_long_block_learns_from_its_own_ids():
+    tokens = np.random.default_rng(2).zipf(1.2, 600_000) % 50_000
+    data = compress(tokens)
+    assert (expand(data) == tokens).all()
+    assert len(data) < 0.9 * len(zlib_compress(tokens.astype("<u2").tobytes()))

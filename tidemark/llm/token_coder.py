@@ -1,12 +1,13 @@
-"""Compress token ids by mixing predictions from the ids before, in blocks that stand alone.
-
-An id is coded as its 16 bits, the highest first, each by a binary arithmetic
-coder.  Three adaptive models predict every bit from the bits before it in
-the id: one knows nothing more (order 0), one the id before (order 1), one
-the two before (order 2).  A weighted sum of their predictions, whose weights
-learn as well, drives the coder.  Every block starts with empty models and
-has its own checksum.  Many blocks run in step, one in each lane of the
-arrays; all arithmetic is in integers, so any machine reads what another wrote.
+"""Compress token ids by mixing how often they follow the ids before, in blocks that stand alone.
+
+An arithmetic coder (rANS) codes each id by its share among the ids that came
+before in its block.  The share mixes three frequencies: of the id anywhere
+(order 0), after the last id (order 1), and after the last two (order 2).
+They are counted anew whenever the coded part of the block has grown fourfold,
+so the reader counts the same and no table is stored.  Rare ids are left to a
+second run of the same coder, over their bytes.  Every block starts without
+any counts and has its own checksum.  Its ids are coded in many lanes in step;
+all arithmetic is in integers, so any machine reads what another wrote.
 """
 
 from __future__ import annotations
@@ -15,140 +16,166 @@ from zlib import crc32
 
 import numpy as np
 
-BLOCK = 4096  # ids in a block; fewer if there would be fewer than 16 blocks, which then still run in step
-LANES = 512  # blocks coded at once; their models take 0.4 MB each
-SLOTS = 1 << 16
-ONE = 1 << 12
-TOP = 1 << 24
-MASK = 0xFFFFFFFF
-HEAVY = np.int32(1 << 18)  # largest weight; three inputs of 2307 times this stay below 2**31
-FALSE, TRUE = np.int32(0), np.int32(8191)
-
-_chances = (np.arange(ONE) + 0.5) / ONE
-STRETCH = np.round(np.log(_chances / (1 - _chances)) * 256).astype(np.int32)
-SQUASH = np.clip(np.round(ONE / (1 + np.exp(-np.arange(-2048, 2048) / 256))), 1, ONE - 1).astype(np.int32)
-# How far a model's chance moves to the bit it saw, by how often it was asked before (0 to 7 times).
-PACE = np.array([1024 * 10 // (10 * n + 16) for n in range(8)], np.int32)
-
-
-class _Coder:
-    """A binary arithmetic coder in every lane.  With ``texts`` it decodes them, else it encodes."""
-
-    def __init__(self, lanes: int, texts: list[bytes] | None = None):
-        self.low, self.high = np.zeros(lanes, np.int64), np.full(lanes, MASK)
-        self.at, self.reads = np.zeros(lanes, np.int64), texts is not None
-        self.bytes = np.zeros((lanes, max(map(len, texts)) + 8 if texts else 2 * BLOCK), np.uint8)
-        for row, text in zip(self.bytes, texts or ()):
-            row[:len(text)] = np.frombuffer(text, np.uint8)
-        self.code = np.zeros(lanes, np.int64)
-        for _ in range(4 if self.reads else 0):
-            self._next(np.arange(lanes))
-
-    def _next(self, lanes: np.ndarray) -> None:
-        self.code[lanes] = (self.code[lanes] << 8 | self.bytes[lanes, self.at[lanes]]) & MASK
-        self.at[lanes] += 1
-
-    def bit(self, n: int, chance: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
-        """Code one bit, which is 1 with ``chance`` / 4096, in each of the first ``n`` lanes."""
-        low, high = self.low[:n], self.high[:n]
-        middle = low + (high - low >> 12) * chance
-        if bits is None:
-            bits = self.code[:n] <= middle
-        low[:], high[:] = np.where(bits, low, middle + 1), np.where(bits, middle, high)
-        settled = np.flatnonzero((low ^ high) < TOP)
-        while len(settled):
-            if self.reads:
-                self._next(settled)
-            else:
-                self._write(settled, low[settled] >> 24)
-            low[settled], high[settled] = low[settled] << 8 & MASK, high[settled] << 8 & MASK | 255
-            settled = settled[(low[settled] ^ high[settled]) < TOP]
-        return bits
-
-    def _write(self, lanes: np.ndarray, values: np.ndarray) -> None:
-        if self.at.max() >= self.bytes.shape[1]:
-            self.bytes = np.pad(self.bytes, ((0, 0), (0, self.bytes.shape[1])))
-        self.bytes[lanes, self.at[lanes]] = values
-        self.at[lanes] += 1
-
-    def texts(self) -> list[bytes]:
-        lanes = np.arange(len(self.at))
-        for shift in (24, 16, 8, 0):
-            self._write(lanes, self.high >> shift & 255)
-        return [row[:n].tobytes() for row, n in zip(self.bytes, self.at)]
-
-
-def _run(coder: _Coder, sizes: np.ndarray, wide: bool, tokens: np.ndarray | None) -> np.ndarray:
-    """Code all blocks; ``sizes`` must not increase from lane to lane.  ``wide`` ids have 32 bits."""
-    lanes = len(sizes)
-    found = np.zeros((lanes, int(sizes[0])), np.int64)
-    cells = np.full(3 * lanes * SLOTS, 4096 << 3, np.uint16)  # a chance of 13 bits, and times asked in 3
-    weights = np.full((9 * lanes, 3), 26_000, np.int32)
-    before, last = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-    every = np.arange(lanes)
-    first_cells = np.arange(3 * lanes).reshape(3, lanes) * SLOTS
-    for step in range(int(sizes[0])):
-        n = int(np.searchsorted(-sizes, -step, "left"))
-        token = np.zeros(n, np.int64)
-        for shift in (16, 0) if wide else (0,):
-            seen = np.stack([token, last[:n] + token * 31, before[:n] * 40503 + last[:n] * 31337 + token * 31 + 7])
-            seen[1:] = seen[1:] * 2654435761 >> 13
-            start, node = first_cells[:, :n], np.ones(n, np.int64)
-            seen &= SLOTS - 1
-            for place in range(shift + 15, shift - 1, -1):
-                at = start + (seen ^ node)
-                cell = cells[at].astype(np.int32)
-                chance, asked = cell >> 3, cell & 7
-                inputs = STRETCH.take(chance >> 1)
-                # Which weights apply depends on how much the longer contexts know.
-                mixer = (np.minimum(asked[1], 2) * 3 + np.minimum(asked[2], 2)) * lanes + every[:n]
-                weight = weights.take(mixer, 0).T
-                total = (weight * inputs).sum(0, dtype=np.int32) >> 16
-                mixed = SQUASH.take(np.minimum(np.maximum(total, -2048), 2047) + 2048)
-                bits = coder.bit(n, mixed, None if tokens is None else (tokens[:n, step] >> place & 1).astype(bool))
-                miss = np.where(bits, np.int32(ONE), FALSE) - mixed
-                weights[mixer] = np.minimum(np.maximum(weight + (inputs * miss >> 10), -HEAVY), HEAVY).T
-                chance += (np.where(bits, TRUE, FALSE) - chance) * PACE.take(asked) >> 10
-                cells[at] = chance << 3 | np.minimum(asked + 1, 7)
-                node = node << 1 | bits
-            token = token << 16 | node & 0xFFFF
-        found[:n, step] = token
-        before[:n], last[:n] = last[:n], token
-    return found
-
-
-def _blocks(n: int, block: int) -> np.ndarray:
-    return np.diff(np.r_[np.arange(0, n, block), n])
+BLOCK = 1 << 21  # ids in a block
+LANES = 2048  # stretches of a block that are coded in step
+LISTED = 511  # ids that have a share of their own; the others are coded as bytes
+PAIRS = 512  # most pairs of ids whose successors are counted apart
+BITS = 13  # shares are out of 2**13
+FIRST = 512  # ids coded before the first count
+PRIOR = 32  # a lower order counts as much as so many ids seen
+RECENT = 1 << 18  # ids that are counted, the latest before a part
+LEAST = 1 << 16  # a lane's state stays from here to below 2**32
+
+
+def _shares(weights: np.ndarray) -> np.ndarray:
+    """Each row as whole shares that add up to 2**BITS, none of them 0."""
+    spare = (1 << BITS) - weights.shape[1]
+    shares = weights * spare // weights.sum(1, keepdims=True) + 1
+    shares[np.arange(len(shares)), weights.argmax(1)] += (1 << BITS) - shares.sum(1)
+    return shares
+
+
+class _Frequencies:
+    """Shares of the ids after each context, from the ids in ``past``.  Symbol 0 stands for all unlisted ids."""
+
+    def __init__(self, past: np.ndarray, is_bytes: bool):
+        if is_bytes:
+            self.listed = np.arange(256)
+        else:
+            counts = np.bincount(past[past < 65536], minlength=1)
+            often = np.flatnonzero(counts > 1)
+            self.listed = often[np.argsort(-counts[often], kind="stable")[:LISTED]]
+        self.codes = np.zeros(65537, np.int32)
+        self.codes[self.listed] = np.arange(1, len(self.listed) + 1)
+        self.size = size = len(self.listed) + 1
+        seen = self.symbols(past)
+        pairs = seen[:-1] * size + seen[1:]
+        after_one = np.bincount(pairs, minlength=size * size)
+        chosen = np.flatnonzero(after_one > max(PRIOR, len(past) // PAIRS))
+        self.contexts = np.tile(np.arange(size, dtype=np.int32), size)
+        self.contexts[chosen] = np.arange(size, size + len(chosen))
+        context = self.contexts[pairs[:-1]]
+        apart = np.flatnonzero(context >= size)
+        after_two = np.bincount((context[apart] - size) * size + seen[2:][apart], minlength=len(chosen) * size)
+        scale = (1 << BITS) // PRIOR
+        order_0 = _shares(np.bincount(seen, minlength=size)[None] + 1)
+        order_1 = _shares(after_one.reshape(size, size) * scale + order_0)
+        order_2 = _shares(after_two.reshape(-1, size) * scale + order_1[chosen % size])
+        shares = np.concatenate([order_1, order_2])
+        self.shares = shares.reshape(-1)
+        self.cells = (shares << 16 | np.cumsum(shares, 1) - shares).astype(np.uint32).reshape(-1)  # share and first place
+
+    def symbols(self, ids: np.ndarray) -> np.ndarray:
+        return self.codes.take(np.minimum(ids, 65536))
+
+    def places(self) -> np.ndarray:
+        """The symbol at each of the 2**BITS places of every context."""
+        symbols = np.tile(np.arange(self.size, dtype=np.int16), len(self.shares) // self.size)
+        return np.repeat(symbols, self.shares)
+
+
+def _parts(n: int) -> list[tuple[int, int]]:
+    ends = [0]
+    while ends[-1] < n:
+        ends.append(min(n, max(FIRST, 4 * ends[-1])))
+    return list(zip(ends, ends[1:]))
+
+
+def _lanes(n: int) -> int:
+    return min(LANES, n // 1000 + 1)
+
+
+def _steps(n: int, lanes: int) -> list[int]:
+    """How many lanes have an id at each step, if every lane but the last ones is full."""
+    width = -(-n // lanes)
+    return [n // width + (step < n % width) for step in range(width)]
+
+
+def _encode(ids: np.ndarray, id_type: str | None) -> bytes:
+    """One block; without ``id_type``, the ids are bytes."""
+    lanes, steps, rare = _lanes(len(ids)), [], []
+    for start, end in _parts(len(ids)):
+        model, part = _Frequencies(ids[max(0, start - RECENT):start], id_type is None), ids[start:end]
+        active = _steps(len(part), lanes)
+        grid = np.zeros((lanes, len(active)), np.int32)
+        symbols = grid.reshape(-1)[:len(part)]
+        symbols[:] = model.symbols(part)
+        rare.append(part[symbols == 0])
+        grid = np.ascontiguousarray(grid.T)
+        before = np.zeros((len(active) + 2, lanes), np.int32)
+        before[2:] = grid
+        cells = model.contexts.take(before[:-2] * model.size + before[1:-1]) * model.size + grid
+        steps += zip(active, model.cells.take(cells))
+    states, words = np.full(lanes, LEAST, np.uint32), []
+    for n, cell in reversed(steps):
+        state, cell = states[:n], cell[:n]
+        share = cell >> 16
+        full = (state >> 32 - BITS >= share).nonzero()[0]
+        over = state[full]
+        words.append(over.astype("<u2"))
+        state[full] = over >> 16
+        whole = (state / share).astype(np.uint32)  # exact: both are below 2**32
+        state += whole * ((1 << BITS) - share) + (cell & 0xFFFF)
+    rest = np.concatenate(rare)
+    coded = np.concatenate(words[::-1])
+    more = _encode(np.frombuffer(rest.astype(id_type).tobytes(), np.uint8).astype(np.int64), None) if len(rest) else b""
+    return np.array([len(coded), len(rest)], "<u4").tobytes() + states.astype("<u4").tobytes() + coded.tobytes() + more
+
+
+def _decode(data: bytes, n: int, id_type: str | None) -> np.ndarray:
+    lanes = _lanes(n)
+    n_words, n_rare = np.frombuffer(data, "<u4", 2).tolist()
+    states = np.frombuffer(data, "<u4", lanes, 8).astype(np.uint32)
+    words, at = np.frombuffer(data, "<u2", n_words, 8 + 4 * lanes), 0
+    rare = np.zeros(0, np.int64)
+    if n_rare:
+        rest = _decode(data[8 + 4 * lanes + 2 * n_words:], n_rare * np.dtype(id_type).itemsize, None)
+        rare = np.frombuffer(rest.astype(np.uint8).tobytes(), id_type).astype(np.int64)
+    ids = np.zeros(n, np.int64)
+    for start, end in _parts(n):
+        model = _Frequencies(ids[max(0, start - RECENT):start], id_type is None)
+        places, size = model.places(), model.size
+        active = _steps(end - start, lanes)
+        grid = np.zeros((len(active) + 2, lanes), np.int32)
+        for step, count in enumerate(active):
+            state = states[:count]
+            context = model.contexts.take(grid[step, :count] * size + grid[step + 1, :count])
+            place = state & (1 << BITS) - 1
+            symbol = grid[step + 2, :count]
+            symbol[:] = places.take((context << BITS) + place.view(np.int32))
+            cell = model.cells.take(context * size + symbol)
+            state >>= BITS
+            state *= cell >> 16
+            state += place - (cell & 0xFFFF)
+            low = (state < LEAST).nonzero()[0]
+            state[low] = state[low] << 16 | words[at:at + len(low)]
+            at += len(low)
+        symbols = grid[2:].T.reshape(-1)[:end - start]
+        part = np.r_[0, model.listed][symbols]
+        unlisted = np.flatnonzero(symbols == 0)
+        part[unlisted], rare = rare[:len(unlisted)], rare[len(unlisted):]
+        ids[start:end] = part
+    return ids
 
 
 def compress(tokens: np.ndarray) -> bytes:
     """Ids below 2**32 as bytes: their number, width and block size, the block table, then the blocks."""
     wide = bool(len(tokens)) and int(tokens.max()) > 65535
-    block = min(BLOCK, len(tokens) // 16 + 1)
-    texts = []
-    for at in range(0, len(tokens), LANES * block):
-        part = tokens[at:at + LANES * block]
-        sizes = _blocks(len(part), block)
-        lanes = np.zeros((len(sizes), block), np.int64)
-        lanes.reshape(-1)[:len(part)] = part
-        coder = _Coder(len(sizes))
-        _run(coder, sizes, wide, lanes)
-        texts += coder.texts()
+    texts = [_encode(tokens[at:at + BLOCK], ">u4" if wide else ">u2") for at in range(0, len(tokens), BLOCK)]
     table = np.array([(len(t), crc32(t)) for t in texts], "<u4").tobytes()
-    return b"".join([np.array([len(tokens), wide, block], "<u8").tobytes(), table, *texts])
+    return b"".join([np.array([len(tokens), wide, BLOCK], "<u8").tobytes(), table, *texts])
 
 
 def expand(data: bytes) -> np.ndarray:
     """The ids that :func:`compress` was given; raises if a block is damaged."""
     n, wide, block = np.frombuffer(data, "<u8", 3).tolist()
-    sizes = _blocks(n, block) if n else np.zeros(0, np.int64)
-    table = np.frombuffer(data, "<u4", 2 * len(sizes), 24).reshape(-1, 2).astype(np.int64)
-    ends = 24 + 8 * len(sizes) + np.cumsum(table[:, 0])
-    texts = [data[e - size:e] for e, size in zip(ends.tolist(), table[:, 0].tolist())]
-    if any(crc32(t) != c for t, c in zip(texts, table[:, 1].tolist())):
-        raise ValueError("a block of token ids is damaged")
-    found = [np.zeros(0, np.int64)]
-    for at in range(0, len(sizes), LANES):
-        part = sizes[at:at + LANES]
-        found.append(_run(_Coder(len(part), texts[at:at + LANES]), part, bool(wide), None).reshape(-1)[:part.sum()])
+    sizes = [min(block, n - at) for at in range(0, n, block)]
+    table = np.frombuffer(data, "<u4", 2 * len(sizes), 24).reshape(-1, 2).tolist()
+    found, at = [np.zeros(0, np.int64)], 24 + 8 * len(sizes)
+    for size, (length, checksum) in zip(sizes, table):
+        text = data[at:at + length]
+        if crc32(text) != checksum:
+            raise ValueError("a block of token ids is damaged")
+        found.append(_decode(text, size, ">u4" if wide else ">u2"))
+        at += length
     return np.concatenate(found)
